@@ -37,6 +37,21 @@ def distinct_records(records: DataFrame, keys: list[str] | None = None) -> DataF
     return records.dropDuplicates(keys or RECORD_ID)
 
 
+def dedupe_stream(
+    records: DataFrame, keys: list[str], event_time: str | None = None, delay: str | None = None
+) -> DataFrame:
+    """Drop redelivered records from a stream by identity.
+
+    Without ``delay`` every identity stays in the state store (exact, state
+    grows with the records).  With ``event_time`` and ``delay`` identities
+    are forgotten once the watermark passes them, which bounds the state
+    when copies are known to arrive within ``delay``.
+    """
+    if delay is None:
+        return records.dropDuplicates(keys)
+    return records.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+
+
 def _reason(*checks: tuple[Column, str]) -> Column:
     """First label whose check fails, or null when every check passes."""
     out = None

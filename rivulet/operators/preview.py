@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import shared_dir
+
 
 def first_per_group(
     df: DataFrame,
@@ -44,6 +46,7 @@ def number_rows(df: DataFrame, order_cols: list[Column], out_col: str = "positio
     counts and the rows come from one and the same sort.
     """
     sorted_rows = df.orderBy(*order_cols).withColumn("_rowid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_rowid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.decode import format_micros, utf8_text
 from rivulet.operators import messages
-from rivulet.operators.messages import RECORD_ID, distinct_records
+from rivulet.operators.messages import RECORD_ID, dedupe_stream, distinct_records
 from rivulet.operators.sequences import prior_max
-from rivulet.operators.words import count_per_interval
+from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import ENVELOPE, read_table
+from rivulet.sources.topics import recorded_log_stream
+from rivulet.streaming.runner import run_available
 
 
 def _records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -161,6 +163,34 @@ def topic_lines_word_count_per_batch(spark: SparkSession, base_dir: str) -> Data
     return count_per_interval(text_line_records(spark, base_dir), "timestamp", 5)
 
 
+def topic_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every distinct record of the log once, envelope unchanged, through a checkpointed stream.
+
+    The checkpoint holds the consumed positions and the record identities
+    already landed; the file sink commits each batch once, so a restart
+    neither loses nor repeats records.
+    """
+    out = run_dir(spark, "topic-ingest")
+    stream = dedupe_stream(recorded_log_stream(spark, base_dir), RECORD_ID)
+    run_available(stream, f"{out}/_checkpoint", path=f"{out}/data")
+    return spark.read.parquet(f"{out}/data").select(*ENVELOPE.fieldNames())
+
+
+def topic_lines_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word totals of the text topic in a keyed table on word, updated every batch.
+
+    The stream drops redelivered records, counts words with state kept in
+    the checkpoint and emits only the changed totals, which each batch
+    upserts into the keyed table (version = batch id).
+    """
+    out = run_dir(spark, "topic-running-count")
+    table = KeyedTable(spark, keys=["word"], path=f"{out}/table")
+    records = dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == "text-lines"), RECORD_ID)
+    lines = records.select(utf8_text("value").alias("value")).where(F.col("value").isNotNull())
+    run_available(word_count(lines), f"{out}/_checkpoint", foreach_batch=table.foreach_batch(), output_mode="update")
+    return table.read().select("word", "count")
+
+
 # Reference SQL (DuckDB) for the topic jobs.  ``distinct_records`` is the log
 # reduced to one row per (topic, partition, offset); copies are exact.
 _DISTINCT = "distinct_records AS (SELECT DISTINCT * FROM topic_records)"
@@ -273,6 +303,16 @@ SELECT 'sine-wave' AS measurement, 'value' AS field, value, time FROM fields
 WHERE time IS NOT NULL AND value IS NOT NULL
 """
 
+TOPIC_RECORDS_INGEST_SQL = "SELECT DISTINCT * FROM topic_records"
+
+TOPIC_LINES_RUNNING_WORD_COUNT_SQL = f"""
+WITH {_DISTINCT},
+texts AS (SELECT try(decode(value)) AS t FROM distinct_records WHERE topic = 'text-lines')
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(string_split(t, ' ')) AS word FROM texts WHERE t IS NOT NULL)
+GROUP BY word
+"""
+
 TOPIC_LINES_WORD_COUNT_PER_BATCH_SQL = f"""
 WITH {_DISTINCT},
 texts AS (SELECT "timestamp", try(decode(value)) AS t FROM distinct_records WHERE topic = 'text-lines')
