@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.sources.tables import AGENT_EVENTS, SCHEMAS, table_path
+from rivulet.sources.tables import AGENT_EVENTS, SCHEMAS, pin_utc, table_path
 
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 1, partitions: int | None = None) -> DataFrame:
@@ -80,6 +80,7 @@ def recorded_stream(
     A table stored as a single file is streamed from its folder with a name
     filter, since a file stream watches folders.
     """
+    pin_utc(spark)
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:

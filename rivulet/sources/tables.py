@@ -102,12 +102,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Render and parse times in UTC: all times here are instants written as UTC text."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema when it has one.
 
     Declaring the schema skips footer inference and fixes the column order the
-    operators rely on; extra columns in the files are ignored.
+    operators rely on; extra columns in the files are ignored.  The session is
+    pinned to UTC, the zone of every time text the jobs read or write.
     """
+    pin_utc(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

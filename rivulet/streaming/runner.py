@@ -27,7 +27,7 @@ def start(
     available_now: bool = False,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` into a batch function or a file sink at ``path``.
+    """Start ``stream`` into a batch function, a file sink at ``path`` or the console (``fmt="console"``).
 
     ``available_now`` processes everything available and stops; otherwise
     ``processing_time`` (such as ``"5 seconds"``) sets the batch interval.
@@ -41,9 +41,12 @@ def start(
         writer = writer.trigger(processingTime=processing_time)
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
+    writer = writer.format(fmt)
+    if fmt in ("console", "memory"):
+        return writer.start()
     if path is None:
         raise ValueError("give a batch function or an output path")
-    return writer.format(fmt).option("path", path).start()
+    return writer.option("path", path).start()
 
 
 def run_available(stream: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
