@@ -7,10 +7,12 @@ expression and stays inside whole-stage code generation.
 
 JSON is parsed into VARIANT with ``try_parse_json``, which rejects single
 quotes and non-finite literals but stops reading after the first document.
-Trailing text is caught by parsing the text a second and third time inside
-an array and inside an object: after a complete value, a container only
-accepts a comma or its own closing bracket, so any trailing text makes one of
-the two wrappers fail or gives the array a second element.
+Trailing text is caught by parsing the text inside an array, ``[text]``:
+after a complete value an array accepts only a comma (which makes a second
+element, or fails) or its closing bracket.  Only text that goes on with a
+closing bracket of its own escapes that check, so text containing ``]`` is
+also parsed inside an object, which rejects a ``]`` there.  The document is
+the array's single element, so most payloads are parsed once or twice.
 """
 
 from __future__ import annotations
@@ -47,15 +49,19 @@ def strict_json(text: Column | str) -> Column:
     white space after the document.
     """
     t = _c(text)
-    parsed = F.try_parse_json(t)
-    as_element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    ok = (
-        parsed.isNotNull()
-        & as_member.isNotNull()
-        & (F.array_size(F.try_variant_get(as_element, "$", "array<variant>")) == 1)
-    )
-    return F.when(ok, parsed)
+    no_bracket_tail = F.when(F.instr(t, "]") > 0, as_member.isNotNull()).otherwise(F.lit(True))
+    return let(elements, lambda els: F.when((F.array_size(els) == 1) & no_bracket_tail, els[0]))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it.
+
+    Catalyst does not share a subexpression between a condition and its
+    branches; a lambda argument is bound once per row.
+    """
+    return F.transform(F.array(value), body)[0]
 
 
 def variant_kind(v: Column) -> Column:

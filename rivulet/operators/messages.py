@@ -60,32 +60,46 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _null_or_bad_text() -> list[tuple[Column, str]]:
+def _masked(applies: Column | None):
+    """Wrap expressions so that they are evaluated only on rows where ``applies`` holds."""
+    if applies is None:
+        return lambda expr: expr
+    return lambda expr: F.when(applies, expr)
+
+
+def _text_checks() -> list[tuple[Column, str]]:
     return [
         (F.col("value").isNotNull(), "null payload"),
-        (utf8_text("value").isNotNull(), "invalid utf-8"),
+        (F.col("text").isNotNull(), "invalid utf-8"),
     ]
 
 
-def integer_columns() -> dict[str, Column]:
-    """Integer-text payloads: ``text``, ``number`` (BIGINT) and ``reason``."""
-    number = parse_integer_text(utf8_text("value"))
-    return {
-        "text": utf8_text("value"),
-        "number": number,
-        "reason": _reason(*_null_or_bad_text(), (number.isNotNull(), "not an integer")),
-    }
+# Each decoder adds its columns in stages (text, then the parsed document,
+# then fields, then ``reason``).  A stage is its own projection, and Catalyst
+# does not inline an expensive expression into several uses of a projection,
+# so a payload is parsed once however many checks read the result.  A filter
+# on ``reason`` directly above the stages would be pushed below them with the
+# whole decode inlined, so callers filter after an aggregate (the dedupe on
+# record identity), see ``decoded_once``.  ``applies`` restricts the work to
+# matching rows, for one pass over mixed topics.
+
 
+def decode_integers(records: DataFrame, applies: Column | None = None) -> DataFrame:
+    """Integer-text payloads: adds ``text``, ``number`` (BIGINT) and ``reason``."""
+    m = _masked(applies)
+    df = records.withColumn("text", m(utf8_text("value")))
+    df = df.withColumn("number", m(parse_integer_text("text")))
+    return df.withColumn("reason", m(_reason(*_text_checks(), (F.col("number").isNotNull(), "not an integer"))))
 
-def int_array_columns(field: str = "randomInt") -> dict[str, Column]:
-    """JSON-array payloads: ``total``, the sum of ``field`` over the array's objects, and ``reason``.
+
+def decode_int_arrays(records: DataFrame, field: str = "randomInt", applies: Column | None = None) -> DataFrame:
+    """JSON-array payloads: adds ``text``, ``total`` (sum of ``field`` over the objects) and ``reason``.
 
     Valid payloads are strict JSON arrays, non-empty, whose every element is an
     object holding ``field`` as a JSON integer; other keys are ignored.  The sum
     is within one message only.
     """
-    doc = strict_json(utf8_text("value"))
-    elements = F.try_variant_get(doc, "$", "array<variant>")
+    m = _masked(applies)
 
     def holds_integer(e: Column) -> Column:
         member = F.try_variant_get(e, f"$.{field}", "variant")
@@ -94,106 +108,122 @@ def int_array_columns(field: str = "randomInt") -> dict[str, Column]:
     def add(acc: Column, e: Column) -> Column:
         return F.try_add(acc, F.try_variant_get(e, f"$.{field}", "bigint"))
 
-    total = F.aggregate(elements, F.lit(0).cast("bigint"), add)
+    df = records.withColumn("text", m(utf8_text("value")))
+    df = df.withColumn("_doc", m(strict_json("text")))
+    df = df.withColumn("_elements", m(F.try_variant_get("_doc", "$", "array<variant>")))
+    df = df.withColumns(
+        {
+            "total": m(F.aggregate("_elements", F.lit(0).cast("bigint"), add)),
+            "_all_ints": m(F.forall("_elements", holds_integer)),
+        }
+    )
     reason = _reason(
-        *_null_or_bad_text(),
-        (doc.isNotNull(), "not strict json"),
-        (elements.isNotNull(), "not an array"),
-        (F.array_size(elements) > 0, "empty array"),
-        (F.forall(elements, holds_integer), f"element without integer {field}"),
-        (total.isNotNull(), "sum overflows"),
+        *_text_checks(),
+        (F.col("_doc").isNotNull(), "not strict json"),
+        (F.col("_elements").isNotNull(), "not an array"),
+        (F.array_size("_elements") > 0, "empty array"),
+        (F.col("_all_ints"), f"element without integer {field}"),
+        (F.col("total").isNotNull(), "sum overflows"),
     )
-    return {"total": total, "reason": reason}
+    return df.withColumn("reason", m(reason)).drop("_doc", "_elements", "_all_ints")
 
 
-def decimal_columns() -> dict[str, Column]:
-    """Decimal-text payloads: ``text``, ``number`` (finite DOUBLE) and ``reason``."""
-    number = parse_decimal_text(utf8_text("value"))
-    return {
-        "text": utf8_text("value"),
-        "number": number,
-        "reason": _reason(*_null_or_bad_text(), (number.isNotNull(), "not a finite decimal")),
-    }
+def decode_decimals(records: DataFrame, applies: Column | None = None) -> DataFrame:
+    """Decimal-text payloads: adds ``text``, ``number`` (finite DOUBLE) and ``reason``."""
+    m = _masked(applies)
+    df = records.withColumn("text", m(utf8_text("value")))
+    df = df.withColumn("number", m(parse_decimal_text("text")))
+    return df.withColumn("reason", m(_reason(*_text_checks(), (F.col("number").isNotNull(), "not a finite decimal"))))
 
 
-def timed_value_columns(time_key: str = "time", value_key: str = "sin") -> dict[str, Column]:
-    """JSON-object payloads ``{time, value}``: ``time`` (instant), ``number`` and ``reason``.
+def decode_timed_values(
+    records: DataFrame, time_key: str = "time", value_key: str = "sin", applies: Column | None = None
+) -> DataFrame:
+    """JSON-object payloads ``{time, value}``: adds ``text``, ``time`` (instant), ``number`` and ``reason``.
 
     The time is text ``yyyy-MM-dd HH:mm:ss`` with an optional 1-6 digit
     fraction, read as UTC; the value is a finite JSON number or a string holding
     decimal text.  Extra keys are ignored.
     """
-    doc = strict_json(utf8_text("value"))
-    t_var = F.try_variant_get(doc, f"$.{time_key}", "variant")
-    v_var = F.try_variant_get(doc, f"$.{value_key}", "variant")
-    v_kind = variant_kind(v_var)
-    time = F.when(variant_kind(t_var) == "STRING", parse_payload_time(F.try_variant_get(t_var, "$", "string")))
-    as_number = F.try_variant_get(v_var, "$", "double")
-    finite = ~F.isnan(as_number) & (F.abs(as_number) != F.lit(float("inf")))
-    number = F.when(v_kind.isin(NUMBER_KINDS) & finite, as_number).when(
-        v_kind == "STRING", parse_decimal_text(F.try_variant_get(v_var, "$", "string"))
+    m = _masked(applies)
+    df = records.withColumn("text", m(utf8_text("value")))
+    df = df.withColumn("_doc", m(strict_json("text")))
+    df = df.withColumns(
+        {
+            "_kind": m(variant_kind(F.col("_doc"))),
+            "_t": m(F.try_variant_get("_doc", f"$.{time_key}", "variant")),
+            "_v": m(F.try_variant_get("_doc", f"$.{value_key}", "variant")),
+        }
+    )
+    df = df.withColumns(
+        {
+            "_t_kind": m(variant_kind(F.col("_t"))),
+            "_v_kind": m(variant_kind(F.col("_v"))),
+            "_v_num": m(F.try_variant_get("_v", "$", "double")),
+        }
+    )
+    finite = ~F.isnan("_v_num") & (F.abs("_v_num") != F.lit(float("inf")))
+    number = F.when(F.col("_v_kind").isin(NUMBER_KINDS) & finite, F.col("_v_num")).when(
+        F.col("_v_kind") == "STRING", parse_decimal_text(F.try_variant_get("_v", "$", "string"))
     )
+    time = F.when(F.col("_t_kind") == "STRING", parse_payload_time(F.try_variant_get("_t", "$", "string")))
+    df = df.withColumns({"time": m(time), "number": m(number)})
     reason = _reason(
-        *_null_or_bad_text(),
-        (doc.isNotNull(), "not strict json"),
-        (variant_kind(doc) == "OBJECT", "not an object"),
-        (time.isNotNull(), f"bad or missing {time_key}"),
-        (number.isNotNull(), f"bad or missing {value_key}"),
+        *_text_checks(),
+        (F.col("_doc").isNotNull(), "not strict json"),
+        (F.col("_kind") == "OBJECT", "not an object"),
+        (F.col("time").isNotNull(), f"bad or missing {time_key}"),
+        (F.col("number").isNotNull(), f"bad or missing {value_key}"),
     )
-    return {"time": time, "number": number, "reason": reason}
-
-
-def text_columns() -> dict[str, Column]:
-    """Free-text payloads: ``text`` and ``reason`` (null or invalid UTF-8 only)."""
-    return {"text": utf8_text("value"), "reason": _reason(*_null_or_bad_text())}
+    return df.withColumn("reason", m(reason)).drop("_doc", "_kind", "_t", "_v", "_t_kind", "_v_kind", "_v_num")
 
 
-def decode_integers(records: DataFrame) -> DataFrame:
-    """Adds ``text``, ``number`` and ``reason`` for integer-text payloads."""
-    return records.withColumns(integer_columns())
+def decode_text(records: DataFrame, applies: Column | None = None) -> DataFrame:
+    """Free-text payloads: adds ``text`` and ``reason`` (null or invalid UTF-8 only)."""
+    m = _masked(applies)
+    df = records.withColumn("text", m(utf8_text("value")))
+    return df.withColumn("reason", m(_reason(*_text_checks())))
 
 
-def decode_int_arrays(records: DataFrame, field: str = "randomInt") -> DataFrame:
-    """Adds ``total`` and ``reason`` for JSON arrays of objects holding ``field``."""
-    return records.withColumns(int_array_columns(field))
-
-
-def decode_decimals(records: DataFrame) -> DataFrame:
-    """Adds ``text``, ``number`` and ``reason`` for decimal-text payloads."""
-    return records.withColumns(decimal_columns())
-
-
-def decode_timed_values(records: DataFrame, time_key: str = "time", value_key: str = "sin") -> DataFrame:
-    """Adds ``time``, ``number`` and ``reason`` for ``{time, value}`` JSON objects."""
-    return records.withColumns(timed_value_columns(time_key, value_key))
-
-
-def decode_text(records: DataFrame) -> DataFrame:
-    """Adds ``text`` and ``reason`` for free-text payloads."""
-    return records.withColumns(text_columns())
-
-
-# The rejection rule of each topic.
-TOPIC_RULES = {
-    "rnd-int": lambda: integer_columns()["reason"],
-    "int-pairs": lambda: int_array_columns()["reason"],
-    "sine-wave": lambda: decimal_columns()["reason"],
-    "sine-json": lambda: timed_value_columns()["reason"],
-    "text-lines": lambda: text_columns()["reason"],
+# The payload rule of each topic.
+TOPIC_DECODERS = {
+    "rnd-int": decode_integers,
+    "int-pairs": decode_int_arrays,
+    "sine-wave": decode_decimals,
+    "sine-json": decode_timed_values,
+    "text-lines": decode_text,
 }
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Every record its topic's rule rejects: ``topic, partition, offset, value, reason``.
 
-    One pass over the log: the rule is chosen per row by topic.  Records of
-    topics without a rule are rejected only for a null or invalid UTF-8 payload.
+    One pass over the log: each topic's decoder runs only on that topic's
+    rows, and redelivered copies are dropped.  Records of topics without a
+    rule are rejected only for a null or invalid UTF-8 payload.
+    """
+    df = records.select(*RECORD_ID, "value")
+    reasons = []
+    for n, (topic, decode) in enumerate(TOPIC_DECODERS.items()):
+        df = decode(df, applies=F.col("topic") == topic).withColumnRenamed("reason", f"_reason{n}")
+        reasons.append(F.col(f"_reason{n}"))
+    others = ~F.col("topic").isin(list(TOPIC_DECODERS))
+    df = decode_text(df, applies=others).withColumnRenamed("reason", "_reason_other")
+    reason = F.coalesce(*reasons, F.col("_reason_other"))
+    checked = decoded_once(df.select(*RECORD_ID, "value", reason.alias("reason")), ["value", "reason"])
+    return checked.where(F.col("reason").isNotNull())
+
+
+def decoded_once(decoded: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+    """One row per record identity of the decoded ``columns`` (``reason`` included).
+
+    Decoding happens where records are read; only decoded columns cross the
+    shuffle that drops redelivered copies (which decode to identical rows).
+    Filters on ``reason`` belong after this step.
     """
-    reason = None
-    for topic, rule in TOPIC_RULES.items():
-        reason = (F.when if reason is None else reason.when)(F.col("topic") == topic, rule())
-    reason = reason.otherwise(text_columns()["reason"])
-    return records.select(*RECORD_ID, "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    keys = [k for k in (keys or RECORD_ID) if k in decoded.columns]
+    wanted = keys + [c for c in columns if c not in keys]
+    return decoded.select(*wanted).dropDuplicates(keys)
 
 
 def key_counts(records: DataFrame) -> DataFrame:

@@ -19,13 +19,15 @@ from rivulet.operators.messages import INTEGER_KINDS
 
 
 def _documents(files: DataFrame, content_col: str) -> DataFrame:
-    doc = strict_json(content_col)
-    kind = variant_kind(doc)
-    elements = F.when(kind == "OBJECT", F.array(doc)).when(
-        kind == "ARRAY", F.try_variant_get(doc, "$", "array<variant>")
+    """Adds ``_elements`` (the person objects) and ``_valid``; each stage is parsed once."""
+    df = files.withColumn("_doc", strict_json(content_col))
+    df = df.withColumn("_kind", variant_kind(F.col("_doc")))
+    elements = F.when(F.col("_kind") == "OBJECT", F.array("_doc")).when(
+        F.col("_kind") == "ARRAY", F.try_variant_get("_doc", "$", "array<variant>")
     )
-    valid = elements.isNotNull() & F.forall(elements, lambda e: variant_kind(e) == "OBJECT")
-    return files.withColumn("_elements", elements).withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    df = df.withColumn("_elements", elements)
+    valid = F.col("_elements").isNotNull() & F.forall("_elements", lambda e: variant_kind(e) == "OBJECT")
+    return df.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_doc", "_kind")
 
 
 def bad_files(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
@@ -45,8 +47,9 @@ def people(files: DataFrame, path_col: str = "path", content_col: str = "content
     version-5 UUID of (path, position), so a rerun gives every person the
     same id.
     """
-    docs = _documents(files, content_col).where(F.col("_valid"))
-    exploded = docs.select(F.col(path_col).alias("path"), F.posexplode("_elements").alias("position", "_e"))
+    docs = _documents(files, content_col)
+    people_of_valid = F.when(F.col("_valid"), F.col("_elements"))
+    exploded = docs.select(F.col(path_col).alias("path"), F.posexplode(people_of_valid).alias("position", "_e"))
     return exploded.select(
         "path",
         F.col("position").cast("int").alias("position"),

@@ -1,8 +1,9 @@
 """Jobs over the consumed message log (``topic_records``).
 
-Every job first reduces the log to distinct records (topic, partition,
-offset): redelivered copies are exact copies and count once.  Topic filters
-sit on grouping keys of that dedupe, so Catalyst pushes them into the scan.
+Every job counts each distinct record (topic, partition, offset) once:
+redelivered copies are exact copies.  Payloads are decoded where they are
+read and only the decoded columns cross the dedupe shuffle.  Topic filters
+are pushed into the scan.
 """
 
 from __future__ import annotations
@@ -23,16 +24,29 @@ from rivulet.sources.topics import recorded_log_stream
 from rivulet.streaming.runner import run_available
 
 
-def _records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+def _log(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
     log = read_table(spark, base_dir, "topic_records")
-    if topic is not None:
-        log = log.where(F.col("topic") == topic)
-    return distinct_records(log)
+    return log if topic is None else log.where(F.col("topic") == topic)
+
+
+def _records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """Distinct records of the log (optionally of one topic), all envelope columns."""
+    return distinct_records(_log(spark, base_dir, topic))
+
+
+def _once(decoded: DataFrame) -> DataFrame:
+    """Drop redelivered copies after decoding.
+
+    Payloads are decoded where they are read, before any shuffle, and only
+    the decoded columns are shuffled to drop copies; a copy decodes to the
+    same row, so the result equals decoding distinct records.
+    """
+    return decoded.dropDuplicates([c for c in RECORD_ID if c in decoded.columns])
 
 
 def topic_records_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct record with its payload as UTF-8 text (null if null or invalid) and record time."""
-    return _records(spark, base_dir).select(*RECORD_ID, utf8_text("value").alias("value"), "timestamp")
+    return _once(_log(spark, base_dir).select(*RECORD_ID, utf8_text("value").alias("value"), "timestamp"))
 
 
 def topic_records_formatted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,11 +59,8 @@ def topic_records_formatted(spark: SparkSession, base_dir: str) -> DataFrame:
         format_micros("timestamp"),
         F.lit(") from Kafka"),
     )
-    return (
-        _records(spark, base_dir)
-        .where(F.col("value").isNull() | text.isNotNull())
-        .select(*RECORD_ID, line.alias("line"))
-    )
+    log = _log(spark, base_dir)
+    return _once(log.where(F.col("value").isNull() | text.isNotNull()).select(*RECORD_ID, line.alias("line")))
 
 
 def topic_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +88,7 @@ def topic_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose time is earlier than that of an earlier offset in their partition, and by how much."""
-    records = _records(spark, base_dir).select(*RECORD_ID, "timestamp")
+    records = _once(_log(spark, base_dir).select(*RECORD_ID, "timestamp"))
     scanned = prior_max(records, ["topic", "partition"], "offset", "timestamp", out_col="latest_before")
     return scanned.where(F.col("timestamp") < F.col("latest_before")).select(
         *RECORD_ID,
@@ -88,37 +99,34 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-integer messages whose value exceeds 50, as the original text."""
-    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int"))
-    return decoded.where(F.col("reason").isNull() & (F.col("number") > 50)).select(
-        "partition", "offset", F.col("text").alias("value")
-    )
+    decoded = messages.decoded_once(messages.decode_integers(_log(spark, base_dir, "rnd-int")), ["number", "text", "reason"])
+    kept = decoded.where(F.col("reason").isNull() & (F.col("number") > 50))
+    return kept.select("partition", "offset", F.col("text").alias("value"))
 
 
 def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid random-integer messages per integer value."""
-    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int"))
-    return (
-        decoded.where(F.col("reason").isNull())
-        .groupBy(F.col("number").alias("value"))
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    decoded = messages.decoded_once(messages.decode_integers(_log(spark, base_dir, "rnd-int")), ["number", "reason"])
+    valid = decoded.where(F.col("reason").isNull())
+    return valid.groupBy(F.col("number").alias("value")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def int_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid JSON-array message, the sum of its randomInt fields."""
-    decoded = messages.decode_int_arrays(_records(spark, base_dir, "int-pairs"))
+    decoded = messages.decoded_once(messages.decode_int_arrays(_log(spark, base_dir, "int-pairs")), ["total", "reason"])
     return decoded.where(F.col("reason").isNull()).select("partition", "offset", "total")
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct record that its topic's payload rule rejects, with the reason."""
-    return messages.quarantine(_records(spark, base_dir))
+    return messages.quarantine(_log(spark, base_dir))
 
 
 def sine_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point rows of the valid sine-wave messages at their record time."""
-    decoded = messages.decode_decimals(_records(spark, base_dir, "sine-wave")).where(F.col("reason").isNull())
-    return as_points(decoded, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
+    decoded = messages.decode_decimals(_log(spark, base_dir, "sine-wave"))
+    valid = messages.decoded_once(decoded, ["number", "timestamp", "reason"]).where(F.col("reason").isNull())
+    return as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
 
 
 def sine_records_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,8 +138,9 @@ def sine_records_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def timed_sine_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid timed sine JSON messages written as points at their payload time, read back as written."""
-    decoded = messages.decode_timed_values(_records(spark, base_dir, "sine-json")).where(F.col("reason").isNull())
-    points = as_points(decoded, "sine-wave", "value", F.col("number"), F.col("time"), seq=F.col("offset"))
+    decoded = messages.decode_timed_values(_log(spark, base_dir, "sine-json"))
+    valid = messages.decoded_once(decoded, ["number", "time", "reason"]).where(F.col("reason").isNull())
+    points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("time"), seq=F.col("offset"))
     store = PointStore(spark, path=run_dir(spark, "timed-sine-points"))
     store.write(points, batch_id=0)
     return store.written(0).select("measurement", "field", "value", "time")
@@ -154,8 +163,8 @@ def sine_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 100
 
 def text_line_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct text-topic records with valid UTF-8 payloads: ``timestamp, value`` (text)."""
-    records = _records(spark, base_dir, "text-lines")
-    return records.select("timestamp", utf8_text("value").alias("value")).where(F.col("value").isNotNull())
+    lines = _log(spark, base_dir, "text-lines").select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
+    return _once(lines.where(F.col("value").isNotNull())).select("timestamp", "value")
 
 
 def topic_lines_word_count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
