@@ -99,3 +99,29 @@ def parse_payload_time(text: Column | str) -> Column:
 def format_micros(ts: Column | str) -> Column:
     """Instant as UTC text with six fraction digits, even when they are zero."""
     return F.date_format(_c(ts), MICROS_PATTERN)
+
+
+def normalize_utc(wall_clock: Column | str, zone: str) -> Column:
+    """The instant of a zone-less wall-clock time read in ``zone``.
+
+    For ``TIMESTAMP`` columns (already instants) nothing needs converting;
+    this is for ``TIMESTAMP_NTZ`` values recorded as local time.
+    """
+    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), _c(wall_clock).cast("timestamp_ntz"))
+    return F.to_utc_timestamp(utc_wall.cast("timestamp"), F.current_timezone())
+
+
+def parse_json_fields(text: Column | str, schema: str, on_error: str = "null") -> Column:
+    """Fields of a strict JSON object as a struct of ``schema`` (DDL, e.g. ``"time string, sin double"``).
+
+    Text that is not strict JSON or does not fit the schema gives null, or
+    with ``on_error="fail"`` fails the query with the offending text.
+    """
+    t = _c(text)
+    fields = F.try_variant_get(strict_json(t), "$", schema)
+    if on_error == "fail":
+        bad = fields.isNull() & t.isNotNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit("payload does not fit the schema: "), t))).otherwise(fields)
+    if on_error != "null":
+        raise ValueError("on_error must be 'null' or 'fail' for a column; filter rows to drop them")
+    return fields

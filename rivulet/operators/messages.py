@@ -226,6 +226,23 @@ def decoded_once(decoded: DataFrame, columns: list[str], keys: list[str] | None
     return decoded.select(*wanted).dropDuplicates(keys)
 
 
+def apply_on_error(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Apply a policy to rejected rows of a decoded frame (one with ``reason``).
+
+    ``"drop"`` keeps accepted rows, ``"null"`` keeps every row (rejected rows
+    carry nulls and their reason), ``"fail"`` stops the query at the first
+    rejected row with its reason.  Apply it after ``decoded_once``.
+    """
+    if on_error == "null":
+        return decoded
+    if on_error == "drop":
+        return decoded.where(F.col("reason").isNull())
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("rejected payload: "), F.col("reason")))
+        return decoded.where(F.when(F.col("reason").isNotNull(), failure).isNull())
+    raise ValueError("on_error must be 'drop', 'null' or 'fail'")
+
+
 def key_counts(records: DataFrame) -> DataFrame:
     """``topic, key, records``: distinct records per topic and raw key (null key its own group)."""
     return distinct_records(records.select(*RECORD_ID, "key")).groupBy("topic", "key").agg(

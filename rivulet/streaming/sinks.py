@@ -9,11 +9,15 @@
   and a replayed batch is counted once.
 * ``Snapshot`` keeps the latest complete result table of a complete-mode
   query, one folder per batch; reading takes the newest.
+* ``BatchPreview`` shows the first rows of each micro-batch and whether more
+  exist; only ``n + 1`` rows reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +86,23 @@ class Snapshot:
         rows = self.folders.read()
         newest = rows.agg(F.max(_BATCH).alias("_newest"))
         return rows.join(F.broadcast(newest), F.col(_BATCH) == F.col("_newest")).drop(_BATCH, "_newest")
+
+
+class BatchPreview:
+    """Shows the first ``n`` rows of every micro-batch (in ``order`` if given) and whether more exist."""
+
+    def __init__(self, n: int = 10, order: list[Column] | None = None, show: Callable[[str], None] = print) -> None:
+        self.n = n
+        self.order = order
+        self.show = show
+
+    def rows(self, batch: DataFrame) -> tuple[list, bool]:
+        """The first ``n`` rows of ``batch`` and whether it holds more."""
+        ordered = batch.orderBy(*self.order) if self.order else batch
+        head = ordered.limit(self.n + 1).collect()
+        return head[: self.n], len(head) > self.n
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        head, more = self.rows(batch)
+        lines = [f"batch {batch_id}"] + [str(tuple(r)) for r in head] + (["..."] if more else [])
+        self.show("\n".join(lines))
