@@ -14,10 +14,11 @@ streams, ``word_count`` under update output mode for live ones).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_tokens
+from rivulet.operators.sequences import segmented_running
 
 
 def token_rows(lines: DataFrame, text_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -69,9 +70,11 @@ def running_totals_per_interval(
 
     The count is the word's occurrences over all lines up to the end of that
     interval: what an update-mode running count emits when each interval is
-    one micro-batch.  Counts are first reduced to one row per (interval, word),
-    so the running sum per word sorts at most one row per interval.
+    one micro-batch.  Counts are first reduced to one row per (interval, word);
+    the running sum per word is a segmented scan over days, so a word seen in
+    every interval is summed by many tasks.
     """
     per_interval = count_per_interval(lines, time_col, seconds, text_col)
-    upto = Window.partitionBy("word").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_interval.select("batch_start", "word", F.sum("count").over(upto).alias("count"))
+    day = F.date_trunc("day", "batch_start")
+    running = segmented_running(per_interval, ["word"], "batch_start", "count", "running", day, how="sum")
+    return running.select("batch_start", "word", F.col("running").cast("bigint").alias("count"))
