@@ -7,7 +7,7 @@ of its own modification time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,43 @@ def dir_word_count_preview(spark: SparkSession, base_dir: str, n: int = 10) -> D
     return first.select("batch_start", "word", "count", "more")
 
 
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """``path, modified, lines, fingerprint``: one row per landed file.
+
+    The fingerprint combines, order-free, two hashes of every (line_no, line)
+    pair of the file, so files with the same numbered lines share it however
+    their rows are spread over tasks; it aggregates partially before the
+    shuffle like any count.
+    """
+    return lines.groupBy("path").agg(
+        F.min("modified").alias("modified"),
+        F.count(F.lit(1)).alias("lines"),
+        F.struct(
+            F.bit_xor(F.xxhash64("line_no", "value")).alias("h1"),
+            F.bit_xor(F.hash("line_no", "value").cast("bigint")).alias("h2"),
+        ).alias("fingerprint"),
+    )
+
+
+def file_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files whose numbered lines repeat a file landed earlier under another name.
+
+    The earliest file of each fingerprint (by modification time, then path)
+    is the original; every later one is listed with it.  Groups are per file,
+    so even a file copied thousands of times is a small group.
+    """
+    files = file_fingerprints(read_table(spark, base_dir, "file_lines"))
+    same = Window.partitionBy("fingerprint", "lines").orderBy("modified", "path")
+    ranked = files.withColumns(
+        {
+            "_rank": F.row_number().over(same),
+            "original_path": F.first("path").over(same),
+            "original_modified": F.first("modified").over(same),
+        }
+    )
+    return ranked.where(F.col("_rank") > 1).select("path", "modified", "lines", "original_path", "original_modified")
+
+
 # Reference SQL (DuckDB) for the landing-directory jobs.
 DIR_NEW_FILE_LINES_SQL = """
 SELECT path, line_no, value FROM file_lines WHERE modified >= TIMESTAMPTZ '2024-03-08 00:00:00+00'
@@ -86,3 +123,16 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY word)
                   count(*) OVER (PARTITION BY batch_start) AS n FROM counts)
 SELECT batch_start, word, count, n > 10 AS more FROM ranked WHERE rn <= 10
 """
+
+FILE_COPIES_SQL = """
+WITH files AS (
+  SELECT path, min(modified) AS modified, count(*) AS lines,
+         string_agg(line_no::VARCHAR || ':' || length(value)::VARCHAR || ':' || value, chr(10) ORDER BY line_no) AS body
+  FROM file_lines GROUP BY path),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY body, lines ORDER BY modified, path) AS rn,
+         first_value(path) OVER (PARTITION BY body, lines ORDER BY modified, path) AS original_path,
+         first_value(modified) OVER (PARTITION BY body, lines ORDER BY modified, path) AS original_modified
+  FROM files)
+SELECT path, modified, lines, original_path, original_modified FROM ranked WHERE rn > 1
+"""

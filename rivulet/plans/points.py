@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import lineproto
 from rivulet.operators.points import current_points
 from rivulet.operators.preview import number_rows
+from rivulet.sources.points import SERIES
 from rivulet.sources.tables import read_table
 
 # Default query window: the day before this instant.
@@ -55,6 +56,31 @@ def points_line_protocol(spark: SparkSession, base_dir: str) -> DataFrame:
     return points.select("measurement", "field", "word", "time", line.alias("line"))
 
 
+def point_rewrites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points written more than once with different values: what the store overwrote.
+
+    One row per point with its number of writes, distinct values, the range
+    of values and the first and last receive time.  Writes are first reduced
+    to one row per (point, value), so a point written many times costs one
+    partial row per task.
+    """
+    writes = read_table(spark, base_dir, "point_writes").withColumn("time", F.coalesce("time", "written"))
+    per_value = writes.groupBy(*SERIES, "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("written").alias("w0"), F.max("written").alias("w1")
+    )
+    per_point = per_value.groupBy(*SERIES).agg(
+        F.sum("n").cast("bigint").alias("writes"),
+        F.count(F.lit(1)).alias("values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.min("w0").alias("first_written"),
+        F.max("w1").alias("last_written"),
+    )
+    return per_point.where(F.col("values") > 1).select(
+        "measurement", "field", "word", "time", "writes", "values", "min_value", "max_value", "first_written", "last_written"
+    )
+
+
 # Reference SQL (DuckDB) for the point jobs.
 POINTS_CURRENT_VALUES_SQL = """
 WITH timed AS (SELECT measurement, field, word, coalesce("time", written) AS "time", value, written FROM point_writes),
@@ -70,3 +96,10 @@ FROM ({POINTS_CURRENT_VALUES_SQL})
 WHERE measurement = 'sine-wave'
   AND "time" >= TIMESTAMPTZ '2024-03-14 00:00:00+00' AND "time" < TIMESTAMPTZ '2024-03-15 00:00:00+00'
 """
+
+POINT_REWRITES_SQL = """
+WITH w AS (SELECT measurement, field, word, coalesce("time", written) AS "time", value, written FROM point_writes)
+SELECT measurement, field, word, "time", count(*)::BIGINT AS writes, count(DISTINCT value)::BIGINT AS "values",
+       min(value) AS min_value, max(value) AS max_value, min(written) AS first_written, max(written) AS last_written
+FROM w GROUP BY measurement, field, word, "time" HAVING count(DISTINCT value) > 1
+"""

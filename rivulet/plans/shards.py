@@ -17,7 +17,7 @@ from rivulet.operators.messages import dedupe_stream
 from rivulet.operators.words import count_per_interval
 from rivulet.session import run_dir
 from rivulet.sources.streams import recorded_stream
-from rivulet.sources.tables import RECORD_KEYS
+from rivulet.sources.tables import RECORD_KEYS, read_table
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import PartialCounts
 
@@ -52,6 +52,38 @@ def shard_word_count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.read().select("batch_start", "word", "count")
 
 
+def shard_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per shard: distinct records, records read twice, sequence range and arrival range.
+
+    Sequence numbers are decimal text of up to 56 digits, so they are ordered
+    by length and then text.  Records are first reduced to one row per
+    identity, then to one row per shard; both steps aggregate before the
+    shuffle.
+    """
+    records = read_table(spark, base_dir, "shard_records")
+    per_record = records.groupBy(*SHARD_KEY).agg(
+        F.count(F.lit(1)).alias("reads"), F.min("arrival").alias("a0"), F.max("arrival").alias("a1")
+    )
+    ordered = F.struct(F.length("sequence_number").alias("n"), F.col("sequence_number").alias("s"))
+    summary = per_record.groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("reads").cast("bigint").alias("reads"),
+        F.min(ordered).alias("lo"),
+        F.max(ordered).alias("hi"),
+        F.min("a0").alias("first_arrival"),
+        F.max("a1").alias("last_arrival"),
+    )
+    return summary.select(
+        "shard_id",
+        "records",
+        (F.col("reads") - F.col("records")).alias("copies"),
+        F.col("lo.s").alias("first_sequence"),
+        F.col("hi.s").alias("last_sequence"),
+        "first_arrival",
+        "last_arrival",
+    )
+
+
 # Reference SQL (DuckDB) for the shard jobs.
 SHARD_RECORDS_INGEST_SQL = """
 SELECT DISTINCT sequence_number, shard_id, partition_key, arrival, data FROM shard_records
@@ -64,3 +96,12 @@ SELECT date_trunc('second', arrival) AS batch_start, word, count(*)::BIGINT AS c
 FROM (SELECT arrival, unnest(string_split(t, ' ')) AS word FROM lines)
 GROUP BY ALL
 """
+
+SHARD_SUMMARY_SQL = """
+SELECT shard_id, count(DISTINCT sequence_number)::BIGINT AS records,
+       (count(*) - count(DISTINCT sequence_number))::BIGINT AS copies,
+       arg_min(sequence_number, (length(sequence_number), sequence_number)) AS first_sequence,
+       arg_max(sequence_number, (length(sequence_number), sequence_number)) AS last_sequence,
+       min(arrival) AS first_arrival, max(arrival) AS last_arrival
+FROM shard_records GROUP BY shard_id
+"""

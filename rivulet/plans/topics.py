@@ -172,6 +172,21 @@ def topic_lines_word_count_per_batch(spark: SparkSession, base_dir: str) -> Data
     return count_per_interval(text_line_records(spark, base_dir), "timestamp", 5)
 
 
+def topic_throughput_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and minute of record time: distinct records, payload bytes and keyless records.
+
+    A feed of the log's traffic: a drop in records or a jump in keyless share
+    points at a stalled or misconfigured producer.
+    """
+    records = _once(_log(spark, base_dir).select(*RECORD_ID, "timestamp", "key", "value"))
+    minute = F.date_trunc("minute", "timestamp").alias("minute")
+    return records.groupBy("topic", minute).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("payload_bytes"),
+        F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("keyless"),
+    )
+
+
 def topic_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every distinct record of the log once, envelope unchanged, through a checkpointed stream.
 
@@ -329,3 +344,11 @@ SELECT to_timestamp(floor(epoch("timestamp") / 5) * 5) AS batch_start, word, cou
 FROM (SELECT "timestamp", unnest(string_split(t, ' ')) AS word FROM texts WHERE t IS NOT NULL)
 GROUP BY ALL
 """
+
+TOPIC_THROUGHPUT_PER_MINUTE_SQL = f"""
+WITH {_DISTINCT}
+SELECT topic, date_trunc('minute', "timestamp") AS minute, count(*)::BIGINT AS records,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS payload_bytes,
+       count(*) FILTER (WHERE key IS NULL)::BIGINT AS keyless
+FROM distinct_records GROUP BY ALL
+"""
