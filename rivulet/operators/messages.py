@@ -79,9 +79,8 @@ def _text_checks() -> list[tuple[Column, str]]:
 # does not inline an expensive expression into several uses of a projection,
 # so a payload is parsed once however many checks read the result.  A filter
 # on ``reason`` directly above the stages would be pushed below them with the
-# whole decode inlined, so callers filter after an aggregate (the dedupe on
-# record identity), see ``decoded_once``.  ``applies`` restricts the work to
-# matching rows, for one pass over mixed topics.
+# whole decode inlined, so callers keep rows with ``rows_where``.  ``applies``
+# restricts the work to matching rows, for one pass over mixed topics.
 
 
 def decode_integers(records: DataFrame, applies: Column | None = None) -> DataFrame:
@@ -198,11 +197,13 @@ TOPIC_DECODERS = {
 def quarantine(records: DataFrame) -> DataFrame:
     """Every record its topic's rule rejects: ``topic, partition, offset, value, reason``.
 
-    One pass over the log: each topic's decoder runs only on that topic's
-    rows, and redelivered copies are dropped.  Records of topics without a
-    rule are rejected only for a null or invalid UTF-8 payload.
+    Redelivered copies are dropped first: the output carries raw payloads,
+    so they cross that shuffle anyway, and each record is then decoded once,
+    in as many tasks as the shuffle has partitions.  One pass: each topic's
+    decoder runs only on that topic's rows.  Records of topics without a rule
+    are rejected only for a null or invalid UTF-8 payload.
     """
-    df = records.select(*RECORD_ID, "value")
+    df = distinct_records(records.select(*RECORD_ID, "value"))
     reasons = []
     for n, (topic, decode) in enumerate(TOPIC_DECODERS.items()):
         df = decode(df, applies=F.col("topic") == topic).withColumnRenamed("reason", f"_reason{n}")
@@ -210,20 +211,21 @@ def quarantine(records: DataFrame) -> DataFrame:
     others = ~F.col("topic").isin(list(TOPIC_DECODERS))
     df = decode_text(df, applies=others).withColumnRenamed("reason", "_reason_other")
     reason = F.coalesce(*reasons, F.col("_reason_other"))
-    checked = decoded_once(df.select(*RECORD_ID, "value", reason.alias("reason")), ["value", "reason"])
-    return checked.where(F.col("reason").isNotNull())
+    checked = df.select(*RECORD_ID, "value", reason.alias("reason"))
+    return rows_where(checked, F.col("reason").isNotNull())
 
 
-def decoded_once(decoded: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
-    """One row per record identity of the decoded ``columns`` (``reason`` included).
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` where ``condition`` holds, without a filter node.
 
-    Decoding happens where records are read; only decoded columns cross the
-    shuffle that drops redelivered copies (which decode to identical rows).
-    Filters on ``reason`` belong after this step.
+    A filter over decoded columns would be pushed below the projections that
+    decode them, with the whole decode inlined into it, so each payload would
+    be parsed twice.  Exploding a one-element array that is null where the
+    condition fails keeps exactly the same rows and leaves the decode where
+    it is.
     """
-    keys = [k for k in (keys or RECORD_ID) if k in decoded.columns]
-    wanted = keys + [c for c in columns if c not in keys]
-    return decoded.select(*wanted).dropDuplicates(keys)
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")
 
 
 def apply_on_error(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -231,12 +233,12 @@ def apply_on_error(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
 
     ``"drop"`` keeps accepted rows, ``"null"`` keeps every row (rejected rows
     carry nulls and their reason), ``"fail"`` stops the query at the first
-    rejected row with its reason.  Apply it after ``decoded_once``.
+    rejected row with its reason.
     """
     if on_error == "null":
         return decoded
     if on_error == "drop":
-        return decoded.where(F.col("reason").isNull())
+        return rows_where(decoded, F.col("reason").isNull())
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("rejected payload: "), F.col("reason")))
         return decoded.where(F.when(F.col("reason").isNotNull(), failure).isNull())

@@ -1,9 +1,11 @@
 """Jobs over the consumed message log (``topic_records``).
 
 Every job counts each distinct record (topic, partition, offset) once:
-redelivered copies are exact copies.  Payloads are decoded where they are
-read and only the decoded columns cross the dedupe shuffle.  Topic filters
-are pushed into the scan.
+redelivered copies are exact copies and are dropped by an aggregate on the
+identity, partial before the shuffle.  Payloads are then decoded once per
+record, in as many tasks as that shuffle has partitions, and rows are kept
+with ``rows_where`` so that no filter drags the decode below itself.  Topic
+filters are pushed into the scan.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.decode import format_micros, utf8_text
 from rivulet.operators import messages
-from rivulet.operators.messages import RECORD_ID, dedupe_stream, distinct_records
+from rivulet.operators.messages import RECORD_ID, dedupe_stream, distinct_records, rows_where
 from rivulet.operators.sequences import prior_max
 from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
@@ -34,14 +36,14 @@ def _records(spark: SparkSession, base_dir: str, topic: str | None = None) -> Da
     return distinct_records(_log(spark, base_dir, topic))
 
 
-def _once(decoded: DataFrame) -> DataFrame:
-    """Drop redelivered copies after decoding.
+def _once(projected: DataFrame) -> DataFrame:
+    """Drop redelivered copies of already projected rows.
 
-    Payloads are decoded where they are read, before any shuffle, and only
-    the decoded columns are shuffled to drop copies; a copy decodes to the
-    same row, so the result equals decoding distinct records.
+    Cheap projections (UTF-8 text, times) run where records are read, so
+    only the columns a job needs cross the dedupe shuffle; a copy projects
+    to the same row, so the result equals projecting distinct records.
     """
-    return decoded.dropDuplicates([c for c in RECORD_ID if c in decoded.columns])
+    return projected.dropDuplicates([c for c in RECORD_ID if c in projected.columns])
 
 
 def topic_records_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,22 +101,22 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-integer messages whose value exceeds 50, as the original text."""
-    decoded = messages.decoded_once(messages.decode_integers(_log(spark, base_dir, "rnd-int")), ["number", "text", "reason"])
-    kept = decoded.where(F.col("reason").isNull() & (F.col("number") > 50))
+    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int")).select("partition", "offset", "text", "number", "reason")
+    kept = rows_where(decoded, F.col("reason").isNull() & (F.col("number") > 50))
     return kept.select("partition", "offset", F.col("text").alias("value"))
 
 
 def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid random-integer messages per integer value."""
-    decoded = messages.decoded_once(messages.decode_integers(_log(spark, base_dir, "rnd-int")), ["number", "reason"])
-    valid = decoded.where(F.col("reason").isNull())
+    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int")).select("number", "reason")
+    valid = rows_where(decoded, F.col("reason").isNull())
     return valid.groupBy(F.col("number").alias("value")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def int_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid JSON-array message, the sum of its randomInt fields."""
-    decoded = messages.decoded_once(messages.decode_int_arrays(_log(spark, base_dir, "int-pairs")), ["total", "reason"])
-    return decoded.where(F.col("reason").isNull()).select("partition", "offset", "total")
+    decoded = messages.decode_int_arrays(_records(spark, base_dir, "int-pairs")).select("partition", "offset", "total", "reason")
+    return rows_where(decoded, F.col("reason").isNull()).select("partition", "offset", "total")
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,8 +126,8 @@ def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sine_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point rows of the valid sine-wave messages at their record time."""
-    decoded = messages.decode_decimals(_log(spark, base_dir, "sine-wave"))
-    valid = messages.decoded_once(decoded, ["number", "timestamp", "reason"]).where(F.col("reason").isNull())
+    decoded = messages.decode_decimals(_records(spark, base_dir, "sine-wave"))
+    valid = rows_where(decoded.select("offset", "number", "timestamp", "reason"), F.col("reason").isNull())
     return as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
 
 
@@ -138,8 +140,8 @@ def sine_records_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def timed_sine_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid timed sine JSON messages written as points at their payload time, read back as written."""
-    decoded = messages.decode_timed_values(_log(spark, base_dir, "sine-json"))
-    valid = messages.decoded_once(decoded, ["number", "time", "reason"]).where(F.col("reason").isNull())
+    decoded = messages.decode_timed_values(_records(spark, base_dir, "sine-json"))
+    valid = rows_where(decoded.select("offset", "number", "time", "reason"), F.col("reason").isNull())
     points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("time"), seq=F.col("offset"))
     store = PointStore(spark, path=run_dir(spark, "timed-sine-points"))
     store.write(points, batch_id=0)

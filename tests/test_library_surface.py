@@ -59,7 +59,7 @@ def test_parse_json_fields_modes(spark):
 def test_on_error_policies(spark):
     rows = [(None, b"51", "rnd-int", 0, 1, None, 0), (None, b"x", "rnd-int", 0, 2, None, 0)]
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-    decoded = messages.decoded_once(messages.decode_integers(spark.createDataFrame(rows, schema)), ["number", "reason"])
+    decoded = messages.decode_integers(spark.createDataFrame(rows, schema))
     assert messages.apply_on_error(decoded, "drop").count() == 1
     assert messages.apply_on_error(decoded, "null").count() == 2
     with pytest.raises(PySparkException):
