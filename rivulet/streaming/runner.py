@@ -26,13 +26,18 @@ def start(
     processing_time: str | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start ``stream`` into a batch function, a file sink at ``path`` or the console (``fmt="console"``).
+    """Start ``stream`` into a batch function, a file sink at ``path``, the console or another sink format.
 
     ``available_now`` processes everything available and stops; otherwise
     ``processing_time`` (such as ``"5 seconds"``) sets the batch interval.
+    ``options`` go to the sink, e.g. ``{"kafka.bootstrap.servers": ..., "topic": ...}``
+    with ``fmt="kafka"`` to publish a stream with ``key``/``value`` columns.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -42,7 +47,7 @@ def start(
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
     writer = writer.format(fmt)
-    if fmt in ("console", "memory"):
+    if fmt in ("console", "memory", "kafka"):
         return writer.start()
     if path is None:
         raise ValueError("give a batch function or an output path")

@@ -99,3 +99,30 @@ def test_per_batch_counts_sum_to_running_totals(spark, sf_mid):
     totals = jobs.socket_running_word_count(spark, sf_mid)
     diff = per_batch.join(totals, "word", "full").where(F.col("n").isNull() | F.col("count").isNull() | (F.col("n") != F.col("count")))
     assert diff.count() == 0
+
+
+def test_live_word_count_sinks_over_three_batches(spark):
+    from rivulet.sources.points import PointStore
+    from rivulet.streaming.word_counts import count_each_batch, history_each_batch, points_each_batch, running_totals
+
+    root = tempfile.mkdtemp(prefix="live-")
+    _stage_batches(spark, f"{root}/in", [["a b a"], ["b c"], ["a"]])
+    stream = spark.readStream.option("maxFilesPerTrigger", "1").text(f"{root}/in")
+
+    per_batch = []
+    run_available(stream, f"{root}/ckpt-t2", foreach_batch=count_each_batch(
+        lambda df, _: per_batch.extend((r.batch_id, r.word, r["count"]) for r in df.collect())))
+    assert sorted(per_batch) == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "a", 1)]
+
+    history = KeyedTable(spark, keys=["id"], path=f"{root}/history")
+    run_available(running_totals(stream), f"{root}/ckpt-k5", foreach_batch=history_each_batch(history),
+                  output_mode="update")
+    rows = sorted((r.batch_id, r.word, r["count"]) for r in history.read().collect())
+    assert rows == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1), (2, "a", 3)]
+
+    store = PointStore(spark, path=f"{root}/points")
+    run_available(running_totals(stream), f"{root}/ckpt-k7", foreach_batch=points_each_batch(store),
+                  output_mode="update")
+    written = store.written()
+    assert written.count() == 5
+    assert written.select("batch", "time").distinct().count() == 3
