@@ -157,8 +157,22 @@ class PointStore:
             raw = raw.where(F.col(_BATCH) == batch_id)
         return raw
 
-    def read(self, measurement: str | None = None, start=None, stop=None) -> DataFrame:
-        """Stored points (last write of each point wins) in ``[start, stop)`` of one measurement."""
+    def read(self, measurement: str | None = None, start=None, stop=None, slices: int = 8) -> DataFrame:
+        """Stored points (last write of each point wins) in ``[start, stop)`` of one measurement.
+
+        Over HTTP, ``start`` and ``stop`` are ISO instants and the window is
+        read in ``slices`` parallel time slices (``point_reader``); the store
+        has already resolved overwrites.
+        """
+        if self.path is None:
+            from rivulet.sources.point_reader import PointsDataSource
+
+            self.spark.dataSource.register(PointsDataSource)
+            options = {"url": self.url, "org": self.org, "token": self.token, "bucket": self.bucket,
+                       "start": str(start), "stop": str(stop), "slices": str(slices)}
+            if measurement is not None:
+                options["measurement"] = measurement
+            return self.spark.read.format("points").options(**options).load()
         raw = self.written()
         if measurement is not None:
             raw = raw.where(F.col("measurement") == measurement)
