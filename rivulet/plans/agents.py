@@ -36,5 +36,5 @@ def agent_event_bodies_preview(spark: SparkSession, base_dir: str, n: int = 10)
     return first.select("batch_start", "position", "event_time", "body", "more")
 
 
-# Reference SQL (DuckDB) for the bodies.
+# DuckDB SQL stating the results of the bodies.
 AGENT_EVENT_BODIES_SQL = "SELECT body FROM agent_events"

@@ -106,7 +106,7 @@ def file_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.where(F.col("_rank") > 1).select("path", "modified", "lines", "original_path", "original_modified")
 
 
-# Reference SQL (DuckDB) for the landing-directory jobs.
+# DuckDB SQL stating the results of the landing-directory jobs.
 DIR_NEW_FILE_LINES_SQL = """
 SELECT path, line_no, value FROM file_lines WHERE modified >= TIMESTAMPTZ '2024-03-08 00:00:00+00'
 """

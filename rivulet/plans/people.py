@@ -77,7 +77,7 @@ def people_keyed_table_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return preview(people_json_to_keyed_table(spark, base_dir))
 
 
-# Reference SQL (DuckDB): the people of every valid file, one row per object.
+# DuckDB SQL: the people of every valid file, one row per object.
 PEOPLE_ROWS_SQL = """
 WITH docs AS (SELECT path, content::JSON AS j FROM person_files WHERE json_valid(content)),
 files AS (

@@ -81,7 +81,7 @@ def point_rewrites(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the point jobs.
+# DuckDB SQL stating the results of the point jobs.
 POINTS_CURRENT_VALUES_SQL = """
 WITH timed AS (SELECT measurement, field, word, coalesce("time", written) AS "time", value, written FROM point_writes),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY measurement, word, field, "time"

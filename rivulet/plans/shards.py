@@ -84,7 +84,7 @@ def shard_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the shard jobs.
+# DuckDB SQL stating the results of the shard jobs.
 SHARD_RECORDS_INGEST_SQL = """
 SELECT DISTINCT sequence_number, shard_id, partition_key, arrival, data FROM shard_records
 """

@@ -105,7 +105,7 @@ def socket_current_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read().select("word", "count")
 
 
-# Reference SQL (DuckDB) for the socket jobs.
+# DuckDB SQL stating the results of the socket jobs.
 _WORDS = """
 words AS (SELECT received, unnest(string_split(value, ' ')) AS word FROM socket_lines)
 """

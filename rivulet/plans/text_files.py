@@ -33,21 +33,21 @@ def text_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count(read_table(spark, base_dir, "file_lines").select("value"))
 
 
-# Reference SQL (DuckDB) for the word count over landed lines.
+# DuckDB SQL stating the results of the word count over landed lines.
 TEXT_WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS count
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM file_lines)
 GROUP BY word
 """
 
-# Reference SQL (DuckDB) for the token rows of landed lines.
+# DuckDB SQL stating the results of the token rows of landed lines.
 TEXT_TOKEN_ROWS_SQL = """
 SELECT path, line_no, (pos - 1)::INTEGER AS pos, tokens[pos] AS word
 FROM (SELECT path, line_no, string_split(value, ' ') AS tokens FROM file_lines),
      LATERAL (SELECT unnest(range(1, len(tokens) + 1)) AS pos)
 """
 
-# Reference SQL (DuckDB) for the token arrays of landed lines.
+# DuckDB SQL stating the results of the token arrays of landed lines.
 TEXT_LINE_TOKENS_SQL = """
 SELECT path, line_no, string_split(value, ' ') AS tokens FROM file_lines
 """

@@ -125,7 +125,7 @@ def ticks_triangle_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.written().select("measurement", "field", "value", "time")
 
 
-# Reference SQL (DuckDB) for the tick jobs.
+# DuckDB SQL stating the results of the tick jobs.
 TICKS_ECHO_SQL = 'SELECT "timestamp", value FROM ticks'
 
 TICKS_EVEN_VALUES_SQL = 'SELECT "timestamp", value FROM ticks WHERE value % 2 = 0'

@@ -217,7 +217,7 @@ def topic_lines_running_word_count(spark: SparkSession, base_dir: str) -> DataFr
     return table.read().select("word", "count")
 
 
-# Reference SQL (DuckDB) for the topic jobs.  ``distinct_records`` is the log
+# DuckDB SQL stating the results of the topic jobs.  ``distinct_records`` is the log
 # reduced to one row per (topic, partition, offset); copies are exact.
 _DISTINCT = "distinct_records AS (SELECT DISTINCT * FROM topic_records)"
 

@@ -68,7 +68,7 @@ def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.005, k
     return heavy_hitters(tokens, "word", share, k).withColumnRenamed("item", "word")
 
 
-# Reference SQL (DuckDB): every line of every text source.
+# DuckDB SQL: every line of every text source.
 ALL_SOURCE_LINES_SQL = """
 SELECT value FROM file_lines
 UNION ALL SELECT value FROM socket_lines

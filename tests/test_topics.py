@@ -42,6 +42,7 @@ def _envelopes(spark, payloads, topic):
 
 
 def test_integer_rule(spark):
+    # Made-up payloads, including damaged ones, for the integer rule.
     payloads = [b"50", b"51", b" 51 ", b"+51", b"051", b"51.0", b"x", b"", b"5_1", b"9" * 20, b"-3", b"4\xff", None]
     got = messages.decode_integers(_envelopes(spark, payloads, "rnd-int")).orderBy("offset").collect()
     assert [r.number for r in got] == [50, 51, 51, 51, 51, None, None, None, None, None, -3, None, None]
@@ -49,6 +50,7 @@ def test_integer_rule(spark):
 
 
 def test_int_array_rule(spark):
+    # Made-up payloads, including damaged JSON, for the integer-array rule.
     payloads = [
         b'[{"randomInt":3},{"randomInt":4}]', b"oops", b"", b"[]", b"{}", b'{"randomInt":3}', b"7", b"null",
         b'"a"', b"[1]", b'[{"randomInt":3},{}]', b'[{"randomInt":"3"}]', b"[{'randomInt':1}]",
@@ -61,6 +63,7 @@ def test_int_array_rule(spark):
 
 
 def test_timed_value_rule(spark):
+    # Made-up payloads, including damaged JSON and impossible dates, for the timed-value rule.
     payloads = [
         b'{"time": "2021-03-01 10:00:00.250000", "sin": 0.0}',
         b'{"time": "2021-03-01 10:00:01.5", "sin": "4.5"}',
