@@ -81,3 +81,14 @@ def test_batch_preview_shows_first_rows_and_more_flag(spark):
     preview = BatchPreview(n=2, order=[F.col("v")], show=shown.append)
     preview.write(spark.range(5).select(F.col("id").alias("v")), 3)
     assert shown == ["batch 3\n(0,)\n(1,)\n..."]
+
+
+def test_live_source_shapes_without_connecting(spark):
+    from rivulet.sources.streams import rate_stream, socket_stream
+    from rivulet.sources.topics import message_pairs
+
+    assert socket_stream(spark, "localhost", 9999).columns == ["received", "value"]
+    assert rate_stream(spark, rows_per_second=5).columns == ["timestamp", "value"]
+    log = spark.createDataFrame([(b"k", b"v\xc3\xa9", "t", 0, 1, None, 0)],
+                                "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    assert [tuple(r) for r in message_pairs(log).collect()] == [("k", "vé")]
