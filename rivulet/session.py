@@ -17,17 +17,23 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "rivulet",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
     Times are instants and are rendered in UTC; adaptive execution re-plans
     joins and coalesces small shuffle partitions at run time; the web UI stays
-    off because batch jobs do not need it.
+    off because batch jobs do not need it.  ``rocksdb_state`` keeps streaming
+    state (running counts, seen record ids) in RocksDB on local disk instead
+    of the executor heap, for state larger than memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -42,6 +48,8 @@ def build_session(
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
