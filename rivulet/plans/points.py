@@ -81,6 +81,24 @@ def point_rewrites(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def points_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored points rolled up per series and minute: count, mean, minimum, maximum and last value.
+
+    The rollup a dashboard reads instead of raw points; it aggregates
+    partially before the shuffle, and ``last`` is the value at the latest
+    time of the minute.
+    """
+    stored = points_current_values(spark, base_dir)
+    minute = F.date_trunc("minute", "time").alias("minute")
+    return stored.groupBy("measurement", "field", "word", minute).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg("value").alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.max_by("value", "time").alias("last"),
+    )
+
+
 # DuckDB SQL stating the results of the point jobs.
 POINTS_CURRENT_VALUES_SQL = """
 WITH timed AS (SELECT measurement, field, word, coalesce("time", written) AS "time", value, written FROM point_writes),
@@ -103,3 +121,9 @@ SELECT measurement, field, word, "time", count(*)::BIGINT AS writes, count(DISTI
        min(value) AS min_value, max(value) AS max_value, min(written) AS first_written, max(written) AS last_written
 FROM w GROUP BY measurement, field, word, "time" HAVING count(DISTINCT value) > 1
 """
+
+POINTS_PER_MINUTE_SQL = f"""
+SELECT measurement, field, word, date_trunc('minute', "time") AS minute, count(*)::BIGINT AS points,
+       avg(value) AS mean, min(value) AS "min", max(value) AS "max", arg_max(value, "time") AS "last"
+FROM ({POINTS_CURRENT_VALUES_SQL}) GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ CASES = [
     (topics, "topic_throughput_per_minute", topics.TOPIC_THROUGHPUT_PER_MINUTE_SQL),
     (points, "point_rewrites", points.POINT_REWRITES_SQL),
     (shards, "shard_summary", shards.SHARD_SUMMARY_SQL),
+    (points, "points_per_minute", points.POINTS_PER_MINUTE_SQL),
 ]
 
 
