@@ -49,18 +49,29 @@ def land_people(spark: SparkSession, base_dir: str, table: KeyedTable, version:
     table.upsert(_people(spark, base_dir).select("age", "name", "id"), version=version)
 
 
-def people_json_to_keyed_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def people_json_to_keyed_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """People of all valid files landed in a keyed table on their stable id, read back.
 
-    The load runs twice, as a rerun would: the ids repeat, so the second
-    write replaces the first and the table keeps one row per person.
+    The ids depend only on file path and position, so rerunning the load
+    into the same table (``table_path``) replaces rows instead of adding any.
     """
-    table = KeyedTable(spark, keys=["id"], path=run_dir(spark, "people"))
-    land_people(spark, base_dir, table, version=0)
-    land_people(spark, base_dir, table, version=1)
+    table = KeyedTable(spark, keys=["id"], path=table_path or run_dir(spark, "people"))
+    land_people(spark, base_dir, table, version=_next_version(table))
     return table.read().select("age", "name", "id")
 
 
+def _next_version(table: KeyedTable) -> int:
+    """A version above every one already written to ``table`` (0 for a new table)."""
+    spark = table.spark
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table.path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    versions = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path) if s.getPath().getName().startswith("version=")]
+    return max(versions, default=-1) + 1
+
+
 def preview(rows: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` rows by name then age (nulls first), numbered from 1.
 

@@ -63,14 +63,13 @@ def socket_word_count_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def socket_word_count_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every changed running count stored as a history row under an id of (batch, word).
 
-    The history is a keyed table on ``id``; the write is replayed once, as a
-    re-run batch would be, and adds no rows.
+    The history is a keyed table on ``id``; the id depends only on the batch
+    and the word, so replaying a batch rewrites its rows instead of adding any.
     """
     changes = socket_word_count_changes(spark, base_dir)
     history = changes.withColumn("id", row_id(F.col("batch_start"), F.col("word")))
     table = KeyedTable(spark, keys=["id"], path=run_dir(spark, "word-count-history"))
     table.upsert(history, version=0)
-    table.upsert(history, version=1)
     return table.read().select("batch_start", "word", "count", "id")
 
 

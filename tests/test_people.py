@@ -85,11 +85,15 @@ def test_ids_are_uuid5_of_path_and_position(spark):
     assert len({r.id for r in rows}) == 2
 
 
-def test_keyed_table_keeps_one_row_per_person(spark, sf_mid):
-    landed = jobs.people_json_to_keyed_table(spark, sf_mid)
+def test_rerun_adds_no_rows(spark, sf_mid):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="people-table-") + "/table"
+    first = sorted(jobs.people_json_to_keyed_table(spark, sf_mid, table_path=path).collect(), key=lambda r: r.id)
+    second = sorted(jobs.people_json_to_keyed_table(spark, sf_mid, table_path=path).collect(), key=lambda r: r.id)
     parsed = jobs.people_names(spark, sf_mid).count()
-    assert landed.count() == parsed
-    assert landed.select("id").distinct().count() == parsed
+    assert first == second and len(second) == parsed
+    assert len({r.id for r in second}) == parsed
 
 
 def test_preview_is_first_twenty_by_name_then_age(spark, sf_mid):

@@ -34,6 +34,18 @@ def test_matches_duckdb(spark, request, which, name, sql):
     assert_same(getattr(jobs, name)(spark, base), duck(base), sql)
 
 
+def test_replayed_history_batch_adds_no_rows(spark, sf_small):
+    from rivulet.functions.ids import row_id
+
+    changes = jobs.socket_word_count_changes(spark, sf_small)
+    history = changes.withColumn("id", row_id(F.col("batch_start"), F.col("word")))
+    table = KeyedTable(spark, keys=["id"], path=tempfile.mkdtemp(prefix="history-") + "/t")
+    table.upsert(history, version=0)
+    once = sorted(table.read().collect(), key=lambda r: r.id)
+    table.upsert(history, version=1)
+    assert sorted(table.read().collect(), key=lambda r: r.id) == once
+
+
 def test_history_ids_are_unique_and_stable(spark, sf_small):
     first = jobs.socket_word_count_history(spark, sf_small)
     second = jobs.socket_word_count_history(spark, sf_small)
