@@ -19,6 +19,7 @@ from rivulet.session import run_dir
 from rivulet.sources.streams import recorded_stream
 from rivulet.sources.tables import RECORD_KEYS, read_table
 from rivulet.streaming.runner import run_available
+from rivulet.streaming.landing import land_distinct, read_landed
 from rivulet.streaming.sinks import PartialCounts
 
 SHARD_KEY = RECORD_KEYS["shard_records"]
@@ -27,11 +28,8 @@ SHARD_KEY = RECORD_KEYS["shard_records"]
 def shard_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every distinct shard record once, raw bytes kept, through a checkpointed stream."""
     out = run_dir(spark, "shard-ingest")
-    stream = dedupe_stream(recorded_stream(spark, base_dir, "shard_records"), SHARD_KEY)
-    run_available(stream, f"{out}/_checkpoint", path=f"{out}/data")
-    return spark.read.parquet(f"{out}/data").select(
-        "sequence_number", "shard_id", "partition_key", "arrival", "data"
-    )
+    land_distinct(recorded_stream(spark, base_dir, "shard_records"), SHARD_KEY, f"{out}/data", f"{out}/_checkpoint")
+    return read_landed(spark, f"{out}/data").select("sequence_number", "shard_id", "partition_key", "arrival", "data")
 
 
 def shard_word_count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:

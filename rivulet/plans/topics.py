@@ -23,6 +23,7 @@ from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
 from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import recorded_log_stream
+from rivulet.streaming.landing import land_distinct, read_landed
 from rivulet.streaming.runner import run_available
 
 
@@ -197,9 +198,8 @@ def topic_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     neither loses nor repeats records.
     """
     out = run_dir(spark, "topic-ingest")
-    stream = dedupe_stream(recorded_log_stream(spark, base_dir), RECORD_ID)
-    run_available(stream, f"{out}/_checkpoint", path=f"{out}/data")
-    return spark.read.parquet(f"{out}/data").select(*ENVELOPE.fieldNames())
+    land_distinct(recorded_log_stream(spark, base_dir), RECORD_ID, f"{out}/data", f"{out}/_checkpoint")
+    return read_landed(spark, f"{out}/data").select(*ENVELOPE.fieldNames())
 
 
 def topic_lines_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
