@@ -138,3 +138,16 @@ def test_live_word_count_sinks_over_three_batches(spark):
     written = store.written()
     assert written.count() == 5
     assert written.select("batch", "time").distinct().count() == 3
+
+
+def test_console_sink_delivers_every_row(spark, sf_small):
+    import contextlib
+    import io
+
+    from rivulet.sources.streams import recorded_stream
+
+    out = tempfile.mkdtemp(prefix="console-")
+    with contextlib.redirect_stdout(io.StringIO()):
+        query = run_available(recorded_stream(spark, sf_small, "socket_lines"), f"{out}/ckpt", fmt="console")
+    delivered = sum(p["numInputRows"] for p in query.recentProgress)
+    assert delivered == spark.read.parquet(f"{sf_small}/socket_lines.parquet").count()
