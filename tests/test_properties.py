@@ -79,3 +79,42 @@ def test_point_lines_go_out_in_bounded_requests():
     sent = send_in_batches((f"m f={i} {i}" for i in range(12)), bodies.append, batch_lines=5)
     assert sent == 12
     assert [b.count(b"\n") + 1 for b in bodies] == [5, 5, 2]
+
+
+def _random_text(rng: random.Random, alphabet: str) -> str:
+    return "".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12)))
+
+
+def _python_integer(text: str):
+    """The integer rule in plain Python: spaces, one optional sign, ASCII digits, 64-bit range."""
+    body = text.strip(" ")
+    if body and body[0] in "+-":
+        sign, digits = body[0], body[1:]
+    else:
+        sign, digits = "", body
+    if not digits or not all("0" <= c <= "9" for c in digits) or " " in body:
+        return None
+    value = int(sign + digits)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def _python_decimal(text: str):
+    """The decimal rule in plain Python: sign, digits, optional fraction and exponent, finite."""
+    import re
+
+    if not re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", text):
+        return None
+    value = float(text.strip(" "))
+    return value if math.isfinite(value) else None
+
+
+def test_number_rules_agree_with_python(spark):
+    from rivulet.functions.decode import parse_decimal_text, parse_integer_text
+
+    rng = random.Random(5)
+    texts = [_random_text(rng, "0123456789 +-.eE_x") for _ in range(4000)]
+    texts += ["9" * 19, "9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e400", " 051 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", parse_integer_text("t").alias("i"), parse_decimal_text("t").alias("d")).collect()
+    assert [r.t for r in rows if r.i != _python_integer(r.t)] == []
+    assert [r.t for r in rows if r.d != _python_decimal(r.t)] == []
