@@ -56,3 +56,20 @@ def test_restart_lands_the_same_table_as_one_run(spark, sf_mid):
     distinct = source.dropDuplicates(KEYS).count()
     assert a.count() == b.count() == distinct
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stream_quarantine_keeps_the_same_rejects_as_a_table(spark, sf_mid):
+    from rivulet.operators.messages import RECORD_ID, decode_int_arrays, rows_where
+    from rivulet.sources.topics import recorded_log_stream
+    from rivulet.streaming.runner import run_available
+
+    def rejects(frame):
+        decoded = decode_int_arrays(frame.where(F.col("topic") == "int-pairs")).select(*RECORD_ID, "value", "reason")
+        return rows_where(decoded, F.col("reason").isNotNull())
+
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    run_available(rejects(recorded_log_stream(spark, sf_mid)), f"{out}/ckpt", path=f"{out}/table")
+    streamed = spark.read.parquet(f"{out}/table")
+    batch = rejects(spark.read.parquet(f"{sf_mid}/topic_records.parquet"))
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
