@@ -22,7 +22,8 @@ def name_of(*parts: Column) -> Column:
     pieces = []
     for part in parts:
         text = part.cast("string")
-        pieces.append(F.when(text.isNull(), F.lit("~")).otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text)))
+        prefixed = F.concat(F.length(text).cast("string"), F.lit(":"), text)
+        pieces.append(F.when(text.isNull(), F.lit("~")).otherwise(prefixed))
     return F.concat_ws("|", *pieces)
 
 

@@ -57,4 +57,5 @@ def line(
             F.concat(F.lit("," + tag_key + "="), escape_key(tag_value)),
         ).otherwise(F.lit(""))
         head = F.concat(head, tag)
-    return F.concat(head, F.lit(" "), escape_key(field), F.lit("="), value_text, F.lit(" "), epoch_nanos(time).cast("string"))
+    stamp = epoch_nanos(time).cast("string")
+    return F.concat(head, F.lit(" "), escape_key(field), F.lit("="), value_text, F.lit(" "), stamp)

@@ -22,4 +22,6 @@ def current_points(writes: DataFrame) -> DataFrame:
     """
     timed = writes.withColumn("time", F.coalesce("time", "written"))
     latest = timed.groupBy(*SERIES).agg(F.max(F.struct("written", "value")).alias("w"))
-    return latest.select("measurement", "field", "word", "time", F.col("w.value").alias("value"), F.col("w.written").alias("written"))
+    return latest.select(
+        "measurement", "field", "word", "time", F.col("w.value").alias("value"), F.col("w.written").alias("written")
+    )

@@ -68,7 +68,8 @@ def _next_version(table: KeyedTable) -> int:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return 0
-    versions = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path) if s.getPath().getName().startswith("version=")]
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    versions = [int(name.split("=", 1)[1]) for name in names if name.startswith("version=")]
     return max(versions, default=-1) + 1
 
 

@@ -77,7 +77,8 @@ def point_rewrites(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("w1").alias("last_written"),
     )
     return per_point.where(F.col("values") > 1).select(
-        "measurement", "field", "word", "time", "writes", "values", "min_value", "max_value", "first_written", "last_written"
+        "measurement", "field", "word", "time", "writes", "values",
+        "min_value", "max_value", "first_written", "last_written",
     )
 
 

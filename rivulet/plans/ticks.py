@@ -146,5 +146,6 @@ WITH ranked AS (
   FROM ticks)
 SELECT 'sine-wave' AS measurement, 'value' AS field, "timestamp" AS time, v AS value
 FROM ranked
-WHERE rn = 1 AND "timestamp" >= TIMESTAMPTZ '2024-03-14 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-15 00:00:00+00'
+WHERE rn = 1
+  AND "timestamp" >= TIMESTAMPTZ '2024-03-14 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-15 00:00:00+00'
 """

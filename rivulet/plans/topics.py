@@ -102,7 +102,8 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-integer messages whose value exceeds 50, as the original text."""
-    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int")).select("partition", "offset", "text", "number", "reason")
+    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int"))
+    decoded = decoded.select("partition", "offset", "text", "number", "reason")
     kept = rows_where(decoded, F.col("reason").isNull() & (F.col("number") > 50))
     return kept.select("partition", "offset", F.col("text").alias("value"))
 
@@ -116,7 +117,8 @@ def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def int_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid JSON-array message, the sum of its randomInt fields."""
-    decoded = messages.decode_int_arrays(_records(spark, base_dir, "int-pairs")).select("partition", "offset", "total", "reason")
+    decoded = messages.decode_int_arrays(_records(spark, base_dir, "int-pairs"))
+    decoded = decoded.select("partition", "offset", "total", "reason")
     return rows_where(decoded, F.col("reason").isNull()).select("partition", "offset", "total")
 
 
@@ -166,7 +168,8 @@ def sine_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 100
 
 def text_line_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct text-topic records with valid UTF-8 payloads: ``timestamp, value`` (text)."""
-    lines = _log(spark, base_dir, "text-lines").select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
+    lines = _log(spark, base_dir, "text-lines")
+    lines = lines.select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
     return _once(lines.where(F.col("value").isNotNull())).select("timestamp", "value")
 
 

@@ -30,7 +30,8 @@ def all_source_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "shard_records").select(*RECORD_KEYS["shard_records"], "data"),
         RECORD_KEYS["shard_records"],
     ).select(utf8_text("data").alias("value"))
-    return files.unionByName(socket).unionByName(agent).unionByName(topic).unionByName(shards.where(F.col("value").isNotNull()))
+    shards = shards.where(F.col("value").isNotNull())
+    return files.unionByName(socket).unionByName(agent).unionByName(topic).unionByName(shards)
 
 
 def all_sources_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
