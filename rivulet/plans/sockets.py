@@ -95,12 +95,12 @@ def socket_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot.read().select("word", "count")
 
 
-def socket_current_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def socket_current_word_counts(spark: SparkSession, base_dir: str, compact_every: int = 100) -> DataFrame:
     """Current word totals kept in a keyed table on word, upserted with each batch's changed totals."""
     out = run_dir(spark, "socket-current-counts")
     table = KeyedTable(spark, keys=["word"], path=f"{out}/table")
     counts = word_count(recorded_stream(spark, base_dir, "socket_lines").select("value"))
-    run_available(counts, f"{out}/_checkpoint", foreach_batch=table.foreach_batch(), output_mode="update")
+    run_available(counts, f"{out}/_checkpoint", foreach_batch=table.foreach_batch(compact_every=compact_every), output_mode="update")
     return table.read().select("word", "count")
 
 

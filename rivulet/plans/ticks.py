@@ -107,12 +107,12 @@ def ticks_even_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data").select("timestamp", "value")
 
 
-def ticks_even_to_keyed_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def ticks_even_to_keyed_table(spark: SparkSession, base_dir: str, compact_every: int = 100) -> DataFrame:
     """Even ticks upserted every batch into a keyed table on ``value``, read back at the end."""
     out = run_dir(spark, "ticks-even-keyed")
     table = KeyedTable(spark, keys=["value"], path=f"{out}/table")
     stream = signals.even_ticks(_tick_stream(spark, base_dir))
-    run_available(stream, f"{out}/_checkpoint", foreach_batch=table.foreach_batch())
+    run_available(stream, f"{out}/_checkpoint", foreach_batch=table.foreach_batch(compact_every=compact_every))
     return table.read().select("timestamp", "value")
 
 

@@ -205,7 +205,7 @@ def topic_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed(spark, f"{out}/data").select(*ENVELOPE.fieldNames())
 
 
-def topic_lines_running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_lines_running_word_count(spark: SparkSession, base_dir: str, compact_every: int = 100) -> DataFrame:
     """Running word totals of the text topic in a keyed table on word, updated every batch.
 
     The stream drops redelivered records, counts words with state kept in
@@ -216,7 +216,7 @@ def topic_lines_running_word_count(spark: SparkSession, base_dir: str) -> DataFr
     table = KeyedTable(spark, keys=["word"], path=f"{out}/table")
     records = dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == "text-lines"), RECORD_ID)
     lines = records.select(utf8_text("value").alias("value")).where(F.col("value").isNotNull())
-    run_available(word_count(lines), f"{out}/_checkpoint", foreach_batch=table.foreach_batch(), output_mode="update")
+    run_available(word_count(lines), f"{out}/_checkpoint", foreach_batch=table.foreach_batch(compact_every=compact_every), output_mode="update")
     return table.read().select("word", "count")
 
 

@@ -9,7 +9,11 @@ Two backends share one interface:
   lands in its own ``version=<n>`` folder, replacing that folder, so replaying
   the write of version ``n`` (a re-run micro-batch) changes nothing.  Reading
   keeps, per key, the row of the highest version and drops deleted keys; it
-  is one aggregation on the key, partial before the shuffle.
+  is one aggregation on the key, partial before the shuffle.  ``compact``
+  writes the current rows as a snapshot under ``_snapshots/version=<n>``;
+  reads then take the newest snapshot plus only the versions after it (the
+  older version folders are pruned by their partition value, not deleted),
+  so a stream writing a version per batch keeps reads short.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 _DELETED = "_deleted"
 _VERSION = "version"
+_SNAPSHOTS = "_snapshots"
 
 
 class KeyedTable:
@@ -75,6 +80,23 @@ class KeyedTable:
             out = out.unionByName(tomb.select(*rows.columns).withColumn(_DELETED, F.lit(True)))
         out.write.mode("overwrite").parquet(self._version_path(version))
 
+    def _versions(self, folder: str) -> list[int]:
+        """Version numbers of the ``version=<n>`` folders directly under ``folder``."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{_VERSION}="))
+
+    def compact(self, version: int) -> None:
+        """Snapshot the current rows as of ``version``; later reads start from it."""
+        if self.is_cassandra:
+            return
+        current = self.read().withColumn(_DELETED, F.lit(False))
+        current.write.mode("overwrite").parquet(f"{self.path}/{_SNAPSHOTS}/{_VERSION}={int(version):020d}")
+
     def read(self) -> DataFrame:
         """The current rows: per key the latest version, deleted keys left out."""
         if self.is_cassandra:
@@ -84,6 +106,13 @@ class KeyedTable:
                 .load()
             )
         raw = self.spark.read.option("basePath", self.path).parquet(self.path)
+        snapshots = self._versions(f"{self.path}/{_SNAPSHOTS}")
+        if snapshots:
+            newest = snapshots[-1]
+            snapshot_path = f"{self.path}/{_SNAPSHOTS}"
+            base = self.spark.read.option("basePath", snapshot_path).parquet(snapshot_path)
+            base = base.where(F.col(_VERSION) == newest)
+            raw = raw.where(F.col(_VERSION) > newest).unionByName(base.select(*raw.columns))
         columns = [c for c in raw.columns if c not in (_VERSION, _DELETED)]
         values = [c for c in columns if c not in self.keys]
         latest = raw.groupBy(*self.keys).agg(
@@ -93,11 +122,12 @@ class KeyedTable:
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         ).select(*columns)
 
-    def foreach_batch(self, deletes_where: str | None = None):
+    def foreach_batch(self, deletes_where: str | None = None, compact_every: int | None = None):
         """A ``foreachBatch`` function upserting each micro-batch as version ``batch_id``.
 
         With ``deletes_where``, the batch's rows matching that SQL condition
-        delete their keys instead of being written.
+        delete their keys instead of being written.  With ``compact_every``,
+        every that many batches the table is snapshotted after the write.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -106,5 +136,7 @@ class KeyedTable:
             else:
                 cond = F.expr(deletes_where)
                 self.upsert(batch.where(~cond), batch_id, deletes=batch.where(cond))
+            if compact_every and batch_id % compact_every == compact_every - 1:
+                self.compact(batch_id)
 
         return write

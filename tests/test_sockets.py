@@ -151,3 +151,28 @@ def test_console_sink_delivers_every_row(spark, sf_small):
         query = run_available(recorded_stream(spark, sf_small, "socket_lines"), f"{out}/ckpt", fmt="console")
     delivered = sum(p["numInputRows"] for p in query.recentProgress)
     assert delivered == spark.read.parquet(f"{sf_small}/socket_lines.parquet").count()
+
+
+def test_compaction_keeps_the_table_and_prunes_old_versions(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    table = KeyedTable(spark, keys=["word"], path=f"{root}/table")
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long"), version=0)
+    table.upsert(spark.createDataFrame([("a", 2)], "word string, count long"), version=1,
+                 deletes=spark.createDataFrame([("b",)], "word string"))
+    table.compact(1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 2)]
+    # A replayed old batch is already in the snapshot and must not change the table.
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count long"), version=0)
+    table.upsert(spark.createDataFrame([("c", 5)], "word string, count long"), version=2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 2), ("c", 5)]
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(version" in plan
+
+
+def test_streaming_upserts_compact_as_they_go(spark):
+    root = tempfile.mkdtemp(prefix="compact-stream-")
+    _stage_batches(spark, f"{root}/in", [["a b a"], ["b c"], ["a"], ["d"]])
+    table = KeyedTable(spark, keys=["word"], path=f"{root}/table")
+    _run_counts(spark, f"{root}/in", f"{root}/ckpt", "update", table.foreach_batch(compact_every=2))
+    assert {r.word: r["count"] for r in table.read().collect()} == {"a": 3, "b": 2, "c": 1, "d": 1}
+    assert table._versions(f"{root}/table/_snapshots") == [1, 3]
