@@ -100,7 +100,8 @@ def socket_current_word_counts(spark: SparkSession, base_dir: str, compact_every
     out = run_dir(spark, "socket-current-counts")
     table = KeyedTable(spark, keys=["word"], path=f"{out}/table")
     counts = word_count(recorded_stream(spark, base_dir, "socket_lines").select("value"))
-    run_available(counts, f"{out}/_checkpoint", foreach_batch=table.foreach_batch(compact_every=compact_every), output_mode="update")
+    upsert = table.foreach_batch(compact_every=compact_every)
+    run_available(counts, f"{out}/_checkpoint", foreach_batch=upsert, output_mode="update")
     return table.read().select("word", "count")
 
 

@@ -216,7 +216,8 @@ def topic_lines_running_word_count(spark: SparkSession, base_dir: str, compact_e
     table = KeyedTable(spark, keys=["word"], path=f"{out}/table")
     records = dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == "text-lines"), RECORD_ID)
     lines = records.select(utf8_text("value").alias("value")).where(F.col("value").isNotNull())
-    run_available(word_count(lines), f"{out}/_checkpoint", foreach_batch=table.foreach_batch(compact_every=compact_every), output_mode="update")
+    upsert = table.foreach_batch(compact_every=compact_every)
+    run_available(word_count(lines), f"{out}/_checkpoint", foreach_batch=upsert, output_mode="update")
     return table.read().select("word", "count")
 
 
