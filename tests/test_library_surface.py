@@ -92,3 +92,12 @@ def test_live_source_shapes_without_connecting(spark):
     log = spark.createDataFrame([(b"k", b"v\xc3\xa9", "t", 0, 1, None, 0)],
                                 "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
     assert [tuple(r) for r in message_pairs(log).collect()] == [("k", "vé")]
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from rivulet.session import run_dir, shared_dir
+
+    root = shared_dir(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert run_dir(spark, "job").startswith(root + "/job-")
+    assert run_dir(spark, "job") != run_dir(spark, "job")
