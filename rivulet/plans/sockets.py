@@ -105,6 +105,25 @@ def socket_current_word_counts(spark: SparkSession, base_dir: str, compact_every
     return table.read().select("word", "count")
 
 
+def socket_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute of received time: lines, the busiest second and its lines.
+
+    Shows how bursty the sender is, to choose a batch interval that keeps
+    micro-batches even.  Lines are counted per second first (partial before
+    the shuffle), then per minute; ties go to the earlier second.
+    """
+    per_second = _lines(spark, base_dir).groupBy(F.date_trunc("second", "received").alias("second")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    busiest = F.max(F.struct(F.col("n"), F.negative(F.unix_micros("second")).alias("earlier"), F.col("second")))
+    per_minute = per_second.groupBy(F.date_trunc("minute", "second").alias("minute")).agg(
+        F.sum("n").cast("bigint").alias("lines"), busiest.alias("b")
+    )
+    return per_minute.select(
+        "minute", "lines", F.col("b.second").alias("busiest_second"), F.col("b.n").alias("busiest_lines")
+    )
+
+
 # DuckDB SQL stating the results of the socket jobs.
 _WORDS = """
 words AS (SELECT received, unnest(string_split(value, ' ')) AS word FROM socket_lines)
@@ -148,3 +167,12 @@ ranked AS (
   FROM batched)
 SELECT batch_start, position::INTEGER AS position, received, value, n > 10 AS more FROM ranked WHERE position <= 10
 """
+
+SOCKET_BURSTS_SQL = """
+WITH per_second AS (SELECT date_trunc('second', received) AS second, count(*) AS n FROM socket_lines GROUP BY ALL),
+ranked AS (SELECT *, date_trunc('minute', second) AS minute,
+                  row_number() OVER (PARTITION BY date_trunc('minute', second) ORDER BY n DESC, second) AS rn,
+                  sum(n) OVER (PARTITION BY date_trunc('minute', second)) AS lines
+           FROM per_second)
+SELECT minute, lines::BIGINT AS lines, second AS busiest_second, n::BIGINT AS busiest_lines FROM ranked WHERE rn = 1
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from oracle import assert_same, duck
 
-from rivulet.plans import landing, points, shards, topics
+from rivulet.plans import landing, points, shards, sockets, topics
 
 CASES = [
     (landing, "file_copies", landing.FILE_COPIES_SQL),
@@ -15,6 +15,7 @@ CASES = [
     (points, "point_rewrites", points.POINT_REWRITES_SQL),
     (shards, "shard_summary", shards.SHARD_SUMMARY_SQL),
     (points, "points_per_minute", points.POINTS_PER_MINUTE_SQL),
+    (sockets, "socket_bursts", sockets.SOCKET_BURSTS_SQL),
 ]
 
 
@@ -26,6 +27,7 @@ def test_matches_duckdb(spark, request, which, module, name, sql):
 
 
 def test_file_copies_on_made_up_files(spark):
+    # Made-up landed files: c and d repeat a's numbered lines, b swaps them.
     t0 = dt.datetime(2024, 3, 1)
     rows = []
     for path, minute, lines in [("a", 0, ["x", "y"]), ("b", 5, ["y", "x"]), ("c", 9, ["x", "y"]), ("d", 7, ["x", "y"])]:
