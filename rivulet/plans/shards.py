@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.decode import utf8_text
-from rivulet.operators.messages import dedupe_stream
+from rivulet.operators.messages import dedupe_stream, distinct_records
+from rivulet.operators.sequences import prior_max_by_range
 from rivulet.operators.words import count_per_interval
 from rivulet.session import run_dir
 from rivulet.sources.streams import recorded_stream
@@ -82,6 +83,24 @@ def shard_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def shard_late_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that arrived earlier than a record with a smaller sequence number of their shard.
+
+    ``lateness_us`` is how much earlier, in microseconds, than the latest
+    such arrival.  Sequence numbers are compared as numbers (zero-padded
+    text), and a shard holding most records is still scanned by many tasks.
+    """
+    records = distinct_records(read_table(spark, base_dir, "shard_records").select(*SHARD_KEY, "arrival"), SHARD_KEY)
+    ordered = records.withColumn("_seq", F.lpad("sequence_number", 64, "0"))
+    scanned = prior_max_by_range(ordered, ["shard_id"], "_seq", "arrival", "latest_before")
+    return scanned.where(F.col("arrival") < F.col("latest_before")).select(
+        "shard_id",
+        "sequence_number",
+        "arrival",
+        (F.unix_micros("latest_before") - F.unix_micros("arrival")).alias("lateness_us"),
+    )
+
+
 # DuckDB SQL stating the results of the shard jobs.
 SHARD_RECORDS_INGEST_SQL = """
 SELECT DISTINCT sequence_number, shard_id, partition_key, arrival, data FROM shard_records
@@ -103,3 +122,13 @@ SELECT shard_id, count(DISTINCT sequence_number)::BIGINT AS records,
        min(arrival) AS first_arrival, max(arrival) AS last_arrival
 FROM shard_records GROUP BY shard_id
 """
+
+SHARD_LATE_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT shard_id, sequence_number, arrival FROM shard_records),
+scanned AS (
+  SELECT *, max(arrival) OVER (PARTITION BY shard_id ORDER BY lpad(sequence_number, 64, '0')
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM recs)
+SELECT shard_id, sequence_number, arrival, (epoch_us(latest_before) - epoch_us(arrival))::BIGINT AS lateness_us
+FROM scanned WHERE arrival < latest_before
+"""

@@ -16,6 +16,7 @@ CASES = [
     (shards, "shard_summary", shards.SHARD_SUMMARY_SQL),
     (points, "points_per_minute", points.POINTS_PER_MINUTE_SQL),
     (sockets, "socket_bursts", sockets.SOCKET_BURSTS_SQL),
+    (shards, "shard_late_records", shards.SHARD_LATE_RECORDS_SQL),
 ]
 
 

@@ -64,3 +64,14 @@ def test_hot_word_running_sum_is_spread_over_tasks(spark):
     assert tasks > 1
     last = totals.where(F.col("word") == "hot").agg(F.max("count")).first()[0]
     assert last == sum(2 if h % 5 else 1 for h in range(24 * 20))
+
+
+def test_prior_max_by_range_matches_brute_force(spark):
+    from rivulet.operators.sequences import prior_max_by_range
+
+    rows = [(g, f"{o:05d}", v) for g, o, v in _rows(9)]
+    df = spark.createDataFrame(rows, "g string, o string, v long")
+    got = {(r.g, r.o): r.p for r in prior_max_by_range(df, ["g"], "o", "v", "p").collect()}
+    for g, o, _ in rows:
+        earlier = [v for g2, o2, v in rows if g2 == g and o2 < o]
+        assert got[(g, o)] == (max(earlier) if earlier else None)
