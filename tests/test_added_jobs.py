@@ -37,3 +37,23 @@ def test_file_copies_on_made_up_files(spark):
     df = spark.createDataFrame(rows, "path string, modified timestamp, line_no int, value string")
     files = landing.file_fingerprints(df)
     assert files.select("fingerprint").distinct().count() == 2
+
+
+def test_shard_late_records_on_made_up_shard(spark):
+    import tempfile
+
+    # Made-up shard records: sequence 3 arrives before sequence 2, and 10 is numerically after 9.
+    t0 = dt.datetime(2024, 3, 1)
+    rows = [
+        ("1", "s", "k", t0, b"a"),
+        ("2", "s", "k", t0 + dt.timedelta(seconds=5), b"b"),
+        ("3", "s", "k", t0 + dt.timedelta(seconds=2), b"c"),
+        ("9", "s", "k", t0 + dt.timedelta(seconds=9), b"d"),
+        ("10", "s", "k", t0 + dt.timedelta(seconds=8), b"e"),
+        ("10", "s", "k", t0 + dt.timedelta(seconds=8), b"e"),
+    ]
+    schema = "sequence_number string, shard_id string, partition_key string, arrival timestamp, data binary"
+    folder = tempfile.mkdtemp(prefix="shards-")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/shard_records.parquet")
+    got = sorted((r.sequence_number, r.lateness_us) for r in shards.shard_late_records(spark, folder).collect())
+    assert got == [("10", 1_000_000), ("3", 3_000_000)]
