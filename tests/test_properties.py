@@ -118,3 +118,20 @@ def test_number_rules_agree_with_python(spark):
     rows = df.select("t", parse_integer_text("t").alias("i"), parse_decimal_text("t").alias("d")).collect()
     assert [r.t for r in rows if r.i != _python_integer(r.t)] == []
     assert [r.t for r in rows if r.d != _python_decimal(r.t)] == []
+
+
+def test_line_protocol_of_integer_and_tagged_points(spark):
+    import datetime as dt
+
+    from rivulet.sources.points import as_points, line_protocol
+
+    # Made-up counts, one word with a space and a comma, one empty word.
+    rows = [("to be,", 3, dt.datetime(2024, 3, 1, 0, 0, 1)), ("", 2, dt.datetime(2024, 3, 1, 0, 0, 2))]
+    df = spark.createDataFrame(rows, "word string, n long, t timestamp")
+    word = F.when(F.length("word") > 0, F.col("word"))
+    points = as_points(df, "word count", "count", F.col("n"), F.col("t"), word=word)
+    got = [r.line for r in points.select(line_protocol(points).alias("line")).orderBy("line").collect()]
+    assert got == [
+        "word\\ count count=2i 1709251202000000000",
+        "word\\ count,word=to\\ be\\, count=3i 1709251201000000000",
+    ]
