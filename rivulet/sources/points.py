@@ -18,6 +18,7 @@ Two backends share one interface:
 
 from __future__ import annotations
 
+import configparser
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable
@@ -125,6 +126,19 @@ class PointStore:
         self.url, self.org, self.bucket, self.token = url, org, bucket, token
         self.batch_lines = batch_lines
 
+    @classmethod
+    def from_config(cls, spark: SparkSession, config_path: str, bucket: str, section: str = "influx2") -> "PointStore":
+        """A store reached over HTTP with ``url``, ``org`` and ``token`` read from an ini file section.
+
+        The token stays in the file the operator controls; it is never part of
+        code or job arguments.
+        """
+        parser = configparser.ConfigParser()
+        if not parser.read(config_path):
+            raise FileNotFoundError(config_path)
+        conf = parser[section]
+        return cls(spark, url=conf["url"], org=conf["org"], bucket=bucket, token=conf["token"])
+
     def write(self, points: DataFrame, batch_id: int) -> None:
         """Write point rows (see ``as_points``) as one batch."""
         if self.path is None:

@@ -57,3 +57,18 @@ def test_source_plans_one_partition_per_slice(spark):
     assert len(source.reader(None).partitions()) == 6
     df = spark.read.format("points").option("url", "http://store").option("org", "o").option("token", "t")
     assert df is not None
+
+
+def test_store_settings_from_an_ini_file(spark):
+    import os
+    import tempfile
+
+    from rivulet.sources.points import PointStore
+
+    path = os.path.join(tempfile.mkdtemp(prefix="ini-"), "store.ini")
+    with open(path, "w") as fh:
+        # Made-up connection settings; no such store exists.
+        fh.write("[influx2]\nurl=http://store.invalid:8086\norg=team\ntoken = not-a-real-token\n")
+    store = PointStore.from_config(spark, path, bucket="metrics")
+    assert (store.url, store.org, store.bucket, store.token) == ("http://store.invalid:8086", "team", "metrics", "not-a-real-token")
+    assert store.path is None
