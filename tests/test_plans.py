@@ -47,3 +47,18 @@ def test_topic_filters_reach_the_scan(spark, sf_small):
     text = df._jdf.queryExecution().toString()
     assert "EqualTo(topic,int-pairs)" in text
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in text
+
+
+def test_previews_limit_each_group_before_the_shuffle(spark, sf_small):
+    plan = _plan(sockets.socket_lines_preview_per_batch(spark, sf_small))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_word_counts_aggregate_before_the_shuffle(spark, sf_small):
+    plan = _plan(text_files.text_word_count(spark, sf_small))
+    assert "partial_count" in plan and "Exchange hashpartitioning(word" in plan
+
+
+def test_late_records_scan_in_chunks(spark, sf_small):
+    plan = _plan(topics.late_records(spark, sf_small))
+    assert re.search(r"Window \[.*\], \[topic#\d+, partition#\d+, _chunk#\d+L?\]", plan)
