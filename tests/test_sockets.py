@@ -176,3 +176,37 @@ def test_streaming_upserts_compact_as_they_go(spark):
     _run_counts(spark, f"{root}/in", f"{root}/ckpt", "update", table.foreach_batch(compact_every=2))
     assert {r.word: r["count"] for r in table.read().collect()} == {"a": 3, "b": 2, "c": 1, "d": 1}
     assert table._versions(f"{root}/table/_snapshots") == [1, 3]
+
+
+def test_three_readings_agree_on_random_batches(spark):
+    import random
+
+    from rivulet.streaming.sinks import Snapshot
+    from rivulet.streaming.word_counts import count_each_batch
+
+    rng = random.Random(17)
+    # Made-up lines with tabs, accents, emoji, empty lines and repeated spaces.
+    vocab = ["a", "A", "b,", "é", "😀", "x\ty", "", "  ", "word"]
+    batches = [[" ".join(rng.choice(vocab) for _ in range(rng.randrange(0, 6))) for _ in range(rng.randrange(1, 8))]
+               for _ in range(5)]
+    root = tempfile.mkdtemp(prefix="readings-")
+    _stage_batches(spark, f"{root}/in", batches)
+    stream = spark.readStream.option("maxFilesPerTrigger", "1").text(f"{root}/in")
+
+    per_batch = {}
+
+    def add(df, _):
+        for r in df.collect():
+            per_batch[r.word] = per_batch.get(r.word, 0) + r["count"]
+
+    run_available(stream, f"{root}/ckpt-t2", foreach_batch=count_each_batch(add))
+    snapshot = Snapshot(spark, f"{root}/complete")
+    run_available(word_count(stream), f"{root}/ckpt-t3", foreach_batch=snapshot.write, output_mode="complete")
+    table = KeyedTable(spark, keys=["word"], path=f"{root}/update")
+    run_available(word_count(stream), f"{root}/ckpt-t4", foreach_batch=table.foreach_batch(), output_mode="update")
+    whole = word_count(spark.read.text(f"{root}/in"))
+
+    expected = {r.word: r["count"] for r in whole.collect()}
+    assert per_batch == expected
+    assert {r.word: r["count"] for r in snapshot.read().collect()} == expected
+    assert {r.word: r["count"] for r in table.read().collect()} == expected
