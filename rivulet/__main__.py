@@ -35,6 +35,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m rivulet", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="module.function of rivulet.plans")
     parser.add_argument("tables", nargs="?", help="folder holding the landed tables")

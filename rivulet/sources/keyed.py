@@ -50,6 +50,7 @@ class KeyedTable:
 
     @property
     def is_cassandra(self) -> bool:
+        """Whether the table lives in Cassandra rather than in a folder."""
         return self.path is None
 
     def _version_path(self, version: int) -> str:
@@ -131,6 +132,7 @@ class KeyedTable:
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            """Upsert one micro-batch as version ``batch_id``."""
             if deletes_where is None:
                 self.upsert(batch, batch_id)
             else:

@@ -92,14 +92,18 @@ class _Slice(InputPartition):
 
 
 class PointsReader(DataSourceReader):
+    """Plans one partition per time slice and reads each slice over HTTP."""
+
     def __init__(self, options: dict[str, str]) -> None:
         self.options = options
 
     def partitions(self) -> list[_Slice]:
+        """One input partition per time slice of the window."""
         o = self.options
         return [_Slice(a, b) for a, b in time_slices(o["start"], o["stop"], int(o.get("slices", "8")))]
 
     def read(self, partition: _Slice) -> Iterator[tuple]:
+        """Point rows of one time slice, fetched by the task that owns it."""
         o = self.options
         body = json.dumps(
             {
@@ -127,10 +131,13 @@ class PointsDataSource(DataSource):
 
     @classmethod
     def name(cls) -> str:
+        """The format name: ``spark.read.format("points")``."""
         return "points"
 
     def schema(self) -> str:
+        """The point schema every read yields."""
         return POINT_SCHEMA
 
     def reader(self, schema) -> PointsReader:
+        """A reader for the options this source was given."""
         return PointsReader(dict(self.options))

@@ -161,6 +161,7 @@ class PointStore:
         """A ``foreachBatch`` function writing each micro-batch under its batch id."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            """Write one micro-batch under its batch id."""
             self.write(batch, batch_id)
 
         return write

@@ -37,6 +37,7 @@ class BatchFolders:
         self.as_text = as_text
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write ``batch`` to its own folder, replacing it if the batch runs again."""
         path = _batch_path(self.root, batch_id)
         if self.as_text:
             batch.select(F.to_json(F.struct(*batch.columns)).alias("value")).write.mode("overwrite").text(path)
@@ -63,9 +64,11 @@ class PartialCounts:
         self.count_col = count_col
 
     def write(self, partial: DataFrame, batch_id: int) -> None:
+        """Land one micro-batch's counts per key under its batch id."""
         self.folders.write(partial.select(*self.keys, self.count_col), batch_id)
 
     def read(self) -> DataFrame:
+        """Counts per key summed over all landed batches."""
         return (
             self.folders.read()
             .groupBy(*self.keys)
@@ -80,9 +83,11 @@ class Snapshot:
         self.folders = BatchFolders(spark, root)
 
     def write(self, complete: DataFrame, batch_id: int) -> None:
+        """Keep the complete result of one micro-batch."""
         self.folders.write(complete, batch_id)
 
     def read(self) -> DataFrame:
+        """The complete result of the newest micro-batch."""
         rows = self.folders.read()
         newest = rows.agg(F.max(_BATCH).alias("_newest"))
         return rows.join(F.broadcast(newest), F.col(_BATCH) == F.col("_newest")).drop(_BATCH, "_newest")
@@ -103,6 +108,7 @@ class BatchPreview:
         return head[: self.n], len(head) > self.n
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Show the head of one micro-batch."""
         head, more = self.rows(batch)
         lines = [f"batch {batch_id}"] + [str(tuple(r)) for r in head] + (["..."] if more else [])
         self.show("\n".join(lines))
