@@ -14,6 +14,8 @@ Two backends share one interface:
   folder per write, partitioned by measurement.  Writing the same batch id
   again replaces it, so a replayed micro-batch writes identical points.
   Reads prune by measurement and push the time range into the scan.
+  ``compact`` snapshots the stored points under ``_snapshots/batch=<n>``;
+  reads then resolve the newest snapshot with the later batches only.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from rivulet.sources.point_reader import PointsDataSource
 POINT_COLUMNS = ["measurement", "field", "word", "value", "time"]
 SERIES = ["measurement", "word", "field", "time"]
 _BATCH = "batch"
+_SNAPSHOTS = "_snapshots"
 
 
 def as_points(
@@ -157,15 +160,38 @@ class PointStore:
             .parquet(f"{self.path}/{_BATCH}={int(batch_id):020d}")
         )
 
-    def foreach_batch(self):
-        """A ``foreachBatch`` function writing each micro-batch under its batch id."""
+    def foreach_batch(self, compact_every: int | None = None):
+        """A ``foreachBatch`` function writing each micro-batch under its batch id.
+
+        With ``compact_every``, every that many batches the store is
+        snapshotted after the write.
+        """
 
         def write(batch: DataFrame, batch_id: int) -> None:
             """Write one micro-batch under its batch id."""
             self.write(batch, batch_id)
+            if compact_every and batch_id % compact_every == compact_every - 1:
+                self.compact(batch_id)
 
         return write
 
+    def _snapshots(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_SNAPSHOTS}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{_BATCH}="))
+
+    def compact(self, batch_id: int) -> None:
+        """Snapshot the stored points as of ``batch_id``; later reads start from it."""
+        if self.path is None:
+            return
+        stored = self.read().withColumn("seq", F.lit(None).cast("bigint"))
+        target = f"{self.path}/{_SNAPSHOTS}/{_BATCH}={int(batch_id):020d}"
+        stored.write.mode("overwrite").partitionBy("measurement").parquet(target)
+
     def written(self, batch_id: int | None = None) -> DataFrame:
         """The point rows as written (one row per write), optionally of one batch."""
         raw = self.spark.read.option("basePath", self.path).parquet(self.path)
@@ -173,6 +199,17 @@ class PointStore:
             raw = raw.where(F.col(_BATCH) == batch_id)
         return raw
 
+    def _resolvable(self) -> DataFrame:
+        """Writes still able to decide a point: the newest snapshot and the batches after it."""
+        raw = self.written()
+        snapshots = self._snapshots()
+        if not snapshots:
+            return raw
+        newest = snapshots[-1]
+        folder = f"{self.path}/{_SNAPSHOTS}"
+        base = self.spark.read.option("basePath", folder).parquet(folder).where(F.col(_BATCH) == newest)
+        return raw.where(F.col(_BATCH) > newest).unionByName(base.select(*raw.columns))
+
     def read(self, measurement: str | None = None, start=None, stop=None, slices: int = 8) -> DataFrame:
         """Stored points (last write of each point wins) in ``[start, stop)`` of one measurement.
 
@@ -187,7 +224,7 @@ class PointStore:
             if measurement is not None:
                 options["measurement"] = measurement
             return self.spark.read.format("points").options(**options).load()
-        raw = self.written()
+        raw = self._resolvable()
         if measurement is not None:
             raw = raw.where(F.col("measurement") == measurement)
         if start is not None:

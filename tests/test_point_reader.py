@@ -72,3 +72,28 @@ def test_store_settings_from_an_ini_file(spark):
     store = PointStore.from_config(spark, path, bucket="metrics")
     assert (store.url, store.org, store.bucket, store.token) == ("http://store.invalid:8086", "team", "metrics", "not-a-real-token")
     assert store.path is None
+
+
+def test_point_store_compaction_keeps_stored_points(spark):
+    import datetime as dt
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from rivulet.sources.points import PointStore, as_points
+
+    store = PointStore(spark, path=tempfile.mkdtemp(prefix="points-") + "/store")
+    t = dt.datetime(2024, 3, 1)
+
+    def batch(rows):
+        df = spark.createDataFrame(rows, "v double, t timestamp")
+        return as_points(df, "m", "f", F.col("v"), F.col("t"))
+
+    store.write(batch([(1.0, t), (2.0, t + dt.timedelta(seconds=1))]), 0)
+    store.write(batch([(5.0, t)]), 1)
+    before = sorted((r.time, r.value) for r in store.read().collect())
+    store.compact(1)
+    assert sorted((r.time, r.value) for r in store.read().collect()) == before
+    store.write(batch([(1.0, t), (2.0, t + dt.timedelta(seconds=1))]), 0)  # a replayed old batch
+    store.write(batch([(7.0, t + dt.timedelta(seconds=1))]), 2)
+    assert sorted(r.value for r in store.read().collect()) == [5.0, 7.0]
