@@ -73,3 +73,22 @@ def test_stream_quarantine_keeps_the_same_rejects_as_a_table(spark, sf_mid):
     batch = rejects(spark.read.parquet(f"{sf_mid}/topic_records.parquet"))
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_watched_directory_streams_only_files_since_the_cutoff(spark):
+    from rivulet.plans.landing import files_since
+    from rivulet.sources.streams import text_file_stream
+    from rivulet.streaming.runner import run_available
+
+    folder = tempfile.mkdtemp(prefix="watched-")
+    # Made-up files: one landed before the cut-off, one after, one empty line kept.
+    for name, lines, stamp in [("old.txt", ["old line"], 1_709_856_000 - 60), ("new.txt", ["new line", "", "last"], 1_709_856_000)]:
+        path = os.path.join(folder, name)
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines))
+        os.utime(path, (stamp, stamp))
+    out = tempfile.mkdtemp(prefix="watched-out-")
+    lines = files_since(text_file_stream(spark, folder), "2024-03-08 00:00:00")
+    run_available(lines, f"{out}/ckpt", path=f"{out}/table")
+    got = sorted((os.path.basename(r.path), r.value) for r in spark.read.parquet(f"{out}/table").collect())
+    assert got == [("new.txt", ""), ("new.txt", "last"), ("new.txt", "new line")]
