@@ -92,3 +92,24 @@ def test_watched_directory_streams_only_files_since_the_cutoff(spark):
     run_available(lines, f"{out}/ckpt", path=f"{out}/table")
     got = sorted((os.path.basename(r.path), r.value) for r in spark.read.parquet(f"{out}/table").collect())
     assert got == [("new.txt", ""), ("new.txt", "last"), ("new.txt", "new line")]
+
+
+def test_agent_folder_stream_keeps_bodies(spark):
+    import json
+
+    from rivulet.sources.streams import agent_event_stream
+    from rivulet.streaming.runner import run_available
+
+    folder = tempfile.mkdtemp(prefix="agent-")
+    # Made-up agent events: headers of every kind, an empty body, one event delivered twice.
+    events = [
+        {"headers": {"timestamp": "1709251200000", "host": "h1"}, "body": "to be"},
+        {"headers": {}, "body": ""},
+        {"headers": {"timestamp": "not-a-time"}, "body": "or"},
+        {"headers": {"timestamp": "1709251200000", "host": "h1"}, "body": "to be"},
+    ]
+    with open(os.path.join(folder, "events-0.json"), "w") as fh:
+        fh.write("\n".join(json.dumps(e) for e in events))
+    out = tempfile.mkdtemp(prefix="agent-out-")
+    run_available(agent_event_stream(spark, folder).select("body"), f"{out}/ckpt", path=f"{out}/table")
+    assert sorted(r.body for r in spark.read.parquet(f"{out}/table").collect()) == ["", "or", "to be", "to be"]
