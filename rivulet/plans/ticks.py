@@ -16,7 +16,7 @@ from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
 from rivulet.sources.streams import recorded_stream
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import publish, to_envelopes
 from rivulet.streaming.runner import run_available
 
@@ -70,20 +70,24 @@ def sine_wave_end_to_end(spark: SparkSession, base_dir: str, now: str = SINE_QUE
     """Generate, publish, consume, store as points and query back the last day of a sine wave.
 
     Messages are published with the tick time as record time and the tick
-    index as offset; consumed records decode back to doubles and are stored
-    as points at record time.  When ticks share a time the later offset
-    (the greater index) is the point the store keeps.
+    index as offset.  A stream consumes the topic, decodes each payload back
+    to a double and writes every micro-batch as points at record time.  When
+    ticks share a time the later offset (the greater index) is the point the
+    store keeps.
     """
+    out = run_dir(spark, "sine-end-to-end")
     ticks = _ticks(spark, base_dir)
-    log = run_dir(spark, "topic-sine-wave")
     generated = signals.sine_messages(ticks, keep=["timestamp"])
-    publish(to_envelopes(generated, "sine-wave", F.col("payload"), F.col("i"), F.col("timestamp")), log_path=log)
+    envelopes = to_envelopes(generated, "sine-wave", F.col("payload"), F.col("i"), F.col("timestamp"))
+    publish(envelopes, log_path=f"{out}/topic")
+
+    consumed = spark.readStream.schema(ENVELOPE).parquet(f"{out}/topic")
+    decoded = messages.decode_decimals(consumed).select("offset", "number", "timestamp", "reason")
+    valid = messages.rows_where(decoded, F.col("reason").isNull())
+    points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
+    store = PointStore(spark, path=f"{out}/points")
+    run_available(points, f"{out}/_checkpoint", foreach_batch=store.foreach_batch())
 
-    consumed = messages.distinct_records(spark.read.parquet(log))
-    decoded = messages.decode_decimals(consumed).where(F.col("reason").isNull())
-    points = as_points(decoded, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
-    store = PointStore(spark, path=run_dir(spark, "points-sine-wave"))
-    store.write(points, batch_id=0)
     stop = F.to_timestamp(F.lit(now))
     start = stop - F.expr("INTERVAL 1 DAY")
     return store.read(measurement="sine-wave", start=start, stop=stop).select("measurement", "field", "time", "value")
