@@ -134,21 +134,38 @@ def sine_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
 
 
+def _distinct_topic_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """The recorded log of one topic as a stream, redelivered records dropped (identities kept in state)."""
+    return dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == topic), RECORD_ID)
+
+
+def _stream_points(spark: SparkSession, points: DataFrame, name: str) -> DataFrame:
+    """Run a stream of point rows into a point store, one write per micro-batch; the rows as written."""
+    out = run_dir(spark, name)
+    store = PointStore(spark, path=f"{out}/points")
+    run_available(points, f"{out}/_checkpoint", foreach_batch=store.foreach_batch())
+    return store.written().select("measurement", "field", "value", "time")
+
+
 def sine_records_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid sine-wave messages written as points at record time, read back as written."""
-    store = PointStore(spark, path=run_dir(spark, "sine-points"))
-    store.write(sine_points(spark, base_dir), batch_id=0)
-    return store.written(0).select("measurement", "field", "value", "time")
+    """Valid sine-wave messages, consumed as a stream, written as points at record time.
+
+    Each micro-batch is written from the executors under its batch id, so a
+    replayed batch writes identical points; rejected payloads are left to the
+    quarantine job.
+    """
+    decoded = messages.decode_decimals(_distinct_topic_stream(spark, base_dir, "sine-wave"))
+    valid = rows_where(decoded.select("offset", "number", "timestamp", "reason"), F.col("reason").isNull())
+    points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
+    return _stream_points(spark, points, "sine-points")
 
 
 def timed_sine_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid timed sine JSON messages written as points at their payload time, read back as written."""
-    decoded = messages.decode_timed_values(_records(spark, base_dir, "sine-json"))
+    """Valid timed sine JSON messages, consumed as a stream, written as points at their payload time."""
+    decoded = messages.decode_timed_values(_distinct_topic_stream(spark, base_dir, "sine-json"))
     valid = rows_where(decoded.select("offset", "number", "time", "reason"), F.col("reason").isNull())
     points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("time"), seq=F.col("offset"))
-    store = PointStore(spark, path=run_dir(spark, "timed-sine-points"))
-    store.write(points, batch_id=0)
-    return store.written(0).select("measurement", "field", "value", "time")
+    return _stream_points(spark, points, "timed-sine-points")
 
 
 def sine_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
