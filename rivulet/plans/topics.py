@@ -24,7 +24,9 @@ from rivulet.sources.points import PointStore, as_points
 from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import recorded_log_stream
 from rivulet.streaming.landing import land_distinct, read_landed
+from rivulet.streaming.quarantine import split_each_batch
 from rivulet.streaming.runner import run_available
+from rivulet.streaming.sinks import BatchFolders
 
 
 def _log(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -101,11 +103,25 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Random-integer messages whose value exceeds 50, as the original text."""
-    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int"))
-    decoded = decoded.select("partition", "offset", "text", "number", "reason")
-    kept = rows_where(decoded, F.col("reason").isNull() & (F.col("number") > 50))
-    return kept.select("partition", "offset", F.col("text").alias("value"))
+    """Random-integer messages whose value exceeds 50, as the original text, from a stream.
+
+    Each micro-batch is split into the kept messages and a quarantine of the
+    malformed ones, so bad payloads never stop the stream.
+    """
+    out = run_dir(spark, "ints-over-50")
+    kept = BatchFolders(spark, f"{out}/kept")
+    run_available(
+        _distinct_topic_stream(spark, base_dir, "rnd-int"),
+        f"{out}/_checkpoint",
+        foreach_batch=split_each_batch(
+            messages.decode_integers,
+            kept,
+            BatchFolders(spark, f"{out}/quarantine"),
+            ["partition", "offset", F.col("text").alias("value")],
+            keep=F.col("number") > 50,
+        ),
+    )
+    return _read_batches(spark, kept, "partition int, offset bigint, value string")
 
 
 def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,10 +132,25 @@ def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def int_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per valid JSON-array message, the sum of its randomInt fields."""
-    decoded = messages.decode_int_arrays(_records(spark, base_dir, "int-pairs"))
-    decoded = decoded.select("partition", "offset", "total", "reason")
-    return rows_where(decoded, F.col("reason").isNull()).select("partition", "offset", "total")
+    """Per valid JSON-array message, the sum of its randomInt fields, from a stream.
+
+    Malformed or empty messages go to a quarantine without stopping it.
+    """
+    out = run_dir(spark, "int-pair-sums")
+    sums = BatchFolders(spark, f"{out}/sums")
+    run_available(
+        _distinct_topic_stream(spark, base_dir, "int-pairs"),
+        f"{out}/_checkpoint",
+        foreach_batch=split_each_batch(
+            messages.decode_int_arrays, sums, BatchFolders(spark, f"{out}/quarantine"), ["partition", "offset", "total"]
+        ),
+    )
+    return _read_batches(spark, sums, "partition int, offset bigint, total bigint")
+
+
+def _read_batches(spark: SparkSession, folders: BatchFolders, schema: str) -> DataFrame:
+    """Rows landed in batch folders (empty, with ``schema``, before the first batch)."""
+    return folders.read(schema).select(*[field.split()[0] for field in schema.split(",")])
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

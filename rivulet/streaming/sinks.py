@@ -44,8 +44,22 @@ class BatchFolders:
         else:
             batch.write.mode("overwrite").parquet(path)
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """All batches' rows (text folders need the row ``schema``), with a ``batch`` column."""
+    def exists(self) -> bool:
+        """Whether any batch has been written yet."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def read(self, schema: T.StructType | str | None = None) -> DataFrame:
+        """All batches' rows (text folders need the row ``schema``), with a ``batch`` column.
+
+        Before the first batch the result is empty, with ``schema`` and ``batch``.
+        """
+        if not self.exists():
+            if schema is None:
+                raise ValueError("no batch written yet; give the row schema")
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn(_BATCH, F.lit(None).cast("int"))
         reader = self.spark.read.option("basePath", self.root)
         if not self.as_text:
             return reader.parquet(self.root)

@@ -113,3 +113,29 @@ def test_agent_folder_stream_keeps_bodies(spark):
     out = tempfile.mkdtemp(prefix="agent-out-")
     run_available(agent_event_stream(spark, folder).select("body"), f"{out}/ckpt", path=f"{out}/table")
     assert sorted(r.body for r in spark.read.parquet(f"{out}/table").collect()) == ["", "or", "to be", "to be"]
+
+
+def test_batch_folders_before_the_first_batch(spark):
+    from rivulet.streaming.sinks import BatchFolders
+
+    folders = BatchFolders(spark, tempfile.mkdtemp(prefix="none-") + "/never")
+    empty = folders.read("partition int, offset bigint, total bigint")
+    assert empty.count() == 0 and empty.columns == ["partition", "offset", "total", "batch"]
+
+
+def test_each_batch_splits_into_kept_rows_and_quarantine(spark, sf_mid):
+    from rivulet.operators import messages
+    from rivulet.plans import topics
+    from rivulet.streaming.quarantine import split_each_batch
+    from rivulet.streaming.sinks import BatchFolders
+
+    root = tempfile.mkdtemp(prefix="split-")
+    kept, bad = BatchFolders(spark, f"{root}/kept"), BatchFolders(spark, f"{root}/bad")
+    split = split_each_batch(messages.decode_integers, kept, bad, ["partition", "offset", "number"])
+    batch = topics._records(spark, sf_mid, "rnd-int")
+    split(batch, 7)
+    split(batch, 7)  # a re-run batch replaces its outputs
+    rejected = topics.payload_quarantine(spark, sf_mid).where(F.col("topic") == "rnd-int")
+    assert bad.read().drop("batch").exceptAll(rejected).count() == 0
+    assert bad.read().count() == rejected.count()
+    assert kept.read().count() + rejected.count() == batch.count()
