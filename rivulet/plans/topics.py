@@ -153,9 +153,15 @@ def _read_batches(spark: SparkSession, folders: BatchFolders, schema: str) -> Da
     return folders.read(schema).select(*[field.split()[0] for field in schema.split(",")])
 
 
-def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct record that its topic's payload rule rejects, with the reason."""
-    return messages.quarantine(_log(spark, base_dir))
+def payload_quarantine(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every distinct record that its topic's payload rule rejects, landed in a quarantine table.
+
+    The table (Parquet at ``table_path``, or a fresh run folder) holds the raw
+    payload and the reason, for inspection and replay once a rule is fixed.
+    """
+    path = table_path or f"{run_dir(spark, 'quarantine')}/table"
+    messages.quarantine(_log(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*RECORD_ID, "value", "reason")
 
 
 def sine_points(spark: SparkSession, base_dir: str) -> DataFrame:

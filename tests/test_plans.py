@@ -44,7 +44,9 @@ def _int_pair_sums_plan_input(spark, base):
 def test_payloads_are_parsed_once_per_wrapper(spark, sf_small):
     plan = _plan(_int_pair_sums_plan_input(spark, sf_small))
     assert plan.count("parseJson") == 2
-    plan = _plan(topics.payload_quarantine(spark, sf_small))
+    from rivulet.operators import messages
+
+    plan = _plan(messages.quarantine(spark.read.parquet(f"{sf_small}/topic_records.parquet")))
     assert plan.count("parseJson") == 4
     assert not re.search(PYTHON_NODES, plan)
 
