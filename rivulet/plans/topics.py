@@ -26,7 +26,7 @@ from rivulet.sources.topics import recorded_log_stream
 from rivulet.streaming.landing import land_distinct, read_landed
 from rivulet.streaming.quarantine import split_each_batch
 from rivulet.streaming.runner import run_available
-from rivulet.streaming.sinks import BatchFolders
+from rivulet.streaming.sinks import BatchFolders, PartialCounts
 
 
 def _log(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
@@ -228,8 +228,23 @@ def text_line_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_lines_word_count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts of the text topic in 5-second record-time batches, restarting every batch."""
-    return count_per_interval(text_line_records(spark, base_dir), "timestamp", 5)
+    """Word counts of the text topic in 5-second record-time batches, restarting every batch.
+
+    The topic is consumed as a stream of message pairs (payload as text);
+    each micro-batch lands its partial counts per (batch, word) under its
+    batch id, and the result sums them, so a 5-second batch split across
+    micro-batches still counts once.
+    """
+    out = run_dir(spark, "topic-line-counts")
+    sink = PartialCounts(spark, f"{out}/counts", keys=["batch_start", "word"])
+    records = _distinct_topic_stream(spark, base_dir, "text-lines")
+    lines = records.select("timestamp", utf8_text("value").alias("value")).where(F.col("value").isNotNull())
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        sink.write(count_per_interval(batch, "timestamp", 5), batch_id)
+
+    run_available(lines, f"{out}/_checkpoint", foreach_batch=count_batch)
+    return sink.read().select("batch_start", "word", "count")
 
 
 def topic_throughput_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
