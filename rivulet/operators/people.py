@@ -18,6 +18,15 @@ from rivulet.functions.ids import row_id
 from rivulet.operators.messages import INTEGER_KINDS
 
 
+def parse_files(files: DataFrame, content_col: str = "content") -> DataFrame:
+    """Adds ``_elements`` (the person objects) and ``_valid`` to every file row; parsed once.
+
+    Feed the result to ``people_of`` and ``bad_files_of`` to land people and
+    quarantine bad files from one parse.
+    """
+    return _documents(files, content_col)
+
+
 def _documents(files: DataFrame, content_col: str) -> DataFrame:
     """Adds ``_elements`` (the person objects) and ``_valid``; each stage is parsed once."""
     df = files.withColumn("_doc", strict_json(content_col))
@@ -32,7 +41,12 @@ def _documents(files: DataFrame, content_col: str) -> DataFrame:
 
 def bad_files(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """``path`` of every file whose content is not a valid people document."""
-    return _documents(files, content_col).where(~F.col("_valid")).select(path_col).dropDuplicates([path_col])
+    return bad_files_of(_documents(files, content_col), path_col)
+
+
+def bad_files_of(parsed: DataFrame, path_col: str = "path") -> DataFrame:
+    """``path`` of every invalid file of ``parse_files`` output."""
+    return parsed.where(~F.col("_valid")).select(path_col).dropDuplicates([path_col])
 
 
 def _field(e: Column, key: str, kinds: list[str], cast: str) -> Column:
@@ -47,7 +61,12 @@ def people(files: DataFrame, path_col: str = "path", content_col: str = "content
     version-5 UUID of (path, position), so a rerun gives every person the
     same id.
     """
-    docs = _documents(files, content_col)
+    return people_of(_documents(files, content_col), path_col)
+
+
+def people_of(parsed: DataFrame, path_col: str = "path") -> DataFrame:
+    """``path, position, name, age, id`` of the people in ``parse_files`` output (valid files only)."""
+    docs = parsed
     people_of_valid = F.when(F.col("_valid"), F.col("_elements"))
     exploded = docs.select(F.col(path_col).alias("path"), F.posexplode(people_of_valid).alias("position", "_e"))
     return exploded.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.people import bad_files, people
+from rivulet.operators.people import bad_files, bad_files_of, parse_files, people, people_of
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.tables import read_table
@@ -44,9 +44,21 @@ def people_count_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
     return _people(spark, base_dir).groupBy("age").agg(F.count(F.lit(1)).alias("count"))
 
 
-def land_people(spark: SparkSession, base_dir: str, table: KeyedTable, version: int = 0) -> None:
-    """Parse every file and upsert its people into ``table`` (keyed on ``id``) as ``version``."""
-    table.upsert(_people(spark, base_dir).select("age", "name", "id"), version=version)
+def land_people(
+    spark: SparkSession, base_dir: str, table: KeyedTable, version: int = 0, quarantine_path: str | None = None
+) -> None:
+    """Parse every file once, upsert its people into ``table`` (keyed on ``id``) as ``version``.
+
+    With ``quarantine_path`` the paths of files that do not parse are written
+    there (replacing the folder) instead of failing the load.
+    """
+    parsed = parse_files(read_table(spark, base_dir, "person_files")).persist()
+    try:
+        table.upsert(people_of(parsed).select("age", "name", "id"), version=version)
+        if quarantine_path:
+            bad_files_of(parsed).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
 
 
 def people_json_to_keyed_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
@@ -54,9 +66,11 @@ def people_json_to_keyed_table(spark: SparkSession, base_dir: str, table_path: s
 
     The ids depend only on file path and position, so rerunning the load
     into the same table (``table_path``) replaces rows instead of adding any.
+    Files that do not parse are listed in ``<table>_bad_files``.
     """
-    table = KeyedTable(spark, keys=["id"], path=table_path or run_dir(spark, "people"))
-    land_people(spark, base_dir, table, version=_next_version(table))
+    root = table_path or f"{run_dir(spark, 'people')}/table"
+    table = KeyedTable(spark, keys=["id"], path=root)
+    land_people(spark, base_dir, table, version=_next_version(table), quarantine_path=f"{root}_bad_files")
     return table.read().select("age", "name", "id")
 
 

@@ -102,3 +102,13 @@ def test_preview_is_first_twenty_by_name_then_age(spark, sf_mid):
                   key=lambda t: (t[0] is not None, (t[0] or "").encode(), t[1] is not None, t[1] or 0))
     assert [(n, a) for _, n, a in sorted(got)] == rows[:20]
     assert [p for p, _, _ in sorted(got)] == list(range(1, 21))
+
+
+def test_landing_quarantines_bad_files(spark, sf_mid):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="people-q-") + "/table"
+    jobs.people_json_to_keyed_table(spark, sf_mid, table_path=path)
+    quarantined = sorted(r.path for r in spark.read.parquet(f"{path}_bad_files").collect())
+    assert quarantined == sorted(r.path for r in jobs.people_bad_files(spark, sf_mid).collect())
+    assert quarantined
