@@ -1,5 +1,10 @@
 """Bounded-memory summaries: distinct counts and heavy hitters.
 
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): a fixed-size,
+mergeable summary per task.  Sketches are merged in two levels, tasks into
+about ``fanout`` groups and then the groups, so no single task merges one
+sketch per input split of a very large input.
+
 Heavy hitters use Misra-Gries summaries (mergeable summaries, Agarwal et al.,
 2012).  Each task keeps at most ``k`` counters over its tokens; an item's
 counter undercounts it by at most ``n_task / (k + 1)``, and every item more
@@ -23,6 +28,21 @@ from rivulet.session import shared_dir
 SUMMARY_SCHEMA = "item string, count long, total long"
 
 
+def distinct_estimate(items: DataFrame, column: str, lg_k: int = 18, fanout: int = 1024) -> DataFrame:
+    """One row: ``distinct`` (estimated distinct values of ``column``) and ``rows`` (exact row count).
+
+    ``lg_k`` sets the sketch size, 2**lg_k registers; the relative standard
+    error is about 1.04 / sqrt(2**lg_k), 0.2% for the default.  Null values
+    are not counted as a value.
+    """
+    group = F.pmod(F.spark_partition_id(), F.lit(fanout)).alias("_group")
+    per_group = items.groupBy(group).agg(
+        F.hll_sketch_agg(column, lg_k).alias("_sketch"), F.count(F.lit(1)).alias("_rows")
+    )
+    merged = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_rows").alias("rows"))
+    return merged.select(F.hll_sketch_estimate("_sketch").alias("distinct"), F.col("rows").cast("bigint"))
+
+
 def _misra_gries(k: int, column: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict[str, int] = {}

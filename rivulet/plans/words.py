@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.decode import utf8_text
 from rivulet.operators.messages import distinct_records
-from rivulet.operators.sketches import heavy_hitters
+from rivulet.operators.sketches import distinct_estimate, heavy_hitters
 from rivulet.operators.words import word_count, words
 from rivulet.plans.topics import text_line_records
 from rivulet.sources.tables import RECORD_KEYS, read_table
@@ -50,13 +50,10 @@ def top_words(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "count")
 
 
-def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct words (HyperLogLog++, relative standard error ``rsd``) and exact tokens."""
-    tokens = words(all_source_lines(spark, base_dir))
-    return tokens.agg(
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"),
-        F.count(F.lit(1)).alias("tokens"),
-    )
+def approx_distinct_words(spark: SparkSession, base_dir: str, lg_k: int = 18) -> DataFrame:
+    """Estimated distinct words (HyperLogLog sketch, about 0.2% error) and the exact token count."""
+    estimate = distinct_estimate(words(all_source_lines(spark, base_dir)), "word", lg_k)
+    return estimate.select(F.col("distinct").cast("bigint").alias("distinct_words"), F.col("rows").alias("tokens"))
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.005, k: int = 2000) -> DataFrame:

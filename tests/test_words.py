@@ -49,3 +49,15 @@ def test_heavy_hitters_on_skewed_partitions(spark):
     got = {r.item: r["count"] for r in heavy_hitters(df, "item", 0.05, k=50).collect()}
     assert set(got) == {"hot"}
     assert 3000 - 9000 / 51 <= got["hot"] <= 3000
+
+
+def test_distinct_estimate_on_a_dominant_value(spark):
+    from rivulet.operators.sketches import distinct_estimate
+
+    # Made-up items: one value holds a third of the rows, the rest are distinct.
+    df = spark.range(0, 30000, 1, 12).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("item")
+    )
+    row = distinct_estimate(df, "item", fanout=4).first()
+    assert row.rows == 30000
+    assert abs(row.distinct - 20001) <= 0.01 * 20001
