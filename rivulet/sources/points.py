@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import lineproto
 from rivulet.sources.point_reader import PointsDataSource
+from rivulet.sources.tables import pin_utc
 
 POINT_COLUMNS = ["measurement", "field", "word", "value", "time"]
 SERIES = ["measurement", "word", "field", "time"]
@@ -217,6 +218,7 @@ class PointStore:
         read in ``slices`` parallel time slices (``point_reader``); the store
         has already resolved overwrites.
         """
+        pin_utc(self.spark)
         if self.path is None:
             self.spark.dataSource.register(PointsDataSource)
             options = {"url": self.url, "org": self.org, "token": self.token, "bucket": self.bucket,

@@ -17,6 +17,7 @@ from rivulet.sources.tables import AGENT_EVENTS, SCHEMAS, pin_utc, table_path
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 1, partitions: int | None = None) -> DataFrame:
     """Ticks ``timestamp, value`` from a rate source, ``value`` counting from 0."""
+    pin_utc(spark)
     reader = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
     if partitions:
         reader = reader.option("numPartitions", str(partitions))
@@ -29,6 +30,7 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     The socket source cannot replay after a failure; use it for development
     only and land lines in a log for production.
     """
+    pin_utc(spark)
     lines = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
     return lines.select(F.current_timestamp().alias("received"), "value")
 
@@ -40,6 +42,7 @@ def text_file_stream(
 
     ``modified_after`` (an ISO instant) skips files already there before it.
     """
+    pin_utc(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -55,6 +58,7 @@ def text_file_stream(
 
 def agent_event_stream(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Events ``headers, body`` that a log agent lands as JSON lines in ``directory``."""
+    pin_utc(spark)
     reader = spark.readStream.schema(AGENT_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
