@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.decode import format_micros, utf8_text
 from rivulet.operators import messages
 from rivulet.operators.messages import RECORD_ID, dedupe_stream, distinct_records, rows_where
-from rivulet.operators.sequences import prior_max
+from rivulet.operators.sequences import next_in_order, prior_max
 from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
@@ -262,6 +262,26 @@ def topic_throughput_per_minute(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def topic_offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every run of offsets missing between two consumed records of a partition.
+
+    One row per gap: the offsets ``first_missing`` to ``last_missing`` and how
+    many (``missing``).  Gaps before the first and after the last consumed
+    offset are not known and not listed.  A partition holding most of the log
+    is scanned in offset chunks by many tasks.
+    """
+    offsets = _once(_log(spark, base_dir).select(*RECORD_ID))
+    stepped = next_in_order(offsets, ["topic", "partition"], "offset", "next_offset")
+    gaps = stepped.where(F.col("next_offset") > F.col("offset") + 1)
+    return gaps.select(
+        "topic",
+        "partition",
+        (F.col("offset") + 1).alias("first_missing"),
+        (F.col("next_offset") - 1).alias("last_missing"),
+        (F.col("next_offset") - F.col("offset") - 1).alias("missing"),
+    )
+
+
 def topic_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every distinct record of the log once, envelope unchanged, through a checkpointed stream.
 
@@ -427,3 +447,14 @@ SELECT topic, date_trunc('minute', "timestamp") AS minute, count(*)::BIGINT AS r
        count(*) FILTER (WHERE key IS NULL)::BIGINT AS keyless
 FROM distinct_records GROUP BY ALL
 """
+
+TOPIC_OFFSET_GAPS_SQL = f"""
+WITH {_DISTINCT},
+stepped AS (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS next_offset
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM distinct_records))
+SELECT topic, "partition", "offset" + 1 AS first_missing, next_offset - 1 AS last_missing,
+       (next_offset - "offset" - 1)::BIGINT AS missing
+FROM stepped WHERE next_offset > "offset" + 1
+"""

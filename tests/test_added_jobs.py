@@ -17,6 +17,7 @@ CASES = [
     (points, "points_per_minute", points.POINTS_PER_MINUTE_SQL),
     (sockets, "socket_bursts", sockets.SOCKET_BURSTS_SQL),
     (shards, "shard_late_records", shards.SHARD_LATE_RECORDS_SQL),
+    (topics, "topic_offset_gaps", topics.TOPIC_OFFSET_GAPS_SQL),
 ]
 
 
@@ -57,3 +58,13 @@ def test_shard_late_records_on_made_up_shard(spark):
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/shard_records.parquet")
     got = sorted((r.sequence_number, r.lateness_us) for r in shards.shard_late_records(spark, folder).collect())
     assert got == [("10", 1_000_000), ("3", 3_000_000)]
+
+
+def test_gaps_add_up_to_the_partition_summary(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    gaps = topics.topic_offset_gaps(spark, sf_mid).groupBy("topic", "partition").agg(F.sum("missing").alias("m"))
+    summary = topics.topic_partition_summary(spark, sf_mid)
+    joined = summary.join(gaps, ["topic", "partition"], "left").select("missing", F.coalesce("m", F.lit(0)).alias("m"))
+    assert joined.where(F.col("missing") != F.col("m")).count() == 0
+    assert joined.agg(F.sum("m")).first()[0] > 0

@@ -75,3 +75,14 @@ def test_prior_max_by_range_matches_brute_force(spark):
     for g, o, _ in rows:
         earlier = [v for g2, o2, v in rows if g2 == g and o2 < o]
         assert got[(g, o)] == (max(earlier) if earlier else None)
+
+
+def test_next_in_order_crosses_chunks(spark):
+    from rivulet.operators.sequences import next_in_order
+
+    rows = _rows(13)
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = {(r.g, r.o): r.n for r in next_in_order(df, ["g"], "o", "n", chunk=7).collect()}
+    for g, o, _ in rows:
+        later = [o2 for g2, o2, _ in rows if g2 == g and o2 > o]
+        assert got[(g, o)] == (min(later) if later else None)
