@@ -36,5 +36,28 @@ def agent_event_bodies_preview(spark: SparkSession, base_dir: str, n: int = 10)
     return first.select("batch_start", "position", "event_time", "body", "more")
 
 
+def agent_host_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per sending host and minute of event time, with empty bodies.
+
+    Events without a host header form the group ``host`` null; events without
+    a usable time form the minute null, so agents with broken clocks show up.
+    """
+    events = read_table(spark, base_dir, "agent_events")
+    return events.groupBy(
+        F.col("headers").getItem("host").alias("host"),
+        F.date_trunc("minute", event_time()).alias("minute"),
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.length("body") == 0, F.lit(1))).alias("empty_bodies"),
+    )
+
+
 # DuckDB SQL stating the results of the bodies.
 AGENT_EVENT_BODIES_SQL = "SELECT body FROM agent_events"
+
+AGENT_HOST_ACTIVITY_SQL = """
+SELECT headers['host'] AS host,
+       date_trunc('minute', make_timestamptz(try_cast(headers['timestamp'] AS BIGINT) * 1000)) AS minute,
+       count(*)::BIGINT AS events, count(*) FILTER (WHERE length(body) = 0)::BIGINT AS empty_bodies
+FROM agent_events GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from oracle import assert_same, duck
 
-from rivulet.plans import landing, points, shards, sockets, topics
+from rivulet.plans import agents, landing, points, shards, sockets, topics
 
 CASES = [
     (landing, "file_copies", landing.FILE_COPIES_SQL),
@@ -18,6 +18,7 @@ CASES = [
     (sockets, "socket_bursts", sockets.SOCKET_BURSTS_SQL),
     (shards, "shard_late_records", shards.SHARD_LATE_RECORDS_SQL),
     (topics, "topic_offset_gaps", topics.TOPIC_OFFSET_GAPS_SQL),
+    (agents, "agent_host_activity", agents.AGENT_HOST_ACTIVITY_SQL),
 ]
 
 
