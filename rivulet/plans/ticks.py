@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import messages, signals
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
-from rivulet.sources.points import PointStore, as_points
+from rivulet.sources.points import COMPACT_EVERY, PointStore, as_points
 from rivulet.sources.streams import recorded_stream
 from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import publish, to_envelopes
@@ -86,7 +86,8 @@ def sine_wave_end_to_end(spark: SparkSession, base_dir: str, now: str = SINE_QUE
     valid = messages.rows_where(decoded, F.col("reason").isNull())
     points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
     store = PointStore(spark, path=f"{out}/points")
-    run_available(points, f"{out}/_checkpoint", foreach_batch=store.foreach_batch())
+    write = store.foreach_batch(compact_every=COMPACT_EVERY)
+    run_available(points, f"{out}/_checkpoint", foreach_batch=write)
 
     stop = F.to_timestamp(F.lit(now))
     start = stop - F.expr("INTERVAL 1 DAY")
@@ -125,7 +126,8 @@ def ticks_triangle_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "ticks-triangle")
     store = PointStore(spark, path=f"{out}/points")
     stream = signals.triangle_points(_tick_stream(spark, base_dir))
-    run_available(stream, f"{out}/_checkpoint", foreach_batch=store.foreach_batch())
+    write = store.foreach_batch(compact_every=COMPACT_EVERY)
+    run_available(stream, f"{out}/_checkpoint", foreach_batch=write)
     return store.written().select("measurement", "field", "value", "time")
 
 

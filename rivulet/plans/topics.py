@@ -20,7 +20,7 @@ from rivulet.operators.sequences import next_in_order, prior_max
 from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
-from rivulet.sources.points import PointStore, as_points
+from rivulet.sources.points import COMPACT_EVERY, PointStore, as_points
 from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import recorded_log_stream
 from rivulet.streaming.landing import land_distinct, read_landed
@@ -180,7 +180,8 @@ def _stream_points(spark: SparkSession, points: DataFrame, name: str) -> DataFra
     """Run a stream of point rows into a point store, one write per micro-batch; the rows as written."""
     out = run_dir(spark, name)
     store = PointStore(spark, path=f"{out}/points")
-    run_available(points, f"{out}/_checkpoint", foreach_batch=store.foreach_batch())
+    write = store.foreach_batch(compact_every=COMPACT_EVERY)
+    run_available(points, f"{out}/_checkpoint", foreach_batch=write)
     return store.written().select("measurement", "field", "value", "time")
 
 

@@ -37,6 +37,9 @@ SERIES = ["measurement", "word", "field", "time"]
 _BATCH = "batch"
 _SNAPSHOTS = "_snapshots"
 
+# Micro-batches between snapshots of a Parquet point store written by a stream.
+COMPACT_EVERY = 100
+
 
 def as_points(
     df: DataFrame,
