@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import lineproto
 from rivulet.operators.points import current_points
 from rivulet.operators.preview import number_rows
+from rivulet.operators.sequences import next_in_order
 from rivulet.sources.points import SERIES
 from rivulet.sources.tables import read_table
 
@@ -100,6 +101,28 @@ def points_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def point_series_gaps(spark: SparkSession, base_dir: str, min_gap_seconds: int = 600) -> DataFrame:
+    """Periods longer than ``min_gap_seconds`` without any stored point, per series.
+
+    One row per gap: the series, the last point before it, the next point
+    after it and the gap in seconds.  The next point is found by a chunked
+    scan (one chunk per day of point time), so a dense series is spread over
+    many tasks.
+    """
+    stored = points_current_values(spark, base_dir).select(*SERIES, F.unix_micros("time").alias("_us"))
+    day_us = 86_400 * 1_000_000
+    stepped = next_in_order(stored, ["measurement", "word", "field"], "_us", "_next_us", chunk=day_us)
+    gaps = stepped.where(F.col("_next_us") - F.col("_us") > F.lit(min_gap_seconds * 1_000_000))
+    return gaps.select(
+        "measurement",
+        "field",
+        "word",
+        F.col("time").alias("last_before"),
+        F.timestamp_micros("_next_us").alias("next_after"),
+        ((F.col("_next_us") - F.col("_us")) / 1_000_000).alias("gap_seconds"),
+    )
+
+
 # DuckDB SQL stating the results of the point jobs.
 POINTS_CURRENT_VALUES_SQL = """
 WITH timed AS (SELECT measurement, field, word, coalesce("time", written) AS "time", value, written FROM point_writes),
@@ -128,3 +151,13 @@ SELECT measurement, field, word, date_trunc('minute', "time") AS minute, count(*
        avg(value) AS mean, min(value) AS "min", max(value) AS "max", arg_max(value, "time") AS "last"
 FROM ({POINTS_CURRENT_VALUES_SQL}) GROUP BY ALL
 """
+
+POINT_SERIES_GAPS_SQL = f"""
+WITH stepped AS (
+  SELECT measurement, field, word, "time",
+         lead("time") OVER (PARTITION BY measurement, word, field ORDER BY "time") AS next_after
+  FROM ({POINTS_CURRENT_VALUES_SQL}))
+SELECT measurement, field, word, "time" AS last_before, next_after,
+       (epoch_us(next_after) - epoch_us("time")) / 1000000.0 AS gap_seconds
+FROM stepped WHERE epoch_us(next_after) - epoch_us("time") > 600000000
+"""

@@ -19,6 +19,7 @@ CASES = [
     (shards, "shard_late_records", shards.SHARD_LATE_RECORDS_SQL),
     (topics, "topic_offset_gaps", topics.TOPIC_OFFSET_GAPS_SQL),
     (agents, "agent_host_activity", agents.AGENT_HOST_ACTIVITY_SQL),
+    (points, "point_series_gaps", points.POINT_SERIES_GAPS_SQL),
 ]
 
 

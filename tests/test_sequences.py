@@ -86,3 +86,15 @@ def test_next_in_order_crosses_chunks(spark):
     for g, o, _ in rows:
         later = [o2 for g2, o2, _ in rows if g2 == g and o2 > o]
         assert got[(g, o)] == (min(later) if later else None)
+
+
+def test_null_group_keys_are_groups_of_their_own(spark):
+    from rivulet.operators.sequences import next_in_order
+
+    rows = [(None, o) for o in (1, 5, 9, 30)] + [("a", o) for o in (2, 40)]
+    df = spark.createDataFrame(rows, "g string, o long")
+    got = {(r.g, r.o): r.n for r in next_in_order(df, ["g"], "o", "n", chunk=4).collect()}
+    assert got == {(None, 1): 5, (None, 5): 9, (None, 9): 30, (None, 30): None, ("a", 2): 40, ("a", 40): None}
+    sums = {(r.g, r.o): r.s for r in segmented_running(
+        df.withColumn("v", F.lit(1)), ["g"], "o", "v", "s", F.floor(F.col("o") / 4)).collect()}
+    assert sums[(None, 30)] == 4 and sums[("a", 40)] == 2
