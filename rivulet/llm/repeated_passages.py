@@ -28,7 +28,7 @@ from rivulet.llm.suffix_merge import merged, repeated_intervals, sort_shard
 LENGTH = 50
 PIECE = 24
 STRETCH = 80
-SEGMENT = 1 << 20
+SEGMENT = 1 << 17
 UNIT = 3000
 SHARDS = 4
 
