@@ -107,8 +107,8 @@ def normalize_utc(wall_clock: Column | str, zone: str) -> Column:
     For ``TIMESTAMP`` columns (already instants) nothing needs converting;
     this is for ``TIMESTAMP_NTZ`` values recorded as local time.
     """
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), _c(wall_clock).cast("timestamp_ntz"))
-    return F.to_utc_timestamp(utc_wall.cast("timestamp"), F.current_timezone())
+    local = F.convert_timezone(F.lit(zone), F.current_timezone(), _c(wall_clock).cast("timestamp_ntz"))
+    return local.cast("timestamp")
 
 
 def parse_json_fields(text: Column | str, schema: str, on_error: str = "null") -> Column:

@@ -1,8 +1,8 @@
 """Line-protocol text of time-series points, built with column expressions.
 
 A line is ``measurement[,tag=value] field=value time``.  Measurement names
-escape commas and spaces with a backslash; tag keys, tag values and field
-keys also escape equals signs.  Float values are written in decimal text that parses back to
+escape commas, spaces and backslashes with a backslash; tag keys, tag values and
+field keys also escape equals signs.  Float values are written in decimal text that parses back to
 the same double, integers carry the ``i`` suffix, and times are integer
 nanoseconds since the epoch.  An empty tag value cannot be written, so the
 tag is left out for it.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def _escape(text: Column, chars: str) -> Column:
-    out = text
+    out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     for ch in chars:
         out = F.regexp_replace(out, "\\" + ch if ch != " " else " ", "\\\\" + ch)
     return out

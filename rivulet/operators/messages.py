@@ -197,13 +197,12 @@ TOPIC_DECODERS = {
 def quarantine(records: DataFrame) -> DataFrame:
     """Every record its topic's rule rejects: ``topic, partition, offset, value, reason``.
 
-    Redelivered copies are dropped first: the output carries raw payloads,
-    so they cross that shuffle anyway, and each record is then decoded once,
-    in as many tasks as the shuffle has partitions.  One pass: each topic's
-    decoder runs only on that topic's rows.  Records of topics without a rule
+    Payloads are decoded where they are read; only the rejected ones are
+    shuffled, to drop redelivered copies.  One pass: each topic's decoder runs
+    only on that topic's rows.  Records of topics without a rule
     are rejected only for a null or invalid UTF-8 payload.
     """
-    df = distinct_records(records.select(*RECORD_ID, "value"))
+    df = records.select(*RECORD_ID, "value")
     reasons = []
     for n, (topic, decode) in enumerate(TOPIC_DECODERS.items()):
         df = decode(df, applies=F.col("topic") == topic).withColumnRenamed("reason", f"_reason{n}")
@@ -212,7 +211,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     df = decode_text(df, applies=others).withColumnRenamed("reason", "_reason_other")
     reason = F.coalesce(*reasons, F.col("_reason_other"))
     checked = df.select(*RECORD_ID, "value", reason.alias("reason"))
-    return rows_where(checked, F.col("reason").isNotNull())
+    return distinct_records(rows_where(checked, F.col("reason").isNotNull()))
 
 
 def rows_where(df: DataFrame, condition: Column) -> DataFrame:

@@ -33,11 +33,13 @@ def distinct_estimate(items: DataFrame, column: str, lg_k: int = 18, fanout: int
 
     ``lg_k`` sets the sketch size, 2**lg_k registers; the relative standard
     error is about 1.04 / sqrt(2**lg_k), 0.2% for the default.  Null values
-    are not counted as a value.
+    are not counted as a value; the empty string is one.
     """
+    # The sketch skips empty strings, so every value gets a character in front.
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
     group = F.pmod(F.spark_partition_id(), F.lit(fanout)).alias("_group")
     per_group = items.groupBy(group).agg(
-        F.hll_sketch_agg(column, lg_k).alias("_sketch"), F.count(F.lit(1)).alias("_rows")
+        F.hll_sketch_agg(value, lg_k).alias("_sketch"), F.count(F.lit(1)).alias("_rows")
     )
     merged = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_rows").alias("rows"))
     return merged.select(F.hll_sketch_estimate("_sketch").alias("distinct"), F.col("rows").cast("bigint"))

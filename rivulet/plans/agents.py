@@ -12,6 +12,10 @@ from rivulet.operators.preview import first_per_group
 from rivulet.sources.tables import read_table
 
 
+# Epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
+TIMESTAMP_MILLIS = (-62135596800000, 253402300799999)
+
+
 def agent_event_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The body of every delivered event; headers dropped."""
     return read_table(spark, base_dir, "agent_events").select("body")
@@ -20,7 +24,7 @@ def agent_event_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_time(headers: str = "headers") -> F.Column:
     """The agent's event time: the ``timestamp`` header as epoch milliseconds, null when missing or bad."""
     millis = F.col(headers).getItem("timestamp").try_cast("bigint")
-    return F.when(millis.isNotNull(), F.timestamp_millis(millis))
+    return F.when(millis.between(*TIMESTAMP_MILLIS), F.timestamp_millis(millis))
 
 
 def agent_event_bodies_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ of its own modification time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,19 +91,17 @@ def file_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files whose numbered lines repeat a file landed earlier under another name.
 
     The earliest file of each fingerprint (by modification time, then path)
-    is the original; every later one is listed with it.  Groups are per file,
-    so even a file copied thousands of times is a small group.
+    is the original; every later one is listed with it.  The original is a
+    partial aggregate joined back, so content shared by millions of files is
+    not gathered in one task.
     """
     files = file_fingerprints(read_table(spark, base_dir, "file_lines"))
-    same = Window.partitionBy("fingerprint", "lines").orderBy("modified", "path")
-    ranked = files.withColumns(
-        {
-            "_rank": F.row_number().over(same),
-            "original_path": F.first("path").over(same),
-            "original_modified": F.first("modified").over(same),
-        }
+    firsts = files.groupBy("fingerprint", "lines").agg(F.min(F.struct("modified", "path")).alias("original"))
+    later = files.join(firsts, ["fingerprint", "lines"]).where(F.struct("modified", "path") > F.col("original"))
+    return later.select(
+        "path", "modified", "lines",
+        F.col("original.path").alias("original_path"), F.col("original.modified").alias("original_modified"),
     )
-    return ranked.where(F.col("_rank") > 1).select("path", "modified", "lines", "original_path", "original_modified")
 
 
 # DuckDB SQL stating the results of the landing-directory jobs.

@@ -31,7 +31,7 @@ def people_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def people_age_plus_one(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every person's name and age one year on (null age stays null)."""
-    return _people(spark, base_dir).select("name", (F.col("age") + 1).alias("age_plus_one"))
+    return _people(spark, base_dir).select("name", F.try_add("age", F.lit(1)).alias("age_plus_one"))
 
 
 def people_over_21(spark: SparkSession, base_dir: str) -> DataFrame:

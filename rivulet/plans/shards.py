@@ -87,11 +87,12 @@ def shard_late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that arrived earlier than a record with a smaller sequence number of their shard.
 
     ``lateness_us`` is how much earlier, in microseconds, than the latest
-    such arrival.  Sequence numbers are compared as numbers (zero-padded
-    text), and a shard holding most records is still scanned by many tasks.
+    such arrival.  Sequence numbers are compared as numbers (their
+    length, then their digits), and a shard holding most records is still scanned by many tasks.
     """
     records = distinct_records(read_table(spark, base_dir, "shard_records").select(*SHARD_KEY, "arrival"), SHARD_KEY)
-    ordered = records.withColumn("_seq", F.lpad("sequence_number", 64, "0"))
+    digits = F.ltrim("sequence_number", F.lit("0"))
+    ordered = records.withColumn("_seq", F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits))
     scanned = prior_max_by_range(ordered, ["shard_id"], "_seq", "arrival", "latest_before")
     return scanned.where(F.col("arrival") < F.col("latest_before")).select(
         "shard_id",

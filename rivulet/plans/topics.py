@@ -2,9 +2,9 @@
 
 Every job counts each distinct record (topic, partition, offset) once:
 redelivered copies are exact copies and are dropped by an aggregate on the
-identity, partial before the shuffle.  Payloads are then decoded once per
-record, in as many tasks as that shuffle has partitions, and rows are kept
-with ``rows_where`` so that no filter drags the decode below itself.  Topic
+identity, partial before the shuffle.  Payloads are decoded where they are read,
+so only what a job needs of them is shuffled, and rows are kept with
+``rows_where`` so that no filter drags the decode below itself.  Topic
 filters are pushed into the scan.
 """
 
@@ -20,7 +20,7 @@ from rivulet.operators.sequences import next_in_order, prior_max
 from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
-from rivulet.sources.points import COMPACT_EVERY, PointStore, as_points
+from rivulet.sources.points import COMPACT_EVERY, PointStore, as_points, point_columns
 from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import recorded_log_stream
 from rivulet.streaming.landing import land_distinct, read_landed
@@ -115,8 +115,8 @@ def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{out}/_checkpoint",
         foreach_batch=split_each_batch(
             messages.decode_integers,
-            kept,
-            BatchFolders(spark, f"{out}/quarantine"),
+            kept.write,
+            BatchFolders(spark, f"{out}/quarantine").write,
             ["partition", "offset", F.col("text").alias("value")],
             keep=F.col("number") > 50,
         ),
@@ -126,8 +126,8 @@ def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid random-integer messages per integer value."""
-    decoded = messages.decode_integers(_records(spark, base_dir, "rnd-int")).select("number", "reason")
-    valid = rows_where(decoded, F.col("reason").isNull())
+    decoded = messages.decode_integers(_log(spark, base_dir, "rnd-int")).select(*RECORD_ID, "number", "reason")
+    valid = _once(rows_where(decoded, F.col("reason").isNull()))
     return valid.groupBy(F.col("number").alias("value")).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -142,7 +142,10 @@ def int_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
         _distinct_topic_stream(spark, base_dir, "int-pairs"),
         f"{out}/_checkpoint",
         foreach_batch=split_each_batch(
-            messages.decode_int_arrays, sums, BatchFolders(spark, f"{out}/quarantine"), ["partition", "offset", "total"]
+            messages.decode_int_arrays,
+            sums.write,
+            BatchFolders(spark, f"{out}/quarantine").write,
+            ["partition", "offset", "total"],
         ),
     )
     return _read_batches(spark, sums, "partition int, offset bigint, total bigint")
@@ -166,8 +169,8 @@ def payload_quarantine(spark: SparkSession, base_dir: str, table_path: str | Non
 
 def sine_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point rows of the valid sine-wave messages at their record time."""
-    decoded = messages.decode_decimals(_records(spark, base_dir, "sine-wave"))
-    valid = rows_where(decoded.select("offset", "number", "timestamp", "reason"), F.col("reason").isNull())
+    decoded = messages.decode_decimals(_log(spark, base_dir, "sine-wave"))
+    valid = _once(rows_where(decoded.select(*RECORD_ID, "number", "timestamp", "reason"), F.col("reason").isNull()))
     return as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
 
 
@@ -176,34 +179,36 @@ def _distinct_topic_stream(spark: SparkSession, base_dir: str, topic: str) -> Da
     return dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == topic), RECORD_ID)
 
 
-def _stream_points(spark: SparkSession, points: DataFrame, name: str) -> DataFrame:
-    """Run a stream of point rows into a point store, one write per micro-batch; the rows as written."""
-    out = run_dir(spark, name)
+def _stream_points(spark: SparkSession, base_dir: str, topic: str, decode, time: str, name: str, out: str | None) -> DataFrame:
+    """Write a topic's valid messages as points, batch by batch, and keep the others in a quarantine beside them."""
+    out = out or run_dir(spark, name)
     store = PointStore(spark, path=f"{out}/points")
-    write = store.foreach_batch(compact_every=COMPACT_EVERY)
-    run_available(points, f"{out}/_checkpoint", foreach_batch=write)
+    split = split_each_batch(
+        decode,
+        store.foreach_batch(compact_every=COMPACT_EVERY),
+        BatchFolders(spark, f"{out}/quarantine").write,
+        point_columns("sine-wave", "value", F.col("number"), F.col(time), seq=F.col("offset")),
+    )
+    run_available(_distinct_topic_stream(spark, base_dir, topic), f"{out}/_checkpoint", foreach_batch=split)
     return store.written().select("measurement", "field", "value", "time")
 
 
-def sine_records_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
+def sine_records_to_points(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Valid sine-wave messages, consumed as a stream, written as points at record time.
 
     Each micro-batch is written from the executors under its batch id, so a
-    replayed batch writes identical points; rejected payloads are left to the
-    quarantine job.
+    replayed batch writes identical points.  Rejected messages land in
+    ``quarantine`` next to ``points`` under ``out`` (or a fresh run folder).
     """
-    decoded = messages.decode_decimals(_distinct_topic_stream(spark, base_dir, "sine-wave"))
-    valid = rows_where(decoded.select("offset", "number", "timestamp", "reason"), F.col("reason").isNull())
-    points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("timestamp"), seq=F.col("offset"))
-    return _stream_points(spark, points, "sine-points")
+    return _stream_points(spark, base_dir, "sine-wave", messages.decode_decimals, "timestamp", "sine-points", out)
+
 
+def timed_sine_to_points(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Valid timed sine JSON messages, consumed as a stream, written as points at their payload time.
 
-def timed_sine_to_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid timed sine JSON messages, consumed as a stream, written as points at their payload time."""
-    decoded = messages.decode_timed_values(_distinct_topic_stream(spark, base_dir, "sine-json"))
-    valid = rows_where(decoded.select("offset", "number", "time", "reason"), F.col("reason").isNull())
-    points = as_points(valid, "sine-wave", "value", F.col("number"), F.col("time"), seq=F.col("offset"))
-    return _stream_points(spark, points, "timed-sine-points")
+    Rejected messages land in ``quarantine``, as for the untimed ones.
+    """
+    return _stream_points(spark, base_dir, "sine-json", messages.decode_timed_values, "time", "timed-sine-points", out)
 
 
 def sine_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -254,12 +259,15 @@ def topic_throughput_per_minute(spark: SparkSession, base_dir: str) -> DataFrame
     A feed of the log's traffic: a drop in records or a jump in keyless share
     points at a stalled or misconfigured producer.
     """
-    records = _once(_log(spark, base_dir).select(*RECORD_ID, "timestamp", "key", "value"))
+    sized = _log(spark, base_dir).select(
+        *RECORD_ID, "timestamp", F.col("key").isNull().alias("keyless"), F.octet_length("value").alias("bytes")
+    )
+    records = _once(sized)
     minute = F.date_trunc("minute", "timestamp").alias("minute")
     return records.groupBy("topic", minute).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("payload_bytes"),
-        F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("keyless"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+        F.count_if("keyless").alias("keyless"),
     )
 
 

@@ -30,3 +30,16 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_range(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
     """The integers ``start`` to ``end - 1`` as ``value``, generated on the executors."""
     return spark.range(start, end, 1, partitions).select(F.col("id").alias("value"))
+
+
+def finished_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers of the ``<name>=<n>`` folders under ``folder`` whose write succeeded, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [status.getPath() for status in fs.listStatus(path)]
+    found = [p for p in found if p.getName().startswith(f"{name}=")]
+    done = [p for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in done)

@@ -11,9 +11,11 @@ Two backends share one interface:
   keeps, per key, the row of the highest version and drops deleted keys; it
   is one aggregation on the key, partial before the shuffle.  ``compact``
   writes the current rows as a snapshot under ``_snapshots/version=<n>``;
-  reads then take the newest snapshot plus only the versions after it (the
-  older version folders are pruned by their partition value, not deleted),
-  so a stream writing a version per batch keeps reads short.
+  reads then take the newest finished snapshot plus only the versions after it
+  (the older version folders are pruned by their partition value, not
+  deleted), so a stream writing a version per batch keeps reads short.  A
+  snapshot counts once Spark has marked it as a success, and a finished one is
+  never written again, so a crash or a replay at any point changes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.sources.files import finished_folders
+
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 _DELETED = "_deleted"
 _VERSION = "version"
@@ -81,22 +85,15 @@ class KeyedTable:
             out = out.unionByName(tomb.select(*rows.columns).withColumn(_DELETED, F.lit(True)))
         out.write.mode("overwrite").parquet(self._version_path(version))
 
-    def _versions(self, folder: str) -> list[int]:
-        """Version numbers of the ``version=<n>`` folders directly under ``folder``."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{_VERSION}="))
-
     def compact(self, version: int) -> None:
         """Snapshot the current rows as of ``version``; later reads start from it."""
         if self.is_cassandra:
             return
+        snapshots = f"{self.path}/{_SNAPSHOTS}"
+        if version in finished_folders(self.spark, snapshots, _VERSION):
+            return
         current = self.read().withColumn(_DELETED, F.lit(False))
-        current.write.mode("overwrite").parquet(f"{self.path}/{_SNAPSHOTS}/{_VERSION}={int(version):020d}")
+        current.write.mode("overwrite").parquet(f"{snapshots}/{_VERSION}={int(version):020d}")
 
     def read(self) -> DataFrame:
         """The current rows: per key the latest version, deleted keys left out."""
@@ -107,12 +104,11 @@ class KeyedTable:
                 .load()
             )
         raw = self.spark.read.option("basePath", self.path).parquet(self.path)
-        snapshots = self._versions(f"{self.path}/{_SNAPSHOTS}")
+        snapshot_path = f"{self.path}/{_SNAPSHOTS}"
+        snapshots = finished_folders(self.spark, snapshot_path, _VERSION)
         if snapshots:
             newest = snapshots[-1]
-            snapshot_path = f"{self.path}/{_SNAPSHOTS}"
-            base = self.spark.read.option("basePath", snapshot_path).parquet(snapshot_path)
-            base = base.where(F.col(_VERSION) == newest)
+            base = self.spark.read.option("basePath", snapshot_path).parquet(f"{snapshot_path}/{_VERSION}={newest:020d}")
             raw = raw.where(F.col(_VERSION) > newest).unionByName(base.select(*raw.columns))
         columns = [c for c in raw.columns if c not in (_VERSION, _DELETED)]
         values = [c for c in columns if c not in self.keys]

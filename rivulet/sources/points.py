@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import lineproto
+from rivulet.sources.files import finished_folders
 from rivulet.sources.point_reader import PointsDataSource
 from rivulet.sources.tables import pin_utc
 
@@ -41,28 +42,32 @@ _SNAPSHOTS = "_snapshots"
 COMPACT_EVERY = 100
 
 
-def as_points(
-    df: DataFrame,
+def point_columns(
     measurement: str,
     field: str,
     value: Column,
     time: Column,
     word: Column | None = None,
     seq: Column | None = None,
-) -> DataFrame:
-    """Point rows ``measurement, field, word, value, time, seq`` from any frame.
+) -> list[Column]:
+    """The columns ``measurement, field, word, value, time, seq`` of point rows.
 
     ``value`` keeps its type (an integer count stays integer); ``seq`` orders
     writes of the same point within one batch (the later wins).
     """
-    return df.select(
+    return [
         F.lit(measurement).alias("measurement"),
         F.lit(field).alias("field"),
         (word if word is not None else F.lit(None).cast("string")).alias("word"),
         value.alias("value"),
         time.cast("timestamp").alias("time"),
         (seq if seq is not None else F.lit(None).cast("bigint")).cast("bigint").alias("seq"),
-    )
+    ]
+
+
+def as_points(df: DataFrame, *args, **kwargs) -> DataFrame:
+    """Point rows from any frame; the arguments are those of ``point_columns``."""
+    return df.select(*point_columns(*args, **kwargs))
 
 
 def line_protocol(points: DataFrame) -> Column:
@@ -180,17 +185,15 @@ class PointStore:
         return write
 
     def _snapshots(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_SNAPSHOTS}")
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{_BATCH}="))
+        """Batches with a finished snapshot, in order."""
+        return finished_folders(self.spark, f"{self.path}/{_SNAPSHOTS}", _BATCH)
 
     def compact(self, batch_id: int) -> None:
-        """Snapshot the stored points as of ``batch_id``; later reads start from it."""
-        if self.path is None:
+        """Snapshot the stored points as of ``batch_id``; later reads start from it.
+
+        A finished snapshot is never written again, so a replay changes nothing.
+        """
+        if self.path is None or batch_id in self._snapshots():
             return
         stored = self.read().withColumn("seq", F.lit(None).cast("bigint"))
         target = f"{self.path}/{_SNAPSHOTS}/{_BATCH}={int(batch_id):020d}"
@@ -204,14 +207,14 @@ class PointStore:
         return raw
 
     def _resolvable(self) -> DataFrame:
-        """Writes still able to decide a point: the newest snapshot and the batches after it."""
+        """Writes still able to decide a point: the newest finished snapshot and the batches after it."""
         raw = self.written()
         snapshots = self._snapshots()
         if not snapshots:
             return raw
         newest = snapshots[-1]
         folder = f"{self.path}/{_SNAPSHOTS}"
-        base = self.spark.read.option("basePath", folder).parquet(folder).where(F.col(_BATCH) == newest)
+        base = self.spark.read.option("basePath", folder).parquet(f"{folder}/{_BATCH}={newest:020d}")
         return raw.where(F.col(_BATCH) > newest).unionByName(base.select(*raw.columns))
 
     def read(self, measurement: str | None = None, start=None, stop=None, slices: int = 8) -> DataFrame:
@@ -224,6 +227,8 @@ class PointStore:
         pin_utc(self.spark)
         if self.path is None:
             self.spark.dataSource.register(PointsDataSource)
+            if start is None or stop is None:
+                raise ValueError("reading over HTTP needs start and stop")
             options = {"url": self.url, "org": self.org, "token": self.token, "bucket": self.bucket,
                        "start": str(start), "stop": str(stop), "slices": str(slices)}
             if measurement is not None:

@@ -15,25 +15,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.messages import RECORD_ID, rows_where
-from rivulet.streaming.sinks import BatchFolders
 
 
 def split_each_batch(
     decode: Callable[[DataFrame], DataFrame],
-    accepted: BatchFolders,
-    rejected: BatchFolders,
+    accepted: Callable[[DataFrame, int], None],
+    rejected: Callable[[DataFrame, int], None],
     accepted_cols: list[Column | str],
     keep: Column | None = None,
 ):
-    """A ``foreachBatch`` function writing accepted rows (those matching ``keep``) and rejects."""
+    """A ``foreachBatch`` function writing accepted rows (those matching ``keep``) and rejects.
+
+    ``accepted`` and ``rejected`` write one batch under its id, as the sinks' ``write`` does.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch).persist()
         try:
             ok = F.col("reason").isNull() if keep is None else F.col("reason").isNull() & keep
-            accepted.write(rows_where(decoded, ok).select(*accepted_cols), batch_id)
+            accepted(rows_where(decoded, ok).select(*accepted_cols), batch_id)
             bad = rows_where(decoded, F.col("reason").isNotNull())
-            rejected.write(bad.select(*RECORD_ID, "value", "reason"), batch_id)
+            rejected(bad.select(*RECORD_ID, "value", "reason"), batch_id)
         finally:
             decoded.unpersist()
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.sources.files import finished_folders
+
 _BATCH = "batch"
 
 
@@ -102,9 +104,10 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """The complete result of the newest micro-batch."""
-        rows = self.folders.read()
-        newest = rows.agg(F.max(_BATCH).alias("_newest"))
-        return rows.join(F.broadcast(newest), F.col(_BATCH) == F.col("_newest")).drop(_BATCH, "_newest")
+        batches = finished_folders(self.folders.spark, self.folders.root, _BATCH)
+        if not batches:
+            raise ValueError("no batch written yet")
+        return self.folders.spark.read.parquet(_batch_path(self.folders.root, batches[-1]))
 
 
 class BatchPreview:

@@ -131,8 +131,8 @@ def test_each_batch_splits_into_kept_rows_and_quarantine(spark, sf_mid):
 
     root = tempfile.mkdtemp(prefix="split-")
     kept, bad = BatchFolders(spark, f"{root}/kept"), BatchFolders(spark, f"{root}/bad")
-    split = split_each_batch(messages.decode_integers, kept, bad, ["partition", "offset", "number"])
-    batch = topics._records(spark, sf_mid, "rnd-int")
+    split = split_each_batch(messages.decode_integers, kept.write, bad.write, ["partition", "offset", "number"])
+    batch = messages.distinct_records(topics._log(spark, sf_mid, "rnd-int"))
     split(batch, 7)
     split(batch, 7)  # a re-run batch replaces its outputs
     rejected = topics.payload_quarantine(spark, sf_mid).where(F.col("topic") == "rnd-int")

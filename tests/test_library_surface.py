@@ -21,7 +21,7 @@ from rivulet.streaming.sinks import BatchPreview
 def test_scan_json_people_array(spark):
     folder = tempfile.mkdtemp(prefix="people-")
     # Made-up people, with a missing age, an age of exactly 21 and an explicit null.
-    people = [{"name": "Michael"}, {"name": "Andy", "age": 30}, {"name": "Justin", "age": 19},
+    people = [{"name": "Odile"}, {"name": "Tarek", "age": 44}, {"name": "Wanja", "age": 12},
               {"name": "Exact", "age": 21}, {"name": "Nul", "age": None}]
     with open(os.path.join(folder, "people.json"), "w") as fh:
         json.dump(people, fh, indent=2)
@@ -29,17 +29,17 @@ def test_scan_json_people_array(spark):
     assert df.columns == ["age", "name"]
     rows = sorted((r.name, r.age) for r in df.collect())
     assert rows == sorted((p["name"], p.get("age")) for p in people)
-    assert sorted(r.name for r in df.where(F.col("age") > 21).collect()) == ["Andy"]
+    assert sorted(r.name for r in df.where(F.col("age") > 21).collect()) == ["Tarek"]
     plus = {r.name: r.a for r in df.select("name", (F.col("age") + 1).alias("a")).collect()}
-    assert plus == {"Michael": None, "Andy": 31, "Justin": 20, "Exact": 22, "Nul": None}
+    assert plus == {"Odile": None, "Tarek": 45, "Wanja": 13, "Exact": 22, "Nul": None}
 
 
 def test_scan_text_and_range(spark):
     folder = tempfile.mkdtemp(prefix="text-")
     # Made-up lines of text.
-    with open(os.path.join(folder, "hamlet.txt"), "w") as fh:
-        fh.write("to be\nor\nnot to be")
-    assert [r.value for r in scan_text(spark, folder).collect()] == ["to be", "or", "not to be"]
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("red kite\nand\na red boat")
+    assert [r.value for r in scan_text(spark, folder).collect()] == ["red kite", "and", "a red boat"]
     small = scan_range(spark, 1, 10001, 4).select((F.col("value") - 1).alias("v")).where(F.col("v") < 10)
     assert sorted(r.v for r in small.collect()) == list(range(10))
 
@@ -50,6 +50,16 @@ def test_normalize_utc(spark):
     assert got == "2024-03-01 11:00:00"
 
 
+def test_normalize_utc_in_another_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 12, 0, 0),)], "t timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        micros = df.select(F.unix_micros(normalize_utc("t", "Europe/Berlin")).alias("u")).first().u
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert micros == int(dt.datetime(2024, 3, 1, 11, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
 def test_parse_json_fields_modes(spark):
     df = spark.createDataFrame([('{"time": "t", "sin": 1.5}',), ("{'time': 't'}",)], "s string")
     got = [r.f for r in df.select(parse_json_fields("s", "time string, sin double").alias("f")).collect()]

@@ -10,6 +10,7 @@ import pytest
 from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
+from rivulet.sources.files import finished_folders
 from rivulet.operators.words import word_count
 from rivulet.plans import sockets as jobs
 from rivulet.sources.keyed import KeyedTable
@@ -175,7 +176,7 @@ def test_streaming_upserts_compact_as_they_go(spark):
     table = KeyedTable(spark, keys=["word"], path=f"{root}/table")
     _run_counts(spark, f"{root}/in", f"{root}/ckpt", "update", table.foreach_batch(compact_every=2))
     assert {r.word: r["count"] for r in table.read().collect()} == {"a": 3, "b": 2, "c": 1, "d": 1}
-    assert table._versions(f"{root}/table/_snapshots") == [1, 3]
+    assert finished_folders(spark, f"{root}/table/_snapshots", "version") == [1, 3]
 
 
 def test_three_readings_agree_on_random_batches(spark):

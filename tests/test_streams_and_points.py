@@ -32,7 +32,7 @@ def test_matches_duckdb(spark, request, which, module, name, sql):
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\([ ,=])", r"\1", text)
+    return re.sub(r"\\([ ,=\\])", r"\1", text)
 
 
 def _parse_line(line: str):

@@ -19,9 +19,9 @@ def test_split_edge_cases(spark):
 
 
 def test_word_count_small_text(spark):
-    df = spark.createDataFrame([("to be",), ("or",), ("not to be",)], "value string")
+    df = spark.createDataFrame([("red kite",), ("and",), ("a red kite",)], "value string")
     got = {r.word: r["count"] for r in word_count(df).collect()}
-    assert got == {"to": 2, "be": 2, "or": 1, "not": 1}
+    assert got == {"red": 2, "kite": 2, "and": 1, "a": 1}
 
 
 def test_tokens_join_back_to_line(spark, sf_small):
