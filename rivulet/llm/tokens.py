@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import re
 import unicodedata
 
 import numpy as np
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 
 _END, _GAP = "\x01", "\x02"
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Python splits at four separators that the vocabulary does not take for white space.
+_ODD, _SPACES = re.compile("[\x1c-\x1f]"), re.compile(r"[^\S\x1c-\x1f]+")
 _REMEMBERED = 200_000
 
 
@@ -64,7 +67,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of texts, as little-endian 32-bit numbers."""
-        split = [t.split() for t in texts]
+        split = [_SPACES.split(t) if _ODD.search(t) else t.split() for t in texts]
         words = list(itertools.chain.from_iterable(split))
         found = list(map(self.known.get, words))
         missing = [k for k, ids in enumerate(found) if ids is None]
