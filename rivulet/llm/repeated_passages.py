@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import binary_column, loads, staged
+from rivulet.llm.common import binary_column, loads
 from rivulet.llm.suffix_merge import merged, repeated_intervals, sort_shard
 
 LENGTH = 50
@@ -31,6 +32,7 @@ STRETCH = 80
 SEGMENT = 1 << 17
 UNIT = 3000
 SHARDS = 4
+TEXT_TOGETHER = 1 << 26
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _FOUND = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("key", "<i8"), ("start", "<i8"), ("count", "<i4"), ("gone", "<i4")])
@@ -96,14 +98,12 @@ def _anchor_lists(buckets: int):
             if not found:
                 continue
             anchors, rows = np.concatenate([a for a, _ in found]), np.concatenate([r for _, r in found])
-            keys, bucket = batch["key"].to_numpy(), (anchors % np.uint64(buckets)).astype(np.uint16)
+            keys, bucket = batch["key"].to_numpy(), (anchors % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             out = []
-            for b, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                own = order[start:stop]
+            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 present, counts = np.unique(rows[own], return_counts=True)
-                out.append((b, (anchors[own] >> np.uint64(32)).astype("<u4").tobytes(), counts.astype("<u4").tobytes(), keys[present].tobytes()))
+                out.append((int(bucket[own[0]]), (anchors[own] >> np.uint64(32)).astype("<u4").tobytes(), counts.astype("<u4").tobytes(), keys[present].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["bucket", "anchors", "counts", "keys"])
 
     return lists
@@ -173,22 +173,26 @@ def _copies(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _packed(found: np.ndarray, texts: np.ndarray, number: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    bucket = (found["anchor"] % np.uint64(buckets)).astype(np.uint16)
+    """One row a bucket, compressed, since stretches of one passage have most bytes in common."""
+    pack = zstandard.ZstdCompressor(3).compress
+    bucket = found["anchor"] % np.uint64(buckets)
     rows = []
     for b in np.unique(bucket):
         own = bucket == b
-        rows.append((int(b), found[own].tobytes(), texts[own & (found["gone"] == 0)].tobytes()))
+        kept = texts[own & (found["gone"] == 0)]
+        rows.append((int(b), pack(found[own].tobytes()), pack(kept.tobytes())))
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "found", "texts"])
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of string starts to remove: ``key, start, count``."""
+    unpack = zstandard.ZstdDecompressor().decompress
     rows = [r for batch in batches for r in batch.to_pylist()]
     for bucket in sorted({r["bucket"] for r in rows}):
         own = [r for r in rows if r["bucket"] == bucket]
-        found = np.frombuffer(b"".join(r["found"] for r in own), _FOUND)
-        texts = np.frombuffer(b"".join(r["texts"] for r in own), np.uint8).reshape(-1, STRETCH)
+        found = np.frombuffer(b"".join(unpack(r["found"]) for r in own), _FOUND)
+        texts = np.frombuffer(b"".join(unpack(r["texts"]) for r in own), np.uint8).reshape(-1, STRETCH)
         gone = found[found["gone"] != 0]
         found, texts, number = _copies(found[found["gone"] == 0], texts)
         out = [(gone["key"], gone["start"], gone["count"])]
@@ -278,12 +282,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows with one id leave each other alone.  Null texts are empty.  Repeated
     rows each get a row.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists, dealt = max(partitions // 4, 1), partitions * 2
+    dealt = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    lists = size // TEXT_TOGETHER + 1
     texts = docs.select(
+        F.xxhash64("doc_id", "text").alias("key"),
         "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-        F.xxhash64("doc_id", "text").alias("key"),
         F.coalesce("text", F.lit("")).cast("binary").alias("data"),
     )
     shared = (
@@ -295,17 +300,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     removed = (
         texts.join(shared, "key")
-        .select("key", "doc", "data", "shared")
         .mapInArrow(_shared_stretches(dealt), "bucket long, found binary, texts binary")
         .repartition("bucket")
         .mapInArrow(_removed, "key long, start long, count long")
+        .groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("removed"))
     )
-    removed = staged(removed, "removed-strings").groupBy("key").agg(
-        F.collect_list(F.struct("start", "count")).alias("removed")
-    )
-    return (
-        texts.join(removed, "key", "left").select("doc_id", "data", "removed")
-        .mapInArrow(_remaining, "doc_id long, n_bytes long, kept binary, spans array<array<long>>")
+    # Both joins take the same columns of the texts, so Spark shuffles the texts once.
+    return texts.join(removed, "key", "left").mapInArrow(
+        _remaining, "doc_id long, n_bytes long, kept binary, spans array<array<long>>"
     )
 
 
