@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.ids import row_id
 from rivulet.functions.text import line_length
 from rivulet.operators.preview import first_per_group
+from rivulet.operators.sequences import prior_max
 from rivulet.operators.words import count_per_interval, interval_start, running_totals_per_interval, word_count
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
@@ -124,6 +125,33 @@ def socket_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def socket_sessions(spark: SparkSession, base_dir: str, silence: int = 60) -> DataFrame:
+    """Sessions of socket traffic: runs of lines with no more than ``silence`` seconds between them.
+
+    Lines are first added up per instant.  The instant before each one, and the
+    session start at or before it, are running maxima scanned day by day, so
+    the whole stream never passes through one task.
+    """
+    day = 86_400_000_000
+    instants = (
+        read_table(spark, base_dir, "socket_lines")
+        .select(F.unix_micros("received").alias("at"), F.size(F.split("value", " ")).alias("words"))
+        .groupBy("at")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("words").alias("words"))
+        .withColumn("all", F.lit(0))
+    )
+    stepped = prior_max(instants, ["all"], "at", "at", "before", chunk=day)
+    begins = F.col("before").isNull() | (F.col("at") - F.col("before") > silence * 1_000_000)
+    marked = stepped.withColumn("begin", F.when(begins, F.col("at")))
+    placed = prior_max(marked, ["all"], "at", "begin", "earlier", chunk=day)
+    start = F.coalesce("begin", "earlier")
+    return placed.groupBy(F.timestamp_micros(start).alias("session_start")).agg(
+        F.timestamp_micros(F.max("at")).alias("session_end"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("words").cast("bigint").alias("words"),
+    )
+
+
 # DuckDB SQL stating the results of the socket jobs.
 _WORDS = """
 words AS (SELECT received, unnest(string_split(value, ' ')) AS word FROM socket_lines)
@@ -176,3 +204,16 @@ ranked AS (SELECT *, date_trunc('minute', second) AS minute,
            FROM per_second)
 SELECT minute, lines::BIGINT AS lines, second AS busiest_second, n::BIGINT AS busiest_lines FROM ranked WHERE rn = 1
 """
+
+SOCKET_SESSIONS_SQL = """
+WITH stepped AS (
+  SELECT received, value, lag(received) OVER (ORDER BY received) AS before FROM socket_lines),
+marked AS (
+  SELECT received, value,
+         sum(CASE WHEN before IS NULL OR received - before > INTERVAL 60 SECOND THEN 1 ELSE 0 END)
+           OVER (ORDER BY received) AS session
+  FROM stepped)
+SELECT min(received) AS session_start, max(received) AS session_end, count(*)::BIGINT AS lines,
+       sum(len(string_split(value, ' ')))::BIGINT AS words
+FROM marked GROUP BY session
+"""

@@ -28,44 +28,61 @@ def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ticks")
 
 
-def _publish(spark: SparkSession, generated: DataFrame, topic: str, servers: str | None) -> None:
-    """Publish generated payloads as keyless messages at the tick time (offset = tick index)."""
+def _publish(spark: SparkSession, generated: DataFrame, topic: str, servers: str | None, log: str | None) -> None:
+    """Publish generated payloads as keyless messages at the tick time (offset = tick index).
+
+    Without ``servers`` they are appended to the recorded log in the folder
+    ``log``, or in a fresh run folder.
+    """
     envelopes = to_envelopes(generated, topic, F.col("payload"), offset=F.col("i"), timestamp=F.col("timestamp"))
-    publish(envelopes, servers=servers, log_path=None if servers else run_dir(spark, f"topic-{topic}"))
+    publish(envelopes, servers=servers, log_path=None if servers else log or run_dir(spark, f"topic-{topic}"))
 
 
-def gen_random_int_messages(spark: SparkSession, base_dir: str, seed: int = 0, servers: str | None = None) -> DataFrame:
+def gen_random_int_messages(spark: SparkSession, base_dir: str, seed: int = 0, servers: str | None = None, log: str | None = None) -> DataFrame:
     """One random integer in [0, 100) per tick, as text, published to ``rnd-int``."""
     ticks = _ticks(spark, base_dir)
     generated = signals.random_int_messages(ticks, seed, keep=["timestamp"])
-    _publish(spark, generated, "rnd-int", servers)
+    _publish(spark, generated, "rnd-int", servers, log)
     return generated.drop("timestamp")
 
 
-def gen_int_pair_messages(spark: SparkSession, base_dir: str, seed: int = 0, servers: str | None = None) -> DataFrame:
+def gen_int_pair_messages(spark: SparkSession, base_dir: str, seed: int = 0, servers: str | None = None, log: str | None = None) -> DataFrame:
     """A JSON array of two random integers per tick, published to ``int-pairs``."""
     ticks = _ticks(spark, base_dir)
     generated = signals.int_pair_messages(ticks, seed, keep=["timestamp"])
-    _publish(spark, generated, "int-pairs", servers)
+    _publish(spark, generated, "int-pairs", servers, log)
     return generated.drop("timestamp")
 
 
-def gen_sine_messages(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
+def gen_sine_messages(spark: SparkSession, base_dir: str, servers: str | None = None, log: str | None = None) -> DataFrame:
     """``50 * sin(0.1 * i)`` per tick as decimal text, published to ``sine-wave``."""
     ticks = _ticks(spark, base_dir)
     generated = signals.sine_messages(ticks, keep=["timestamp"])
-    _publish(spark, generated, "sine-wave", servers)
+    _publish(spark, generated, "sine-wave", servers, log)
     return generated.drop("timestamp")
 
 
-def gen_timed_sine_messages(spark: SparkSession, base_dir: str, servers: str | None = None) -> DataFrame:
+def gen_timed_sine_messages(spark: SparkSession, base_dir: str, servers: str | None = None, log: str | None = None) -> DataFrame:
     """The sine sample with its UTC tick time as a JSON object, published to ``sine-json``."""
     ticks = _ticks(spark, base_dir)
     generated = signals.timed_sine_messages(ticks, keep=["timestamp"])
-    _publish(spark, generated, "sine-json", servers)
+    _publish(spark, generated, "sine-json", servers, log)
     return generated.drop("timestamp")
 
 
+def published_messages_read_back(spark: SparkSession, base_dir: str, log: str | None = None) -> DataFrame:
+    """Publish all four kinds of messages to one log, then read it as a consumer would.
+
+    Whoever knows the folder ``log`` (a fresh run folder by default) can read
+    the topics from there, from the start.
+    """
+    log = log or run_dir(spark, "published-log")
+    for generate in (gen_random_int_messages, gen_int_pair_messages, gen_sine_messages, gen_timed_sine_messages):
+        generate(spark, base_dir, log=log)
+    messages_read = spark.read.schema(ENVELOPE).parquet(log)
+    return messages_read.select("topic", "key", F.col("value").cast("string").alias("value"), "timestamp")
+
+
 def sine_wave_end_to_end(spark: SparkSession, base_dir: str, now: str = SINE_QUERY_NOW) -> DataFrame:
     """Generate, publish, consume, store as points and query back the last day of a sine wave.
 

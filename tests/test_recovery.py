@@ -6,12 +6,13 @@ import os
 import tempfile
 
 import pytest
+from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from rivulet.functions import lineproto
 from rivulet.operators.messages import quarantine
 from rivulet.operators.sketches import distinct_estimate
-from rivulet.plans import topics
+from rivulet.plans import sockets, ticks, topics
 from rivulet.plans.agents import event_time
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
@@ -78,3 +79,20 @@ def test_the_empty_word_is_a_word(spark):
 def test_a_backslash_does_not_swallow_the_next_character(spark):
     df = spark.createDataFrame([("end\\",)], "t string")
     assert df.select(lineproto.escape_key(F.col("t"))).first()[0] == "end\\\\"
+
+
+def test_published_messages_are_there_for_others(spark, sf_small):
+    log = tempfile.mkdtemp(prefix="log-") + "/topics"
+    read = ticks.published_messages_read_back(spark, sf_small, log=log)
+    n = spark.read.parquet(f"{sf_small}/ticks.parquet").count()
+    assert {r.topic: r["count"] for r in read.groupBy("topic").count().collect()} == dict.fromkeys(
+        ["rnd-int", "int-pairs", "sine-wave", "sine-json"], n
+    )
+    assert read.where("key is not null").count() == 0
+    assert quarantine(spark.read.parquet(log)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf_mid", "odd_dir"])
+def test_socket_sessions_match_duckdb(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    assert_same(sockets.socket_sessions(spark, base), duck(base), sockets.SOCKET_SESSIONS_SQL)
