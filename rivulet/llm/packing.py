@@ -61,14 +61,37 @@ def differenced(sizes: np.ndarray, windows: int) -> np.ndarray:
 
 
 def windows_for(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of every piece, with windows added until none holds more than ``capacity``."""
-    count = max(-(-int(sizes.sum()) // capacity), 1)
-    while True:
-        window = differenced(sizes, count)
-        fullest = int(np.bincount(window, sizes).max())
-        if fullest <= capacity:
-            return window
-        count += max(1, int(count * (fullest / capacity - 1) / 4))
+    """The window of every piece, with windows added until none holds more than ``capacity``.
+
+    Pieces that fill a window have one to themselves.  The others start with as
+    few windows as could hold them.  How far the fullest lies above the mean
+    tells how many more to try; each failure at least doubles the step, and a
+    long last step is halved until the number is within about one part in 64.
+    """
+    window = np.empty(len(sizes), np.int64)
+    full = sizes == capacity
+    window[full] = np.arange(full.sum())
+    rest = sizes[~full]
+    if not len(rest):
+        return window
+    total = int(rest.sum())
+    # Two pieces of over half a window never share one.
+    count = max(-(-total // capacity), int((2 * rest > capacity).sum()), 1)
+    few, step, best = count - 1, 1, None
+    while best is None or count - few > 1 + count // 64:
+        tried = count if best is None else (few + count) // 2
+        found = differenced(rest, tried)
+        over = int(np.bincount(found, rest).max()) - capacity
+        if over <= 0:
+            best, count = found, tried
+        elif best is None:
+            room = total / tried - over
+            few, count = tried, max(tried + step, min(-(-total // max(int(room), 1)), tried + tried // 8))
+            step *= 2
+        else:
+            few = tried
+    window[~full] = best + full.sum()
+    return window
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:

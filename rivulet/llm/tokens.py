@@ -56,14 +56,21 @@ class WordTokenizer:
         """Ids of words without white space, as little-endian 32-bit numbers."""
         odd = [w for w in words if _END in w or _GAP in w or "<|" in w or "Σ" in w or "İ" in w]
         found = {w: np.array(self.library.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in odd}
-        plain = [w for w in words if w not in found]
-        if plain:
-            text = unicodedata.normalize("NFC", f" {_GAP} ".join(plain)).lower()
-            ids = np.array(self.merges.encode_ordinary(_PIECES.sub(rf"\g<0>{_END}", text)), "<u4")
-            cuts = [-4, *(4 * np.flatnonzero(ids == self.gap)).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            found |= {w: data[a + 4 : b] for w, a, b in zip(plain, cuts, cuts[1:])}
-        return found
+        # ASCII letters are one piece as they stand; other words are normalized and cut first.
+        whole = [w for w in words if w.isascii() and w.isalpha()]
+        found |= self._merged(whole, f"{_END} {_GAP}{_END} ".join(whole).lower() + _END)
+        rest = [w for w in words if not (w.isascii() and w.isalpha()) and w not in found]
+        text = unicodedata.normalize("NFC", f" {_GAP} ".join(rest)).lower()
+        return found | self._merged(rest, _PIECES.sub(rf"\g<0>{_END}", text))
+
+    def _merged(self, words: list[str], pieces: str) -> dict[str, bytes]:
+        """Ids of words, given their pieces in turn with a gap between words."""
+        if not words:
+            return {}
+        ids = np.array(self.merges.encode_ordinary(pieces), "<u4")
+        cuts = [-4, *(4 * np.flatnonzero(ids == self.gap)).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        return {w: data[a + 4 : b] for w, a, b in zip(words, cuts, cuts[1:])}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of texts, as little-endian 32-bit numbers."""

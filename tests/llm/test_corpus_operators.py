@@ -220,6 +220,12 @@ def test_differencing_fills_windows_evenly():
     assert filled.max() <= 4096 and sizes.sum() / (len(filled) * 4096) > 0.97
 
 
+@pytest.mark.parametrize("size, count, fewest", [(1400, 600, 300), (2049, 300, 300), (4096, 5, 5), (1, 4096, 1)])
+def test_windows_for_pieces_of_one_size(size, count, fewest):
+    filled = np.bincount(packing.windows_for(np.full(count, size), 4096), minlength=fewest) * size
+    assert filled.min() > 0 and filled.max() <= 4096 and len(filled) <= fewest * 1.02 + 1
+
+
 def test_token_counts_across_blocks(spark):
     rng = random.Random(8)
     files = {f"f{k}": [rng.choice([0, 0, 1, 2, 9]) for _ in range(rng.randint(0, 60))] for k in range(30)}
