@@ -1,31 +1,21 @@
-"""Bounded-memory summaries: distinct counts and heavy hitters.
+"""Bounded-memory summaries: distinct counts, heavy hitters and quantiles.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): a fixed-size,
-mergeable summary per task.  Sketches are merged in two levels, tasks into
-about ``fanout`` groups and then the groups, so no single task merges one
-sketch per input split of a very large input.
-
-Heavy hitters use Misra-Gries summaries (mergeable summaries, Agarwal et al.,
-2012).  Each task keeps at most ``k`` counters over its tokens; an item's
-counter undercounts it by at most ``n_task / (k + 1)``, and every item more
-frequent than that keeps a counter.  Adding the task summaries per item (a
-``groupBy`` over at most ``k`` rows per task) gives estimates that undercount
-by at most ``T / (k + 1)`` overall, for ``T`` tokens in total.  The tasks
-take Arrow batches; counting inside a batch is a vectorised value count.
+All are Spark's built-in mergeable sketches, one of fixed size per task.
+Sketches are merged in two levels, tasks into about ``fanout`` groups and then
+the groups, so no single task merges one sketch per input split of a very
+large input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.session import shared_dir
 
-SUMMARY_SCHEMA = "item string, count long, total long"
+def _task_group(fanout: int) -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(fanout)).alias("_group")
 
 
 def distinct_estimate(items: DataFrame, column: str, lg_k: int = 18, fanout: int = 1024) -> DataFrame:
@@ -37,48 +27,47 @@ def distinct_estimate(items: DataFrame, column: str, lg_k: int = 18, fanout: int
     """
     # The sketch skips empty strings, so every value gets a character in front.
     value = F.concat(F.lit("="), F.col(column).cast("string"))
-    group = F.pmod(F.spark_partition_id(), F.lit(fanout)).alias("_group")
-    per_group = items.groupBy(group).agg(
+    per_group = items.groupBy(_task_group(fanout)).agg(
         F.hll_sketch_agg(value, lg_k).alias("_sketch"), F.count(F.lit(1)).alias("_rows")
     )
     merged = per_group.agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_rows").alias("rows"))
     return merged.select(F.hll_sketch_estimate("_sketch").alias("distinct"), F.col("rows").cast("bigint"))
 
 
-def _misra_gries(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            items = batch[column]
-            total += len(items)
-            for item, n in items.value_counts(sort=False).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > k:
-                values = np.fromiter(counters.values(), dtype=np.int64, count=len(counters))
-                cut = int(np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)])
-                counters = {item: n - cut for item, n in counters.items() if n > cut}
-        rows = pd.DataFrame({"item": list(counters), "count": list(counters.values()), "total": 0})
-        rows = pd.concat([rows, pd.DataFrame({"item": [None], "count": [0], "total": [total]})])
-        yield rows.astype({"count": "int64", "total": "int64"})
+def heavy_hitters(items: DataFrame, column: str, share: float, k: int, fanout: int = 1024) -> DataFrame:
+    """``item, count``: items whose estimated count is at least ``share`` of all items.
 
-    return summarise
+    A sketch tracks ``k`` items; its estimates are off by at most about
+    ``2.7 / k`` of all items.  Choose ``k`` so that this is below the margin
+    the caller needs around ``share``.  Null items are ignored.
+    """
+    tracked = F.lit(k)
+    per_group = items.where(F.col(column).isNotNull()).groupBy(_task_group(fanout)).agg(
+        F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("_sketch"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    merged = per_group.agg(
+        F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"), F.sum("_rows").alias("_rows")
+    ).where("_rows > 0")
+    # No more than 1 / share items can hold that share; twice as many leave room for errors.
+    top = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(min(k, math.ceil(2 / share))))
+    return (
+        merged.select(F.explode(top).alias("_top"), "_rows")
+        .where(F.col("_top.count") >= F.lit(share) * F.col("_rows"))
+        .select("_top.item", "_top.count")
+    )
 
 
-def heavy_hitters(items: DataFrame, column: str, share: float, k: int) -> DataFrame:
-    """``item, count``: items whose estimated count is at least ``share`` of all items.
+def quantile_estimates(values: DataFrame, column: str, shares: list[float], k: int = 2000, fanout: int = 1024) -> DataFrame:
+    """One row: ``n`` (exact number of values) and ``q``, an array with a value of the input for each share.
 
-    Estimates undercount by at most ``T / (k + 1)``; choose ``k`` so that this
-    error is below the margin the caller needs around ``share``.  Null items
-    are ignored.
+    ``k`` sets the sketch size; the rank error is about 0.2% for the default.
+    Without values ``n`` is 0 and ``q`` null.
     """
-    summaries = items.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        _misra_gries(k, column), SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    shared_dir(items.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    total = merged.agg(F.sum("total")).first()[0] or 0
-    return merged.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(share * total))).select(
-        "item", F.col("count").cast("bigint").alias("count")
+    known = values.where(F.col(column).isNotNull())
+    per_group = known.groupBy(_task_group(fanout)).agg(
+        F.kll_sketch_agg_double(column, k).alias("_sketch"), F.count(F.lit(1)).alias("_rows")
     )
+    merged = per_group.agg(F.kll_merge_agg_double("_sketch", k).alias("_sketch"), F.sum("_rows").alias("_rows"))
+    found = F.kll_sketch_get_quantile_double("_sketch", F.array(*map(F.lit, shares)))
+    return merged.select(F.coalesce("_rows", F.lit(0)).cast("bigint").alias("n"), F.when(F.col("_rows") > 0, found).alias("q"))

@@ -17,7 +17,7 @@ from rivulet.session import run_dir
 from rivulet.sources.streams import recorded_stream
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import run_available
-from rivulet.streaming.sinks import BatchFolders
+from rivulet.streaming.sinks import IntervalFolders
 
 # Default cut-off of the new-files job.
 NEW_FILES_CUTOFF = "2024-03-08 00:00:00"
@@ -43,15 +43,15 @@ def dir_new_file_lines(spark: SparkSession, base_dir: str, cutoff: str = NEW_FIL
 
 
 def dir_word_count_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts per 5-second arrival batch, written as text, one folder per micro-batch.
+    """Word counts per 5-second arrival batch, written as text, one folder per batch.
 
     The directory is read as a file stream with a checkpoint, so a restart
-    does not read a file twice; each micro-batch writes its counts to a
-    folder named by its batch id, replacing it on a re-run.  The result adds
-    the folders up per (batch_start, word).
+    does not read a file twice.  Folders are named by the start of the five
+    seconds; inside, each micro-batch has its own, which a re-run replaces.
+    The result adds them up per (batch_start, word).
     """
     out = run_dir(spark, "dir-counts")
-    folders = BatchFolders(spark, f"{out}/batches", as_text=True)
+    folders = IntervalFolders(spark, f"{out}/batches")
     stream = recorded_stream(spark, base_dir, "file_lines").select("modified", "value")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.ids import row_id
 from rivulet.functions.text import line_length
 from rivulet.operators.preview import first_per_group
 from rivulet.operators.sequences import prior_max
@@ -25,6 +24,7 @@ from rivulet.sources.streams import recorded_stream
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import Snapshot
+from rivulet.streaming.word_counts import interval_history_each_batch
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,16 +61,19 @@ def socket_word_count_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_totals_per_interval(_lines(spark, base_dir), "received", 1)
 
 
-def socket_word_count_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def socket_word_count_history(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Every changed running count stored as a history row under an id of (batch, word).
 
-    The history is a keyed table on ``id``; the id depends only on the batch
-    and the word, so replaying a batch rewrites its rows instead of adding any.
+    The lines are read as a stream, ``max_files`` files a micro-batch (all at
+    once by default); each appends the counts it changed to a keyed table on
+    ``id``.  The id depends only on the batch and the word, so replaying a
+    micro-batch rewrites its rows instead of adding any.
     """
-    changes = socket_word_count_changes(spark, base_dir)
-    history = changes.withColumn("id", row_id(F.col("batch_start"), F.col("word")))
-    table = KeyedTable(spark, keys=["id"], path=run_dir(spark, "word-count-history"))
-    table.upsert(history, version=0)
+    out = run_dir(spark, "word-count-history")
+    table = KeyedTable(spark, keys=["id"], path=f"{out}/table")
+    history = interval_history_each_batch(table, Snapshot(spark, f"{out}/totals"), "received", 1)
+    stream = recorded_stream(spark, base_dir, "socket_lines", max_files_per_trigger=max_files)
+    run_available(stream, f"{out}/_checkpoint", foreach_batch=history)
     return table.read().select("batch_start", "word", "count", "id")
 
 

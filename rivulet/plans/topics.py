@@ -17,6 +17,7 @@ from rivulet.functions.decode import format_micros, utf8_text
 from rivulet.operators import messages
 from rivulet.operators.messages import RECORD_ID, dedupe_stream, distinct_records, rows_where
 from rivulet.operators.sequences import next_in_order, prior_max
+from rivulet.operators.sketches import quantile_estimates
 from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
 from rivulet.sources.keyed import KeyedTable
@@ -211,15 +212,12 @@ def timed_sine_to_points(spark: SparkSession, base_dir: str, out: str | None = N
     return _stream_points(spark, base_dir, "sine-json", messages.decode_timed_values, "time", "timed-sine-points", out)
 
 
-def sine_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+def sine_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact count and approximate 1st, 25th, 50th, 75th and 99th percentiles of sine values.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per task (rank
-    error at most 1/accuracy) and returns values from the input.
+    The percentiles are values from the input, with a rank error of about 0.2%.
     """
-    values = sine_points(spark, base_dir).select(F.col("value"))
-    q = F.percentile_approx("value", [0.01, 0.25, 0.5, 0.75, 0.99], accuracy)
-    stats = values.agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    stats = quantile_estimates(sine_points(spark, base_dir), "value", [0.01, 0.25, 0.5, 0.75, 0.99])
     return stats.select(
         "n",
         *[F.col("q")[i].alias(name) for i, name in enumerate(["p01", "p25", "p50", "p75", "p99"])],

@@ -56,11 +56,11 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, lg_k: int = 18) ->
     return estimate.select(F.col("distinct").cast("bigint").alias("distinct_words"), F.col("rows").alias("tokens"))
 
 
-def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.005, k: int = 2000) -> DataFrame:
+def approx_top_words(spark: SparkSession, base_dir: str, share: float = 0.005, k: int = 10_000) -> DataFrame:
     """Non-empty words holding at least ``share`` of all non-empty tokens, with estimated counts.
 
-    With ``k = 2000`` counters per task the estimates undercount by at most
-    0.05% of the tokens: every word above 0.6% is reported, none below 0.4%.
+    With 10,000 tracked words the estimates are off by less than 0.05% of the
+    tokens: every word above 0.6% is reported, none below 0.4%.
     """
     tokens = words(all_source_lines(spark, base_dir)).where(F.col("word") != "")
     return heavy_hitters(tokens, "word", share, k).withColumnRenamed("item", "word")

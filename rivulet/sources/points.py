@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import lineproto
 from rivulet.sources.files import finished_folders
 from rivulet.sources.point_reader import PointsDataSource
-from rivulet.sources.tables import pin_utc
+from rivulet.sources.tables import pin_settings
 
 POINT_COLUMNS = ["measurement", "field", "word", "value", "time"]
 SERIES = ["measurement", "word", "field", "time"]
@@ -224,7 +224,7 @@ class PointStore:
         read in ``slices`` parallel time slices (``point_reader``); the store
         has already resolved overwrites.
         """
-        pin_utc(self.spark)
+        pin_settings(self.spark)
         if self.path is None:
             self.spark.dataSource.register(PointsDataSource)
             if start is None or stop is None:

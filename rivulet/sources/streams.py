@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.sources.tables import AGENT_EVENTS, SCHEMAS, pin_utc, table_path
+from rivulet.sources.tables import AGENT_EVENTS, SCHEMAS, pin_settings, table_path
 
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 1, partitions: int | None = None) -> DataFrame:
     """Ticks ``timestamp, value`` from a rate source, ``value`` counting from 0."""
-    pin_utc(spark)
+    pin_settings(spark)
     reader = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second))
     if partitions:
         reader = reader.option("numPartitions", str(partitions))
@@ -30,7 +30,7 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     The socket source cannot replay after a failure; use it for development
     only and land lines in a log for production.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     lines = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
     return lines.select(F.current_timestamp().alias("received"), "value")
 
@@ -42,7 +42,7 @@ def text_file_stream(
 
     ``modified_after`` (an ISO instant) skips files already there before it.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -58,7 +58,7 @@ def text_file_stream(
 
 def agent_event_stream(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Events ``headers, body`` that a log agent lands as JSON lines in ``directory``."""
-    pin_utc(spark)
+    pin_settings(spark)
     reader = spark.readStream.schema(AGENT_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -84,7 +84,7 @@ def recorded_stream(
     A table stored as a single file is streamed from its folder with a name
     filter, since a file stream watches folders.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:

@@ -102,10 +102,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Render and parse times in UTC: all times here are instants written as UTC text."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def pin_settings(spark: SparkSession) -> None:
+    """Render and parse times in UTC: all times here are instants written as UTC text.
+
+    JSON objects may repeat a key; the last value counts.
+    """
+    for name, value in {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -115,7 +119,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     operators rely on; extra columns in the files are ignored.  The session is
     pinned to UTC, the zone of every time text the jobs read or write.
     """
-    pin_utc(spark)
+    pin_settings(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

@@ -1,8 +1,9 @@
 """Batch-keyed sinks for ``foreachBatch``: a re-run batch replaces its own output.
 
 * ``BatchFolders`` writes every micro-batch to its own folder named by batch
-  id, as Parquet or as text lines (JSON per row), replacing that folder when
-  the batch runs again.
+  id, replacing that folder when the batch runs again.
+* ``IntervalFolders`` writes text, one JSON object per row, to a folder per
+  interval of event time and, inside it, micro-batch.
 * ``PartialCounts`` lands each micro-batch's counts per key in its own
   folder; reading sums them per key.  Counts of one key that arrive in
   several micro-batches (a 5-second interval split by the trigger) add up,
@@ -31,20 +32,15 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 class BatchFolders:
-    """One folder per micro-batch under ``root``: Parquet, or text with one JSON object per row."""
+    """One Parquet folder per micro-batch under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_text: bool = False) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.as_text = as_text
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write ``batch`` to its own folder, replacing it if the batch runs again."""
-        path = _batch_path(self.root, batch_id)
-        if self.as_text:
-            batch.select(F.to_json(F.struct(*batch.columns)).alias("value")).write.mode("overwrite").text(path)
-        else:
-            batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(_batch_path(self.root, batch_id))
 
     def exists(self) -> bool:
         """Whether any batch has been written yet."""
@@ -53,7 +49,7 @@ class BatchFolders:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def read(self, schema: T.StructType | str | None = None) -> DataFrame:
-        """All batches' rows (text folders need the row ``schema``), with a ``batch`` column.
+        """All batches' rows, with a ``batch`` column.
 
         Before the first batch the result is empty, with ``schema`` and ``batch``.
         """
@@ -62,13 +58,39 @@ class BatchFolders:
                 raise ValueError("no batch written yet; give the row schema")
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn(_BATCH, F.lit(None).cast("int"))
-        reader = self.spark.read.option("basePath", self.root)
-        if not self.as_text:
-            return reader.parquet(self.root)
-        if schema is None:
-            raise ValueError("reading text batches needs the row schema")
-        lines = reader.text(self.root)
-        return lines.select(F.from_json("value", schema).alias("r"), _BATCH).select("r.*", _BATCH)
+        return self.spark.read.option("basePath", self.root).parquet(self.root)
+
+
+class IntervalFolders:
+    """Text rows under ``root/interval=<start>/batch=<id>``, one JSON object per row.
+
+    An interval that arrives in several micro-batches has a folder for each,
+    so late rows add to it and a batch that runs again replaces only its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, start_col: str = "batch_start") -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.start_col = start_col
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write each interval's rows of one micro-batch to a folder of their own."""
+        rows = batch.select(
+            F.to_json(F.struct(*batch.columns)).alias("value"),
+            F.date_format(self.start_col, "yyyyMMdd'T'HHmmss").alias("interval"),
+            F.lit(f"{int(batch_id):020d}").alias(_BATCH),
+        )
+        # Rows of an interval meet in one file, or a few where there are many.
+        rows.hint("rebalance", "interval").write.partitionBy("interval", _BATCH).option(
+            "partitionOverwriteMode", "dynamic"
+        ).mode("overwrite").text(self.root)
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        """The rows of all intervals; before the first batch, none."""
+        if not BatchFolders(self.spark, self.root).exists():
+            return self.spark.createDataFrame([], schema)
+        lines = self.spark.read.text(self.root)
+        return lines.select(F.from_json("value", schema).alias("r")).select("r.*")
 
 
 class PartialCounts:
@@ -102,6 +124,11 @@ class Snapshot:
         """Keep the complete result of one micro-batch."""
         self.folders.write(complete, batch_id)
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The complete result of the newest micro-batch before ``batch_id``, if there is one."""
+        batches = [b for b in finished_folders(self.folders.spark, self.folders.root, _BATCH) if b < batch_id]
+        return self.folders.spark.read.parquet(_batch_path(self.folders.root, batches[-1])) if batches else None
+
     def read(self) -> DataFrame:
         """The complete result of the newest micro-batch."""
         batches = finished_folders(self.folders.spark, self.folders.root, _BATCH)

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.ids import row_id
-from rivulet.operators.words import word_count
+from rivulet.operators.words import running_totals_per_interval, word_count
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
+from rivulet.streaming.sinks import Snapshot
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -54,6 +55,30 @@ def history_each_batch(table: KeyedTable) -> BatchWriter:
     return run
 
 
+def interval_history_each_batch(table: KeyedTable, totals: Snapshot, time_col: str, seconds: int) -> BatchWriter:
+    """A ``foreachBatch`` function storing the running total of every word seen in an interval, under their id.
+
+    ``totals`` keeps each word's total after every micro-batch, for the next
+    one to start from.  Lines must arrive in order of their interval; an
+    interval that goes on in the next micro-batch has its totals replaced.  A
+    batch that runs again starts from the same totals and rewrites its rows.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        changes, now = running_totals_per_interval(batch, time_col, seconds), word_count(batch)
+        before = totals.before(batch_id)
+        if before is not None:
+            earlier = before.withColumnRenamed("count", "earlier")
+            count = (F.col("count") + F.coalesce("earlier", F.lit(0))).alias("count")
+            changes = changes.join(earlier, "word", "left").select("batch_start", "word", count)
+            now = now.unionByName(before).groupBy("word").agg(F.sum("count").alias("count"))
+        rows = changes.select("batch_start", "word", "count", row_id(F.col("batch_start"), F.col("word")).alias("id"))
+        table.upsert(rows, batch_id)
+        totals.write(now, batch_id)
+
+    return run
+
+
 def points_each_batch(store: PointStore, measurement: str = "wordcount", field: str = "count") -> BatchWriter:
     """A ``foreachBatch`` function writing each changed total as an integer point tagged with its word."""
 

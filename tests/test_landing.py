@@ -139,3 +139,22 @@ def test_each_batch_splits_into_kept_rows_and_quarantine(spark, sf_mid):
     assert bad.read().drop("batch").exceptAll(rejected).count() == 0
     assert bad.read().count() == rejected.count()
     assert kept.read().count() + rejected.count() == batch.count()
+
+
+def test_text_folders_are_named_by_interval_and_survive_a_replay(spark):
+    from datetime import datetime, timezone
+
+    from rivulet.streaming.sinks import IntervalFolders
+
+    root = tempfile.mkdtemp(prefix="intervals-") + "/counts"
+    folders, schema = IntervalFolders(spark, root), "batch_start timestamp, word string, count bigint"
+    assert folders.read(schema).count() == 0
+    first, second = (datetime(2024, 1, 1, 0, 0, s, tzinfo=timezone.utc) for s in (0, 5))
+    # Counts made up for the test; the third batch brings a late file of the first five seconds.
+    batches = [[(first, "a", 2), (first, "b", 1)], [(second, "a", 1)], [(first, "a", 4), (second, "", 3)]]
+    for batch_id in (0, 1, 1, 2, 0):
+        folders.write(spark.createDataFrame(batches[batch_id], schema), batch_id)
+    assert sorted(n for n in os.listdir(root) if "=" in n) == ["interval=20240101T000000", "interval=20240101T000005"]
+    assert len([n for n in os.listdir(f"{root}/interval=20240101T000000") if "=" in n]) == 2
+    found = sorted((r.word, r["count"]) for r in folders.read(schema).collect())
+    assert found == sorted((word, count) for own in batches for _, word, count in own)

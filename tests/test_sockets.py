@@ -47,6 +47,33 @@ def test_replayed_history_batch_adds_no_rows(spark, sf_small):
     assert sorted(table.read().collect(), key=lambda r: r.id) == once
 
 
+def test_history_is_the_same_in_one_batch_and_in_several(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from rivulet.sources.tables import SOCKET_LINES
+    from rivulet.streaming.sinks import Snapshot
+    from rivulet.streaming.word_counts import interval_history_each_batch
+
+    # Lines made up for the test; the second second is cut by a file's end.
+    base, start = tempfile.mkdtemp(prefix="lines-"), datetime(2024, 1, 1, tzinfo=timezone.utc)
+    lines = [[(0, "red blue"), (1.0, "red")], [(1.5, "red green"), (2, "blue")], [(4.5, "red  red")]]
+    files = [[(start + timedelta(seconds=after), text) for after, text in own] for own in lines]
+    for rows in files:
+        spark.createDataFrame(rows, SOCKET_LINES).coalesce(1).write.mode("append").parquet(f"{base}/socket_lines.parquet")
+        time.sleep(1.1)
+    expected = sorted(tuple(r) for r in jobs.socket_word_count_changes(spark, base).collect())
+    for max_files in (None, 1):
+        history = jobs.socket_word_count_history(spark, base, max_files)
+        assert sorted(tuple(r)[:3] for r in history.collect()) == expected
+
+    root = tempfile.mkdtemp(prefix="replay-")
+    table = KeyedTable(spark, keys=["id"], path=f"{root}/table")
+    write = interval_history_each_batch(table, Snapshot(spark, f"{root}/totals"), "received", 1)
+    for batch_id in (0, 1, 1, 2, 2):
+        write(spark.createDataFrame(files[batch_id], SOCKET_LINES), batch_id)
+    assert sorted((r.batch_start, r.word, r["count"]) for r in table.read().collect()) == expected
+
+
 def test_history_ids_are_unique_and_stable(spark, sf_small):
     first = jobs.socket_word_count_history(spark, sf_small)
     second = jobs.socket_word_count_history(spark, sf_small)

@@ -99,3 +99,13 @@ def test_quantiles_bracket_ranks(spark, sf_mid):
         lt = sum(1 for v in values if v < est) / len(values)
         assert lt - 0.01 <= q <= le + 0.01
         assert est in values
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    from rivulet.functions.decode import parse_json_fields
+    from rivulet.sources.tables import pin_settings
+
+    pin_settings(spark)
+    # Text made up for the test.
+    df = spark.createDataFrame([('{"a": 1, "b": 2, "a": 3}',), ('{"a": 1} {"a": 2}',)], "text string")
+    assert [r.a for r in df.select(parse_json_fields("text", "a int")["a"].alias("a")).collect()] == [3, None]
