@@ -7,6 +7,7 @@ its 24-byte pieces; equal strings have equal anchors.
 1. Anchors found in one document only are ruled out, from four bytes each.
 2. What is left goes to where its anchor is dealt, with its text.  A stretch
    equal to one of an earlier document goes whole.
+   Anchors of very many stretches would fill one task; each string under them is dealt by a hash of its own.
 3. Stretches that share an anchor but differ are settled by merging the
    Burrows-Wheeler transforms of shards of them: suffixes that share 50
    characters form an interval, and its earliest document keeps them.
@@ -31,6 +32,7 @@ PIECE = 24
 STRETCH = 80
 SEGMENT = 1 << 17
 UNIT = 3000
+COMMON = 3000
 SHARDS = 4
 TEXT_TOGETHER = 1 << 26
 
@@ -110,7 +112,11 @@ def _anchor_lists(buckets: int):
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document the anchors of the partition that another one has too."""
+    """For each document the anchors of the partition that another one has too, and which of them are common.
+
+    A common anchor has more than ``COMMON`` stretches.  It is given as half of
+    its bits and its bucket, which is what was counted, so all documents agree.
+    """
     rows = [r for batch in batches for r in batch.to_pylist()]
     for bucket in sorted({r["bucket"] for r in rows}):
         own = [r for r in rows if r["bucket"] == bucket]
@@ -119,18 +125,29 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         doc = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
         order = np.argsort(anchors, kind="stable")
         first = np.flatnonzero(np.diff(anchors[order].astype(np.int64), prepend=-1))
-        many = np.minimum.reduceat(doc[order], first) != np.maximum.reduceat(doc[order], first) if len(first) else first
+        many = np.minimum.reduceat(doc[order], first) != np.maximum.reduceat(doc[order], first) if len(first) else first > 0
         shared = np.zeros(len(anchors), bool)
         shared[order] = np.repeat(many, np.diff(first, append=len(order)))
+        times = np.diff(first, append=len(order))
+        common = (anchors[order][first[many & (times > COMMON)]].astype("<u8") << np.uint64(32)) + np.uint64(bucket)
         present, counts = np.unique(doc[shared], return_counts=True)
         data, cuts = anchors[shared].tobytes(), 4 * np.concatenate([[0], np.cumsum(counts)])
+        held = [b""] * len(present)
+        if len(common):
+            halves = (common >> np.uint64(32)).astype("<u4")
+            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                held[k] = common[np.isin(halves, np.frombuffer(data[a:b], "<u4"))].tobytes()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[present]), pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["key", "shared"]
+            [pa.array(keys[present]), pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array(held, pa.binary())],
+            ["key", "shared", "common"],
         )
 
 
-def _shared_stretches(buckets: int):
-    """Stretches with shared anchors, packed by bucket; copies within a batch are settled here."""
+def _shared_stretches(buckets: int, lists: int):
+    """Stretches with shared anchors, packed by bucket; copies within a batch are settled here.
+
+    ``lists`` is the number of buckets that anchors were counted in.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,16 +170,52 @@ def _shared_stretches(buckets: int):
                 found.append(own)
                 texts.append(text)
             if found:
-                yield from _packed(*_copies(np.concatenate(found), np.concatenate(texts)), buckets)
+                common = np.unique(np.frombuffer(b"".join(c for x in batch["common"].to_pylist() for c in x), "<u8"))
+                found, texts, _ = _copies(np.concatenate(found), np.concatenate(texts))
+                yield from _packed(*_dealt_on(found, texts, common, lists), buckets)
 
     return cut
 
 
-def _copies(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mark stretches that an earlier document has as a whole; returns them ordered by anchor and text, and a text's number."""
-    same = found["count"].astype(np.uint64)
+def _dealt_on(found: np.ndarray, texts: np.ndarray, common: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give what need not meet under its anchor another one, so that no task gets all of a common anchor.
+
+    Stretches that are settled go by their document.  Under a common anchor
+    every other string becomes a stretch by itself, whose anchor is its hash.
+    """
+    settled = found["gone"] != 0
+    found["anchor"][settled] = found["key"][settled].view(np.uint64)
+    code = ((found["anchor"] >> np.uint64(32)) << np.uint64(32)) + found["anchor"] % np.uint64(lists)
+    split = np.isin(code, common) & ~settled
+    if split.any():
+        times = found["count"][split]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        single = np.repeat(found[split], times)
+        strings = np.zeros((len(single), STRETCH), np.uint8)
+        row = np.repeat(np.flatnonzero(split), times)
+        strings[:, :LENGTH] = texts[row[:, None], nth[:, None] + np.arange(LENGTH)]
+        single["start"] += nth
+        single["count"] = 1
+        single["anchor"] = _text_hash(np.full(len(single), LENGTH), strings)
+        single, strings, _ = _copies(single, strings)
+        settled = single["gone"] != 0
+        single["anchor"][settled] = single["key"][settled].view(np.uint64)
+        found, texts = np.concatenate([found[~split], single]), np.concatenate([texts[~split], strings])
+    order = np.argsort(found["anchor"], kind="stable")
+    return found[order], texts[order]
+
+
+def _text_hash(seed: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A hash of every text and the number beside it."""
+    same = seed.astype(np.uint64)
     for column in np.ascontiguousarray(texts).view("<u8").T:
         same = (same ^ (same >> np.uint64(31))) * _A + column * _B
+    return same ^ (same >> np.uint64(32))
+
+
+def _copies(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mark stretches that an earlier document has as a whole; returns them ordered by anchor and text, and a text's number."""
+    same = _text_hash(found["count"], texts)
     order = np.lexsort((found["doc"], same, found["anchor"]))
     found, texts, same = found[order], texts[order], same[order]
     new = np.ones(len(found), bool)
@@ -172,7 +225,7 @@ def _copies(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, texts, number
 
 
-def _packed(found: np.ndarray, texts: np.ndarray, number: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _packed(found: np.ndarray, texts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row a bucket, compressed, since stretches of one passage have most bytes in common."""
     pack = zstandard.ZstdCompressor(3).compress
     bucket = found["anchor"] % np.uint64(buckets)
@@ -295,12 +348,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         texts.select("key", "data")
         .mapInArrow(_anchor_lists(lists), "bucket long, anchors binary, counts binary, keys binary")
         .repartition(lists, "bucket")
-        .mapInArrow(_shared_anchors, "key long, shared binary")
-        .groupBy("key").agg(F.collect_list("shared").alias("shared"))
+        .mapInArrow(_shared_anchors, "key long, shared binary, common binary")
+        .groupBy("key").agg(F.collect_list("shared").alias("shared"), F.collect_list("common").alias("common"))
     )
     removed = (
         texts.join(shared, "key")
-        .mapInArrow(_shared_stretches(dealt), "bucket long, found binary, texts binary")
+        .mapInArrow(_shared_stretches(dealt, lists), "bucket long, found binary, texts binary")
         .repartition("bucket")
         .mapInArrow(_removed, "key long, start long, count long")
         .groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("removed"))

@@ -12,7 +12,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from rivulet.llm import (
@@ -82,6 +84,33 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert Counter(map(tuple, repeated_passages.kept_digests(docs).collect())) == expected
 
 
+def test_a_passage_of_very_many_documents_is_dealt_out():
+    rng = random.Random(12)
+    passage = invented(rng, 20)
+    texts = [f"{invented(rng, 12)} {passage} {invented(rng, 12)}".encode() for _ in range(repeated_passages.COMMON + 500)]
+    keys = np.arange(len(texts))
+    batches = [pa.RecordBatch.from_arrays([pa.array(k), pa.array(k), pa.array([texts[i] for i in k])], ["key", "doc", "data"]) for k in np.array_split(keys, 6)]
+    shared = {}
+    for batch in repeated_passages._shared_anchors(repeated_passages._anchor_lists(1)(iter(batches))):
+        for r in batch.to_pylist():
+            shared[r["key"]] = r
+    joined = batches
+    for name in ("shared", "common"):
+        joined = [b.append_column(name, pa.array([[shared[k][name]] for k in b["key"].to_pylist()])) for b in joined]
+    packed = pa.Table.from_batches(repeated_passages._shared_stretches(16, 1)(iter(joined)))
+    unpack = zstandard.ZstdDecompressor().decompress
+    rows = Counter()
+    for r in packed.to_pylist():
+        rows[r["bucket"]] += len(unpack(r["texts"]))
+    assert max(rows.values()) < 2 * sum(rows.values()) / 16
+
+    gone = {(k, s + i) for b in repeated_passages._removed(iter(packed.to_batches())) for k, s, n in zip(*b.to_pydict().values()) for i in range(n)}
+    first, expected = {}, set()
+    for key, data in enumerate(texts):
+        expected |= {(key, at) for at in range(len(data) - 49) if first.setdefault(data[at : at + 50], key) < key}
+    assert gone == expected
+
+
 def test_merged_shards_are_in_order():
     rng = np.random.default_rng(3)
     for _ in range(40):
