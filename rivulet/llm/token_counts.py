@@ -1,7 +1,8 @@
 """Token counts of documents in flat token files without an index.
 
 A file holds the ids of one document after another, each closed by an end id.
-Blocks of a file are searched for the end id in whole arrays; a running maximum
+Every task reads only its own blocks of a file, so files can be of any size.
+Blocks are searched for the end id in whole arrays; a running maximum
 over the blocks tells where a document that began in an earlier block started.
 """
 
@@ -11,42 +12,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
+TASK_BYTES = 1 << 27
 
 
 def document_tokens(files: DataFrame, end_id: int, width: int = 4, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row a document: ``path, document, start, n_tokens, ended``.
 
-    ``files`` has ``path`` and ``content``, as Spark's ``binaryFile`` reader
-    gives them; ids are little-endian, ``width`` bytes each.  ``document`` and
+    ``files`` has ``path`` and ``length``, as Spark's ``binaryFile`` reader
+    gives them; its ``content`` is not read.  Executors open the paths with
+    ``pyarrow.fs``.  Ids are little-endian, ``width`` bytes each.  ``document`` and
     ``start`` count from zero within the file, and the end id is not counted.
     Ids after the last end id are a document that has not ended; an empty
     document counts zero tokens; an empty file has no rows.  Odd bytes at the
     end of a file are not an id and are left out.
     """
-    step = width * block_tokens
-
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = []
-            for start, data in zip(batch["start"].to_pylist(), batch["data"]):
-                buffer = data.as_buffer()
-                ids = np.frombuffer(buffer, f"<u{width}", buffer.size // width)
+            for path, start, tokens in zip(*(batch[c].to_pylist() for c in ("path", "start", "tokens"))):
+                store, name = fs.FileSystem.from_uri(path)
+                count = min(block_tokens, tokens - start)
+                with store.open_input_file(name) as file:
+                    ids = np.frombuffer(file.read_at(count * width, start * width), f"<u{width}", count)
                 places.append(np.flatnonzero(ids == end_id) + start)
             yield pa.RecordBatch.from_arrays(
                 [batch["path"], batch["start"], batch["tokens"], pa.array(places, pa.list_(pa.int64()))],
                 ["path", "start", "tokens", "ends"],
             )
 
-    tokens = F.floor(F.length("content") / width)
+    size = files.select(F.sum("length")).first()[0] or 0
+    tasks = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
     blocks = (
-        files.select("path", "content", tokens.alias("tokens"))
+        files.select("path", F.expr(f"length div {width}").alias("tokens"))
         .where("tokens > 0")
-        .select("path", "content", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long"))).alias("start"))
-        .select("path", "start", "tokens", F.substring("content", F.col("start").cast("int") * width + 1, F.lit(step)).alias("data"))
+        .select("path", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long"))).alias("start"))
+        .repartition(tasks, "path", "start")
         .mapInArrow(ends, "path string, start long, tokens long, ends array<long>")
     )
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

@@ -255,10 +255,12 @@ def test_windows_for_pieces_of_one_size(size, count, fewest):
     assert filled.min() > 0 and filled.max() <= 4096 and len(filled) <= fewest * 1.02 + 1
 
 
-def test_token_counts_across_blocks(spark):
+def test_token_counts_across_blocks(spark, tmp_path):
     rng = random.Random(8)
     files = {f"f{k}": [rng.choice([0, 0, 1, 2, 9]) for _ in range(rng.randint(0, 60))] for k in range(30)}
-    table = spark.createDataFrame([(p, bytearray(np.array(ids, "<u2").tobytes() + b"\7")) for p, ids in files.items()], "path string, content binary")
+    for path, ids in files.items():
+        (tmp_path / path).write_bytes(np.array(ids, "<u2").tobytes() + b"\7")
+    table = spark.read.format("binaryFile").load(str(tmp_path))
     expected = set()
     for path, ids in files.items():
         start = 0
@@ -269,10 +271,22 @@ def test_token_counts_across_blocks(spark):
         if start < len(ids):
             expected.add((start, len(ids) - start, False, path))
     found = token_counts.document_tokens(table, end_id=0, width=2, block_tokens=7)
-    assert {(r.start, r.n_tokens, r.ended, r.path) for r in found.collect()} == expected
+    assert {(r.start, r.n_tokens, r.ended, os.path.basename(r.path)) for r in found.collect()} == expected
     assert found.count() == len(expected)
 
 
+def test_token_counts_of_a_file_over_two_gigabytes(spark, tmp_path):
+    ends, tokens = [5, 1 << 28, (1 << 29) + 7], (1 << 29) + 10
+    with open(tmp_path / "ids", "wb") as file:
+        for end in ends:
+            file.seek(4 * end)
+            file.write((9).to_bytes(4, "little"))
+        file.truncate(4 * tokens)
+    found = token_counts.document_tokens(spark.read.format("binaryFile").load(str(tmp_path)), end_id=9)
+    expected = [(k, a + 1, b - a - 1, b < tokens) for k, (a, b) in enumerate(zip([-1, *ends], [*ends, tokens]))]
+    assert sorted((r.document, r.start, r.n_tokens, r.ended) for r in found.collect()) == expected
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(600, 8)).astype(np.float32)
