@@ -2,7 +2,8 @@
 
 Likeness is the mean over a document's hashed one- and two-word grams of the
 log ratio between two multinomials: one counted over trusted documents, one
-over the whole corpus.  Every document below the threshold is turned away;
+over the whole corpus.  Every distinct gram has its own count, so rare words
+weigh in corpora of any size.  Every document below the threshold is turned away;
 nothing is drawn at random.
 """
 
@@ -11,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import words_of
+from rivulet.llm.common import staged, words_of
 
-BUCKETS = 10_000
+COMMON_GRAMS = 10_000
 TRUSTED_DOCUMENTS = 20_000
 LEAST_LIKENESS = -0.25
 
@@ -28,50 +29,52 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def bucket(*hashes: Column) -> Column:
-    """Bucket of a gram, from the hashes of its words."""
-    return F.pmod(F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
+def gram_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the hash of a ``gram``, for every word of the texts and every word with the one after it."""
+    grams = worked_out(
+        word_hashes(F.col("text")),
+        lambda w: F.concat(w, F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))),
+    )
+    return docs.select(*columns, F.explode(grams).alias("gram"))
 
 
 def likeness_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with the log ratios of the ``BUCKETS`` buckets, as an array.
+    """``gram, ratio, common`` of every gram that ``docs`` hold twice or more; others have a ratio of zero.
 
     ``trusted`` holds ``doc_id``; at most ``TRUSTED_DOCUMENTS`` of them, by a
-    hash of the id, form the target.  The corpus counts cover all of ``docs``.
-    Both counts are smoothed by one, so an empty corpus gives ratios of zero.
+    hash of the id, form the target.  The corpus counts cover all of ``docs``
+    and are scaled to the size of the target, then both are smoothed by one.
+    Fewer than ``COMMON_GRAMS`` grams are common: each is more than that part of all.
     """
     known = (
         trusted.select("doc_id").where("doc_id is not null").distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
     )
-    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
-    pair = F.explode_outer(F.arrays_zip(F.col("words").alias("a"), following.alias("b"))).alias("pair")
-    first, second = F.xxhash64("pair.a"), F.when(F.col("pair.b").isNotNull(), F.xxhash64("pair.b"))
-    grams = (
-        docs.join(F.broadcast(known), "doc_id", "left")
-        .select("trusted", words_of(F.col("text")).alias("words"))
-        .select("trusted", pair)
-        .select("trusted", F.explode_outer(F.array(bucket(first), bucket(first, second))).alias("bucket"))
-    )
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("every"), F.count("trusted").alias("target"))
-    whole = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket")
-    filled = whole.join(F.broadcast(counts), "bucket", "left").select(
-        "bucket", *((F.coalesce(c, F.lit(0)) + 1).alias(c) for c in ("every", "target"))
-    )
-    sums = filled.agg(F.sum("every").alias("n"), F.sum("target").alias("m"))
-    ratio = F.log(F.col("target") / F.col("m")) - F.log(F.col("every") / F.col("n"))
-    return filled.join(F.broadcast(sums)).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("ratio")))), lambda r: r["ratio"]).alias("ratios")
+    grams = gram_rows(docs.join(F.broadcast(known), "doc_id", "left"), "trusted")
+    counts = grams.groupBy("gram").agg(F.count("*").alias("every"), F.count("trusted").alias("target"))
+    # Grams found once share a row without a gram, for the totals.
+    several = F.when(F.col("every") > 1, F.col("gram")).alias("gram")
+    counts = staged(counts.groupBy(several).agg(F.sum("every").alias("every"), F.sum("target").alias("target")), "gram-counts")
+    n, m = counts.agg(F.sum("every"), F.sum("target")).first()
+    # The occurrence that is judged is no evidence itself: a gram found once in the corpus says nothing.
+    expected = (F.col("every") - 1) * F.lit((m or 0) / (n or 1))
+    return counts.where("gram is not null").select(
+        "gram",
+        (F.log(F.col("target") + 1) - F.log(expected + 1)).cast("float").alias("ratio"),
+        (F.col("every") * COMMON_GRAMS > F.lit(n or 0)).alias("common"),
     )
 
 
-def total_ratio(words: Column, ratios: Column) -> Column:
-    """Sum of the log ratios of a text's grams, from the hashes of its words."""
-    return F.aggregate(
-        F.transform(words, lambda w, i: F.get(ratios, bucket(w)) + F.get(ratios, bucket(w, F.get(words, i + 1)))),
-        F.lit(0.0),
-        lambda a, r: a + r,
-    )
+def likeness(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """``key, likeness`` of every text with words; ``docs`` has ``key, text``.
+
+    Common grams meet their ratios without a shuffle, so no task gets all rows of one.
+    """
+    grams = gram_rows(docs, "key")
+    common = F.broadcast(model.where("common").select("gram", "ratio"))
+    rare = grams.join(common, "gram", "left_anti").join(model.where("not common").select("gram", "ratio").hint("shuffle_hash"), "gram", "left")
+    ratios = grams.join(common, "gram").select("key", "ratio").union(rare.select("key", F.coalesce("ratio", F.lit(0.0)).alias("ratio")))
+    return ratios.groupBy("key").agg(F.avg("ratio").alias("likeness"))
 
 
 def repeated_words(words: Column) -> Column:
@@ -135,27 +138,29 @@ def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\u000b\f\r")) != "")
-    model = likeness_model(docs, trusted).select(F.to_json(F.col("ratios"))).first()[0]
-    ratios = F.from_json(F.lit(model), "array<double>")
+    # Rows with one key have one text, and so one likeness.
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    likenesses = likeness(docs, likeness_model(docs, trusted))
     by_words = worked_out(
         word_hashes(F.col("text")),
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             repeated_words(w).alias("n_repeat_words"),
-            total_ratio(w, ratios).alias("total"),
         ),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         docs.select(
+            "key",
             "doc_id",
             by_words.alias("by_words"),
             (F.length(text) - F.regexp_count(text, F.lit("[ \t-\r]"))).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             worked_out(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         )
-        .select("doc_id", "by_words.*", "word_chars", "n_symbols", "n_dup_lines")
-        .withColumn("likeness", F.coalesce(F.try_divide("total", 2 * F.col("n_words")), F.lit(0.0)))
+        .select("key", "doc_id", "by_words.*", "word_chars", "n_symbols", "n_dup_lines")
+        .join(likenesses, "key", "left")
+        .withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= LEAST_LIKENESS))
         .select(

@@ -177,6 +177,15 @@ def test_rule_counts_match_brute_force(docs, rows, labels):
     assert judged.where("base_failed and kept").count() == 0
 
 
+def test_documents_of_rare_untrusted_words_are_turned_away(spark):
+    rng = random.Random(21)
+    good, odd = (invented(rng, n).split() for n in (20_000, 300))
+    texts = [" ".join(rng.choices(good, k=400)) for _ in range(300)] + [" ".join(rng.sample(odd, 100)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "en", "s", None, "x") for i, t in enumerate(texts)], DOCUMENTS)
+    judged = quality_rules.judged(docs, docs.where("doc_id < 150").select("doc_id"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(300, 310))
+
+
 def test_base_spans_follow_the_patterns():
     rng = random.Random(2)
     pieces = ["a.b+c@d-e.fr", "x@y", "@", "1.2.3.4", "300.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+", "12", ".", " ", "é", "a@b.c@d.e"]
