@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import staged, words_of
 
 COMMON_GRAMS = 10_000
-TRUSTED_DOCUMENTS = 20_000
 LEAST_LIKENESS = -0.25
 
 
@@ -41,16 +40,12 @@ def gram_rows(docs: DataFrame, *columns: str) -> DataFrame:
 def likeness_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``gram, ratio, common`` of every gram that ``docs`` hold twice or more; others have a ratio of zero.
 
-    ``trusted`` holds ``doc_id``; at most ``TRUSTED_DOCUMENTS`` of them, by a
-    hash of the id, form the target.  The corpus counts cover all of ``docs``
+    ``trusted`` holds ``doc_id``; all of them form the target.  The corpus counts cover all of ``docs``
     and are scaled to the size of the target, then both are smoothed by one.
     Fewer than ``COMMON_GRAMS`` grams are common: each is more than that part of all.
     """
-    known = (
-        trusted.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
-    )
-    grams = gram_rows(docs.join(F.broadcast(known), "doc_id", "left"), "trusted")
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
+    grams = gram_rows(docs.join(known, "doc_id", "left"), "trusted")
     counts = grams.groupBy("gram").agg(F.count("*").alias("every"), F.count("trusted").alias("target"))
     # Grams found once share a row without a gram, for the totals.
     several = F.when(F.col("every") > 1, F.col("gram")).alias("gram")
