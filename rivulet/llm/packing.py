@@ -65,8 +65,8 @@ def windows_for(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
     Pieces that fill a window have one to themselves.  The others start with as
     few windows as could hold them.  How far the fullest lies above the mean
-    tells how many more to try; each failure at least doubles the step, and a
-    long last step is halved until the number is within about one part in 64.
+    tells how many more to try; each failure at least doubles the step, and the
+    last step is halved until one window less has failed.
     """
     window = np.empty(len(sizes), np.int64)
     full = sizes == capacity
@@ -78,7 +78,7 @@ def windows_for(sizes: np.ndarray, capacity: int) -> np.ndarray:
     # Two pieces of over half a window never share one.
     count = max(-(-total // capacity), int((2 * rest > capacity).sum()), 1)
     few, step, best = count - 1, 1, None
-    while best is None or count - few > 1 + count // 64:
+    while best is None or count - few > 1:
         tried = count if best is None else (few + count) // 2
         found = differenced(rest, tried)
         over = int(np.bincount(found, rest).max()) - capacity

@@ -258,6 +258,12 @@ def test_differencing_fills_windows_evenly():
     assert filled.max() <= 4096 and sizes.sum() / (len(filled) * 4096) > 0.97
 
 
+def test_one_window_less_would_not_hold_the_pieces():
+    sizes = np.random.default_rng(0).integers(1, 3000, 1500)
+    count = packing.windows_for(sizes, 4096).max() + 1
+    assert np.bincount(packing.differenced(sizes, count - 1), sizes).max() > 4096
+
+
 @pytest.mark.parametrize("size, count, fewest", [(1400, 600, 300), (2049, 300, 300), (4096, 5, 5), (1, 4096, 1)])
 def test_windows_for_pieces_of_one_size(size, count, fewest):
     filled = np.bincount(packing.windows_for(np.full(count, size), 4096), minlength=fewest) * size
