@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import (
     mixing,
     nearest,
+    ngram_join,
     packing,
     pii,
     quality_classifier,
@@ -63,3 +64,8 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 4096."""
     return packing.packed_documents(read_table(spark, base_dir, "documents"))
+
+
+def near_same_shingles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of every document's set of word shingles, and its group of documents with nearly the same ones."""
+    return ngram_join.ngram_components(read_table(spark, base_dir, "documents"))
