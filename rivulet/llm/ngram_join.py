@@ -14,6 +14,7 @@ kept, so rows of documents that already hang together are never worked out.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,23 +29,36 @@ from rivulet.llm.components import components
 
 NGRAM_WORDS = 4
 PERCENT = 85
-BUCKET_KEYS = 1 << 21
-_HELD_KEYS = 1 << 22
+BUCKET_KEYS = 1 << 20
+_HELD_KEYS = 1 << 20
 _PRODUCT = 1 << 22
 _KEY_BYTES = 5
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def ngrams(text: bytes, words: int = NGRAM_WORDS) -> np.ndarray:
-    """The sorted hashes of a text's distinct n-grams; fewer words make one of all of them, none make none."""
-    found = text.lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    line = b" ".join(found)
-    ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    last = ends[min(words, len(found)) - 1 :]
-    digest = xxhash.xxh64_intdigest
-    return np.unique(np.fromiter((digest(line[a:b]) for a, b in zip(starts.tolist(), last.tolist())), np.uint64, len(last)))
+def ngram_sets(texts: list[bytes], words: int = NGRAM_WORDS) -> list[np.ndarray]:
+    """The sorted hashes of every text's distinct n-grams; fewer words make one of all of them, none make none.
+
+    Each distinct word is hashed once; an n-gram's hash is a sum of its words'
+    with a factor for each place.
+    """
+    split = [t.lower().split() for t in texts]
+    coded = pa.array(itertools.chain.from_iterable(split), pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    hashes = hashes[coded.indices.to_numpy()]
+    mixed = hashes[: max(len(hashes) - words + 1, 0)].copy()
+    for k in range(1, words):
+        mixed = mixed * _FACTOR + hashes[k : k + len(mixed)]
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= _FACTOR
+    found, at = [], 0
+    for own in split:
+        if len(own) >= words:
+            found.append(np.unique(mixed[at : at + len(own) - words + 1]))
+        else:
+            found.append(np.array([xxhash.xxh64_intdigest(b" ".join(own))] if own else [], np.uint64))
+        at += len(own)
+    return found
 
 
 def _mark(grams: np.ndarray) -> int:
@@ -58,7 +72,7 @@ def set_sizes(docs: DataFrame, words: int = NGRAM_WORDS) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_blocks(batch["text"]):
-                found = [(len(g), _mark(g)) for g in (ngrams(t, words) for t in texts)]
+                found = [(len(g), _mark(g)) for g in ngram_sets(texts, words)]
                 columns = [pa.array(c, pa.int64()) for c in zip(*found)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(texts)), *columns], ["doc_id", "n_shingles", "mark"])
 
@@ -80,8 +94,9 @@ def shared_counts(docs: DataFrame, buckets: int, words: int = NGRAM_WORDS) -> Da
         marks = np.fromiter(sets, np.int64, len(sets))
         keys = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
+        order = np.argsort(keys)
+        # Buckets are ranges of hashes.
         bucket = ((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
-        order = np.lexsort((keys, bucket))
         bucket, keys, owner = bucket[order], keys[order], owner[order]
         same = keys[1:] == keys[:-1]
         again, several = np.append(False, same), np.append(same, False)
@@ -108,7 +123,7 @@ def shared_counts(docs: DataFrame, buckets: int, words: int = NGRAM_WORDS) -> Da
         chunk, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for _, texts in text_blocks(batch["text"]):
-                for grams in (ngrams(t, words) for t in texts):
+                for grams in ngram_sets(texts, words):
                     mark = _mark(grams)
                     if mark not in sets:
                         sets[mark] = grams
@@ -118,27 +133,37 @@ def shared_counts(docs: DataFrame, buckets: int, words: int = NGRAM_WORDS) -> Da
                     sets, chunk, held = {}, chunk + 1, 0
         yield packed(sets, chunk)
 
+    def joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
     def count(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-        marks, counts = joined("marks", "<i8"), joined("counts", "<i4")
-        keys, common = _wide(joined("keys", "u1")), _wide(joined("common", "u1"))
-        entry = np.repeat(np.arange(len(marks)), counts)
-        order = np.lexsort((marks[entry], keys))
-        keys, entry = keys[order], entry[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        last = np.append(first[1:], len(keys)) - 1
-        # Copies of one set in several chunks do not make its n-grams shared.
-        apart = marks[entry[first]] != marks[entry[last]] if len(keys) else np.zeros(0, bool)
-        shared = np.repeat(apart | np.isin(keys[first], common), last - first + 1)
-        total = joined("known", "<i4") + np.bincount(entry[shared], minlength=len(marks))
-        chunks = np.repeat(table["chunk"].to_numpy(), [len(m) // 8 for m in table["marks"].to_pylist()])
-        some = total > 0
-        return pa.table({"mark": marks[some], "chunk": chunks[some], "shared": total[some]})
-
-    found = docs.select("text").mapInArrow(pack, schema).groupBy("bucket").applyInArrow(count, "mark long, chunk long, shared long")
-    return found.groupBy("mark", "chunk").agg(F.sum("shared").alias("shared")).groupBy("mark").agg(F.max("shared").alias("shared"))
+        marks, counts = joined(table, "marks", "<i8"), joined(table, "counts", "<i4")
+        keys, common = _wide(joined(table, "keys", "u1")), _wide(joined(table, "common", "u1"))
+        total = joined(table, "known", "<i4").copy()
+        if len(keys):
+            entry = np.repeat(np.arange(len(marks)), counts)
+            order = np.argsort(keys)
+            keys, entry = keys[order], entry[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            own = marks[entry]
+            # Copies of one set in several chunks do not make its n-grams shared.
+            apart = np.minimum.reduceat(own, first) != np.maximum.reduceat(own, first)
+            shared = np.repeat(apart | np.isin(keys[first], common), np.diff(first, append=len(keys)))
+            total += np.bincount(entry[shared], minlength=len(marks)).astype(np.int32)
+        cuts = np.cumsum([0, *(len(m) // 8 for m in table["marks"].to_pylist())]).tolist()
+        return pa.table({
+            "chunk": table["chunk"],
+            "marks": pa.array([marks[a:b][total[a:b] > 0].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "shared": pa.array([total[a:b][total[a:b] > 0].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        })
+
+    def add(table: pa.Table) -> pa.Table:
+        marks, place = np.unique(joined(table, "marks", "<i8"), return_inverse=True)
+        total = np.bincount(place, joined(table, "shared", "<i4"), len(marks))
+        return pa.table({"mark": marks, "shared": total.astype(np.int64)})
+
+    found = docs.select("text").mapInArrow(pack, schema).groupBy("bucket").applyInArrow(count, "chunk long, marks binary, shared binary")
+    return found.groupBy("chunk").applyInArrow(add, "mark long, shared long").groupBy("mark").agg(F.max("shared").alias("shared"))
 
 
 def _narrow(keys: np.ndarray) -> bytes:
@@ -286,7 +311,7 @@ def ngram_components(docs: DataFrame, words: int = NGRAM_WORDS, percent: int = P
 
     @F.arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([ngrams(t, words).view(np.int64) for _, block in text_blocks(texts) for t in block], pa.list_(pa.int64()))
+        return pa.array([g.view(np.int64) for _, block in text_blocks(texts) for g in ngram_sets(block, words)], pa.list_(pa.int64()))
 
     @F.arrow_udf("long")
     def marks(grams: pa.Array) -> pa.Array:

@@ -105,18 +105,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
+        names = ["doc_id", "start", "length", "ids", "doc_tokens"]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
         for batch in batches:
-            rows: list[tuple] = []
-            doc_ids = batch["doc_id"].to_pylist()
+            # Pieces of one block of texts are held at a time.
             for first, texts in text_blocks(batch["text"]):
-                for row, ids in enumerate(words.encode([t.decode() for t in texts]), first):
+                rows: list[tuple] = []
+                doc_ids = batch["doc_id"].slice(first, len(texts)).to_pylist()
+                for doc_id, ids in zip(doc_ids, words.encode([t.decode() for t in texts])):
                     ids += end
                     for at in range(0, len(ids), 4 * window):
                         piece = ids[at : at + 4 * window]
-                        rows.append((doc_ids[row], at // 4, len(piece) // 4, piece, len(ids) // 4))
-            names = ["doc_id", "start", "length", "ids", "doc_tokens"]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names)
+                        rows.append((doc_id, at // 4, len(piece) // 4, piece, len(ids) // 4))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
