@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 # Text of a signed decimal integer: ASCII spaces, optional sign, ASCII digits.
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-# Text of a decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
+# Text of a decimal number: optional sign, digits with at most one point among, before or after them, optional exponent.
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 # Payload time: date, a space, time of day, optional 1 to 6 fraction digits.
 PAYLOAD_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 # Spark pattern for the same text; the optional fraction takes 1 to 6 digits.

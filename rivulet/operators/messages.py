@@ -194,6 +194,37 @@ TOPIC_DECODERS = {
 }
 
 
+# Where the decoders of numeric topics leave a record's value and, if it carries one, its time.
+_READINGS = {"rnd-int": ("number", None), "int-pairs": ("total", None), "sine-wave": ("number", None), "sine-json": ("number", "time")}
+
+
+def decode_readings(records: DataFrame) -> DataFrame:
+    """Records of the numeric topics: adds ``node``, ``reading_time``, ``reading`` (DOUBLE) and ``reason``.
+
+    One pass: each topic's decoder runs only on its own rows.  ``node`` is the
+    message key as text, null if missing or not UTF-8.  The time is the one in
+    the message, where the topic has one, else the record's.
+    """
+    df, columns = records, records.columns
+    for n, (topic, (value, time)) in enumerate(_READINGS.items()):
+        df = TOPIC_DECODERS[topic](df, applies=F.col("topic") == topic).select(
+            *columns,
+            F.col(value).cast("double").alias(f"_reading{n}"),
+            F.col(time or "timestamp").alias(f"_time{n}"),
+            F.col("reason").alias(f"_reason{n}"),
+        )
+        columns = df.columns
+    topics = list(enumerate(_READINGS))
+    time = F.coalesce(*(F.when(F.col("topic") == topic, F.col(f"_time{n}")) for n, topic in topics))
+    return df.select(
+        *records.columns,
+        utf8_text("key").alias("node"),
+        time.alias("reading_time"),
+        F.coalesce(*(F.col(f"_reading{n}") for n, _ in topics)).alias("reading"),
+        F.coalesce(*(F.col(f"_reason{n}") for n, _ in topics)).alias("reason"),
+    )
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Every record its topic's rule rejects: ``topic, partition, offset, value, reason``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import lineproto
 from rivulet.operators.points import current_points
 from rivulet.operators.preview import number_rows
-from rivulet.operators.sequences import next_in_order
+from rivulet.operators.sequences import next_in_order, segmented_running
 from rivulet.sources.points import SERIES
 from rivulet.sources.tables import read_table
 
@@ -123,6 +123,44 @@ def point_series_gaps(spark: SparkSession, base_dir: str, min_gap_seconds: int =
     )
 
 
+def points_on_grid(spark: SparkSession, base_dir: str, step_seconds: int = 600) -> DataFrame:
+    """Every series on one regular grid of times, the last known value carried forward.
+
+    Each point fills the grid times from its own up to the next point of its
+    series, so a long gap needs no look back, and a long series is spread over
+    many tasks.  A series starts at its first point and ends at its last.
+    """
+    stored = points_current_values(spark, base_dir).select(*SERIES, "value", F.unix_micros("time").alias("_us"))
+    stepped = next_in_order(stored, ["measurement", "word", "field"], "_us", "_next", chunk=86_400 * 1_000_000)
+    step = F.lit(step_seconds * 1_000_000)
+    first = F.col("_us") + F.pmod(-F.col("_us"), step)
+    last = F.coalesce(F.col("_next") - 1, F.col("_us"))
+    filled = stepped.where(first <= last).withColumn("_grid", F.explode(F.sequence(first, last, step)))
+    return filled.select(
+        "measurement", "field", "word", F.timestamp_micros("_grid").alias("time"), "value", F.col("time").alias("point_time")
+    )
+
+
+def point_limit_incidents(
+    spark: SparkSession, base_dir: str, measurement: str = "cpu-temp", limit: float = 50.0
+) -> DataFrame:
+    """Periods in which the values of a series stayed above ``limit``, however long the pauses between its points.
+
+    A point belongs to the incident named by how many points at or below the
+    limit came before it.  That count runs over a day of points in one task and
+    is carried from day to day, so an incident may last for many.
+    """
+    stored = points_current_values(spark, base_dir).where(F.col("measurement") == measurement)
+    marked = stored.select(
+        "field", "word", "time", "value", F.unix_micros("time").alias("_us"), F.when(F.col("value") > limit, 0).otherwise(1).alias("_calm")
+    )
+    day = F.floor(F.col("_us") / (86_400 * 1_000_000))
+    counted = segmented_running(marked, ["field", "word"], "_us", "_calm", "_before", day)
+    return counted.where("_calm = 0").groupBy("field", "word", "_before").agg(
+        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("points"), F.max("value").alias("peak")
+    ).drop("_before")
+
+
 # DuckDB SQL stating the results of the point jobs.
 POINTS_CURRENT_VALUES_SQL = """
 WITH timed AS (SELECT measurement, field, word, coalesce("time", written) AS "time", value, written FROM point_writes),
@@ -161,3 +199,22 @@ SELECT measurement, field, word, "time" AS last_before, next_after,
        (epoch_us(next_after) - epoch_us("time")) / 1000000.0 AS gap_seconds
 FROM stepped WHERE epoch_us(next_after) - epoch_us("time") > 600000000
 """
+
+POINTS_ON_GRID_SQL = f"""
+WITH stepped AS (
+  SELECT measurement, field, word, "time", value, epoch_us("time") AS us,
+         lead(epoch_us("time")) OVER (PARTITION BY measurement, word, field ORDER BY "time") AS next_us
+  FROM ({POINTS_CURRENT_VALUES_SQL})),
+filled AS (
+  SELECT *, unnest(range((us + 599999999) // 600000000 * 600000000, coalesce(next_us, us + 1), 600000000)) AS grid FROM stepped)
+SELECT measurement, field, word, make_timestamptz(grid) AS "time", value, "time" AS point_time FROM filled
+"""
+
+POINT_LIMIT_INCIDENTS_SQL = f"""
+WITH counted AS (
+  SELECT field, word, "time", value,
+         count(*) FILTER (WHERE value <= 50) OVER (PARTITION BY field, word ORDER BY "time") AS calm_before
+  FROM ({POINTS_CURRENT_VALUES_SQL}) WHERE measurement = 'cpu-temp')
+SELECT field, word, min("time") AS start_time, max("time") AS end_time, count(*)::BIGINT AS points, max(value) AS peak
+FROM counted WHERE value > 50 GROUP BY field, word, calm_before
+"""

@@ -17,8 +17,9 @@ from rivulet.operators.messages import dedupe_stream, distinct_records
 from rivulet.operators.sequences import prior_max_by_range
 from rivulet.operators.words import count_per_interval
 from rivulet.session import run_dir
+from rivulet.sources.shards import RecordedShards, shard_format
 from rivulet.sources.streams import recorded_stream
-from rivulet.sources.tables import RECORD_KEYS, read_table
+from rivulet.sources.tables import RECORD_KEYS, read_table, table_path
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.landing import land_distinct, read_landed
 from rivulet.streaming.sinks import PartialCounts
@@ -33,6 +34,14 @@ def shard_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed(spark, f"{out}/data").select("sequence_number", "shard_id", "partition_key", "arrival", "data")
 
 
+def shard_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every distinct record of a stream that reads each shard in its own task, from where it stopped."""
+    out = run_dir(spark, "shard-stream")
+    spark.dataSource.register(shard_format(RecordedShards(table_path(base_dir, "shard_records"))))
+    land_distinct(spark.readStream.format("shards").load(), SHARD_KEY, f"{out}/data", f"{out}/_checkpoint")
+    return read_landed(spark, f"{out}/data").select("sequence_number", "shard_id", "partition_key", "arrival", "data")
+
+
 def shard_word_count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per 1-second arrival batch of distinct, valid UTF-8 shard records.
 

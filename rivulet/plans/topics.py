@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.decode import format_micros, utf8_text
 from rivulet.operators import messages
-from rivulet.operators.messages import RECORD_ID, dedupe_stream, distinct_records, rows_where
-from rivulet.operators.sequences import next_in_order, prior_max
+from rivulet.operators.messages import RECORD_ID, distinct_records, rows_where
+from rivulet.operators.sequences import last_known, next_in_order, prior_max
 from rivulet.operators.sketches import quantile_estimates
 from rivulet.operators.words import count_per_interval, word_count
 from rivulet.session import run_dir
@@ -24,7 +24,8 @@ from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import COMPACT_EVERY, PointStore, as_points, point_columns
 from rivulet.sources.tables import ENVELOPE, read_table
 from rivulet.sources.topics import recorded_log_stream
-from rivulet.streaming.landing import land_distinct, read_landed
+from rivulet.streaming.landing import land_distinct, land_outcomes, read_landed, read_outcome
+from rivulet.streaming.offset_ranges import dedupe_by_ranges
 from rivulet.streaming.quarantine import split_each_batch
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import BatchFolders, PartialCounts
@@ -106,23 +107,19 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def ints_over_50(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-integer messages whose value exceeds 50, as the original text, from a stream.
 
-    Each micro-batch is split into the kept messages and a quarantine of the
-    malformed ones, so bad payloads never stop the stream.
+    Each micro-batch lands valid messages and a quarantine of the malformed
+    ones in one pass, so bad payloads never stop the stream.
     """
-    out = run_dir(spark, "ints-over-50")
-    kept = BatchFolders(spark, f"{out}/kept")
-    run_available(
-        _distinct_topic_stream(spark, base_dir, "rnd-int"),
-        f"{out}/_checkpoint",
-        foreach_batch=split_each_batch(
-            messages.decode_integers,
-            kept.write,
-            BatchFolders(spark, f"{out}/quarantine").write,
-            ["partition", "offset", F.col("text").alias("value")],
-            keep=F.col("number") > 50,
-        ),
-    )
-    return _read_batches(spark, kept, "partition int, offset bigint, value string")
+    decoded = messages.decode_integers(_distinct_topic_stream(spark, base_dir, "rnd-int"))
+    found = _landed_outcomes(spark, decoded.select("partition", "offset", "text", "number", "value", "reason"), "ints-over-50")
+    return found.where("number > 50").select("partition", "offset", F.col("text").alias("value"))
+
+
+def _landed_outcomes(spark: SparkSession, decoded: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Land a decoded stream, rejects in a folder of their own, and read back what was accepted."""
+    out = out or run_dir(spark, name)
+    land_outcomes(decoded, f"{out}/records", f"{out}/_checkpoint")
+    return read_outcome(spark, f"{out}/records", decoded.schema)
 
 
 def int_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,24 +134,36 @@ def int_pair_sums(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Malformed or empty messages go to a quarantine without stopping it.
     """
-    out = run_dir(spark, "int-pair-sums")
-    sums = BatchFolders(spark, f"{out}/sums")
-    run_available(
-        _distinct_topic_stream(spark, base_dir, "int-pairs"),
-        f"{out}/_checkpoint",
-        foreach_batch=split_each_batch(
-            messages.decode_int_arrays,
-            sums.write,
-            BatchFolders(spark, f"{out}/quarantine").write,
-            ["partition", "offset", "total"],
-        ),
-    )
-    return _read_batches(spark, sums, "partition int, offset bigint, total bigint")
+    decoded = messages.decode_int_arrays(_distinct_topic_stream(spark, base_dir, "int-pairs"))
+    found = _landed_outcomes(spark, decoded.select("partition", "offset", "total", "value", "reason"), "int-pair-sums")
+    return found.select("partition", "offset", "total")
 
 
-def _read_batches(spark: SparkSession, folders: BatchFolders, schema: str) -> DataFrame:
-    """Rows landed in batch folders (empty, with ``schema``, before the first batch)."""
-    return folders.read(schema).select(*[field.split()[0] for field in schema.split(",")])
+def readings_to_table(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """One table of node readings from the four numeric topics, read as a stream.
+
+    Records that fail to decode land beside it, with their payload and reason.
+    With the same ``out`` a later run goes on where the last one stopped.
+    """
+    log = recorded_log_stream(spark, base_dir).where(F.col("topic").isin("rnd-int", "int-pairs", "sine-wave", "sine-json"))
+    decoded = messages.decode_readings(dedupe_by_ranges(log, ["topic", "partition"]))
+    decoded = decoded.select(*RECORD_ID, "node", F.col("reading_time").alias("time"), "reading", "value", "reason")
+    return _landed_outcomes(spark, decoded, "readings", out).select(*RECORD_ID, "node", "time", "reading")
+
+
+def lines_with_last_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every text message with the latest sine reading that its node had sent by then.
+
+    Nodes are compared by their raw message key.  Of readings with one time the
+    one of the greater partition counts, then of the greater offset.
+    """
+    lines = _log(spark, base_dir, "text-lines").select("key", "partition", "offset", "timestamp", utf8_text("value").alias("line"))
+    decoded = messages.decode_decimals(_log(spark, base_dir, "sine-wave")).select("key", *RECORD_ID, "timestamp", "number", "reason")
+    readings = _once(rows_where(decoded, F.col("reason").isNull())).select("key", "timestamp", "partition", "offset", "number")
+    found = last_known(_once(lines.where(F.col("line").isNotNull())), readings, ["key"], "timestamp", ["partition", "offset"])
+    return found.select(
+        "partition", "offset", "timestamp", "line", F.col("last.number").alias("reading"), F.col("last.timestamp").alias("reading_time")
+    )
 
 
 def payload_quarantine(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
@@ -176,8 +185,8 @@ def sine_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_topic_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
-    """The recorded log of one topic as a stream, redelivered records dropped (identities kept in state)."""
-    return dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == topic), RECORD_ID)
+    """The recorded log of one topic as a stream, redelivered records dropped."""
+    return dedupe_by_ranges(recorded_log_stream(spark, base_dir).where(F.col("topic") == topic), ["topic", "partition"])
 
 
 def _stream_points(spark: SparkSession, base_dir: str, topic: str, decode, time: str, name: str, out: str | None) -> DataFrame:
@@ -292,12 +301,14 @@ def topic_offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every distinct record of the log once, envelope unchanged, through a checkpointed stream.
 
-    The checkpoint holds the consumed positions and the record identities
+    The checkpoint holds the consumed positions and the ranges of offsets
     already landed; the file sink commits each batch once, so a restart
     neither loses nor repeats records.
     """
     out = run_dir(spark, "topic-ingest")
-    land_distinct(recorded_log_stream(spark, base_dir), RECORD_ID, f"{out}/data", f"{out}/_checkpoint")
+    land_distinct(
+        recorded_log_stream(spark, base_dir), ["topic", "partition"], f"{out}/data", f"{out}/_checkpoint", dedupe=dedupe_by_ranges
+    )
     return read_landed(spark, f"{out}/data").select(*ENVELOPE.fieldNames())
 
 
@@ -310,7 +321,7 @@ def topic_lines_running_word_count(spark: SparkSession, base_dir: str, compact_e
     """
     out = run_dir(spark, "topic-running-count")
     table = KeyedTable(spark, keys=["word"], path=f"{out}/table")
-    records = dedupe_stream(recorded_log_stream(spark, base_dir).where(F.col("topic") == "text-lines"), RECORD_ID)
+    records = _distinct_topic_stream(spark, base_dir, "text-lines")
     lines = records.select(utf8_text("value").alias("value")).where(F.col("value").isNotNull())
     upsert = table.foreach_batch(compact_every=compact_every)
     run_available(word_count(lines), f"{out}/_checkpoint", foreach_batch=upsert, output_mode="update")
@@ -399,7 +410,7 @@ WHERE len(es) > 0
                                           AND json_type(e -> '$.randomInt') IN ('BIGINT', 'UBIGINT'), false)))
 """
 
-_DECIMAL_RE = r"' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *'"
+_DECIMAL_RE = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 SINE_RECORDS_TO_POINTS_SQL = f"""
 WITH {_DISTINCT},
@@ -465,3 +476,17 @@ SELECT topic, "partition", "offset" + 1 AS first_missing, next_offset - 1 AS las
        (next_offset - "offset" - 1)::BIGINT AS missing
 FROM stepped WHERE next_offset > "offset" + 1
 """
+
+LINES_WITH_LAST_READING_SQL = f"""
+WITH {_DISTINCT},
+lines AS (SELECT key, "partition", "offset", "timestamp", try(decode(value)) AS line FROM distinct_records
+          WHERE topic = 'text-lines' AND try(decode(value)) IS NOT NULL),
+texts AS (SELECT key, "partition", "offset", "timestamp", try(decode(value)) AS t FROM distinct_records
+          WHERE topic = 'sine-wave' AND key IS NOT NULL),
+readings AS (SELECT *, try_cast(trim(t) AS DOUBLE) AS reading FROM texts
+             WHERE regexp_full_match(t, {_DECIMAL_RE}) AND isfinite(try_cast(trim(t) AS DOUBLE))),
+latest AS (SELECT * FROM readings
+           QUALIFY row_number() OVER (PARTITION BY key, "timestamp" ORDER BY "partition" DESC, "offset" DESC) = 1)
+SELECT l."partition", l."offset", l."timestamp", l.line, r.reading, r."timestamp" AS reading_time
+FROM lines l ASOF LEFT JOIN latest r ON l.key = r.key AND l."timestamp" >= r."timestamp"
+"""

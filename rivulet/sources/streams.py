@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from rivulet.sources.tables import AGENT_EVENTS, SCHEMAS, pin_settings, table_path
 
+# A backlog is taken in micro-batches of this size.
+BATCH_BYTES = 64 << 30
+
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 1, partitions: int | None = None) -> DataFrame:
     """Ticks ``timestamp, value`` from a rate source, ``value`` counting from 0."""
@@ -78,9 +81,12 @@ def recorded_stream(
     name: str,
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> DataFrame:
     """The landed table ``name`` under ``base_dir`` read as a stream of its Parquet files.
 
+    A micro-batch takes files of about ``max_bytes_per_trigger``, or a number of files if one is given.
+
     A table stored as a single file is streamed from its folder with a name
     filter, since a file stream watches folders.
     """
@@ -89,6 +95,8 @@ def recorded_stream(
     reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base_dir)
     return reader.option("pathGlobFilter", "*.parquet").parquet(path)

@@ -27,6 +27,7 @@ def start(
     available_now: bool = False,
     query_name: str | None = None,
     options: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` into a batch function, a file sink at ``path``, the console or another sink format.
 
@@ -34,6 +35,7 @@ def start(
     ``processing_time`` (such as ``"5 seconds"``) sets the batch interval.
     ``options`` go to the sink, e.g. ``{"kafka.bootstrap.servers": ..., "topic": ...}``
     with ``fmt="kafka"`` to publish a stream with ``key``/``value`` columns.
+    ``partition_by`` names the columns that a file sink makes folders of.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
@@ -51,6 +53,8 @@ def start(
         return writer.start()
     if path is None:
         raise ValueError("give a batch function or an output path")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.option("path", path).start()
 
 

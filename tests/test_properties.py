@@ -99,10 +99,10 @@ def _python_integer(text: str):
 
 
 def _python_decimal(text: str):
-    """The decimal rule in plain Python: sign, digits, optional fraction and exponent, finite."""
+    """The decimal rule in plain Python: sign, digits with at most one point, optional exponent, finite."""
     import re
 
-    if not re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", text):
+    if not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
         return None
     value = float(text.strip(" "))
     return value if math.isfinite(value) else None
@@ -113,7 +113,7 @@ def test_number_rules_agree_with_python(spark):
 
     rng = random.Random(5)
     texts = [_random_text(rng, "0123456789 +-.eE_x") for _ in range(4000)]
-    texts += ["9" * 19, "9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e400", " 051 "]
+    texts += ["9" * 19, "9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e400", " 051 ", "5.", ".5", "-.5e3", "5.e1", ".", "-.", ".e1", "1.2.3"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", parse_integer_text("t").alias("i"), parse_decimal_text("t").alias("d")).collect()
     assert [r.t for r in rows if r.i != _python_integer(r.t)] == []
