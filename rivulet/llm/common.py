@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rivulet.session import run_dir
 
 WHITE_SPACE = " \t\n\u000b\f\r"
+_SLICE = 256
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -48,15 +50,26 @@ def text_blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, li
     Arrays of several bytes a character are then built for one run at a time.
     """
     texts, first, held = [], 0, 0
-    for row, value in enumerate(binary_column(column)):
-        data = value.as_py()
-        if texts and held + len(data) > size:
-            yield first, texts
-            texts, first, held = [], row, 0
-        texts.append(data)
-        held += len(data)
+    for at in range(0, len(column), _SLICE):
+        for row, value in enumerate(binary_column(column.slice(at, _SLICE)), at):
+            data = value.as_py()
+            if texts and held + len(data) > size:
+                yield first, texts
+                texts, first, held = [], row, 0
+            texts.append(data)
+            held += len(data)
     if texts:
         yield first, texts
+    del texts
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which Python workers would keep while they wait for the next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def loads(buffer: np.ndarray, kind: str) -> np.ndarray:

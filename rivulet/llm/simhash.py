@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rivulet.llm.common import binary_column, staged
+from rivulet.llm.common import staged, text_blocks
 from rivulet.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -56,7 +56,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS, seed: int = 42) -> in
 @F.arrow_udf(LongType())
 def fingerprints(texts: pa.Array) -> pa.Array:
     """The fingerprint of every text; a null is an empty text."""
-    return pa.array((fingerprint(t.as_py()) for t in binary_column(texts)), pa.int64(), size=len(texts))
+    return pa.array((fingerprint(t) for _, block in text_blocks(texts) for t in block), pa.int64(), size=len(texts))
 
 
 def tile_links(cells: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
