@@ -2,9 +2,10 @@
 
 Likeness is the mean over a document's hashed one- and two-word grams of the
 log ratio between two multinomials: one counted over trusted documents, one
-over the whole corpus.  Every distinct gram has its own count, so rare words
-weigh in corpora of any size.  Every document below the threshold is turned away;
-nothing is drawn at random.
+over the whole corpus.  Grams are hashed into buckets, whose number grows with
+the corpus up to ``MOST_BUCKETS``, so the ratios fit into every task's memory
+and no gram is shuffled but as a count.  Every document below the threshold is
+turned away; nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import staged, words_of
 
-COMMON_GRAMS = 10_000
+BLOCK = 1 << 10
+BYTES_A_BUCKET = 16
+MOST_BUCKETS = 1 << 20
 LEAST_LIKENESS = -0.25
 
 
@@ -28,48 +31,55 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def gram_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` and the hash of a ``gram``, for every word of the texts and every word with the one after it."""
-    grams = worked_out(
-        word_hashes(F.col("text")),
-        lambda w: F.concat(w, F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))),
-    )
-    return docs.select(*columns, F.explode(grams).alias("gram"))
+def gram_buckets(words: Column, buckets: int) -> Column:
+    """The bucket of every word, and of every word with the one after it, from the hashes of the words."""
+
+    def bucket(gram: Column) -> Column:
+        return gram.bitwiseAND(F.lit(buckets - 1)).cast("int")
+
+    return F.concat(F.transform(words, bucket), F.transform(words, lambda w, i: bucket(F.xxhash64(w, F.get(words, i + 1)))))
+
 
+def bucket_number(docs: DataFrame) -> int:
+    """A power of two: a bucket for every ``BYTES_A_BUCKET`` bytes of text, ``MOST_BUCKETS`` at most (4 MB of ratios)."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_BUCKETS, max(BLOCK, 1 << (size // BYTES_A_BUCKET).bit_length()))
 
-def likeness_model(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``gram, ratio, common`` of every gram that ``docs`` hold twice or more; others have a ratio of zero.
+
+def likeness_model(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """One row: ``ratios``, the log ratio of every bucket.
 
     ``trusted`` holds ``doc_id``; all of them form the target.  The corpus counts cover all of ``docs``
     and are scaled to the size of the target, then both are smoothed by one.
-    Fewer than ``COMMON_GRAMS`` grams are common: each is more than that part of all.
     """
-    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
-    grams = gram_rows(docs.join(known, "doc_id", "left"), "trusted")
-    counts = grams.groupBy("gram").agg(F.count("*").alias("every"), F.count("trusted").alias("target"))
-    # Grams found once share a row without a gram, for the totals.
-    several = F.when(F.col("every") > 1, F.col("gram")).alias("gram")
-    counts = staged(counts.groupBy(several).agg(F.sum("every").alias("every"), F.sum("target").alias("target")), "gram-counts")
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("known", F.lit(1))
+    grams = (
+        docs.select("doc_id", "text")
+        .join(known, "doc_id", "left")
+        .select("known", F.explode(worked_out(word_hashes(F.col("text")), lambda w: gram_buckets(w, buckets))).alias("bucket"))
+    )
+    counts = staged(grams.groupBy("bucket").agg(F.count("*").alias("every"), F.count("known").alias("target")), "gram-counts")
     n, m = counts.agg(F.sum("every"), F.sum("target")).first()
     # The occurrence that is judged is no evidence itself: a gram found once in the corpus says nothing.
     expected = (F.col("every") - 1) * F.lit((m or 0) / (n or 1))
-    return counts.where("gram is not null").select(
-        "gram",
-        (F.log(F.col("target") + 1) - F.log(expected + 1)).cast("float").alias("ratio"),
-        (F.col("every") * COMMON_GRAMS > F.lit(n or 0)).alias("common"),
-    )
+    ratio = (F.log(F.col("target") + 1) - F.log(expected + 1)).cast("float")
+    every_bucket = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
 
+    def in_order(key: str, value: str) -> Column:
+        return F.transform(F.sort_array(F.collect_list(F.struct(key, value))), lambda x: x[value])
 
-def likeness(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``key, likeness`` of every text with words; ``docs`` has ``key, text``.
+    return (
+        every_bucket.join(counts, "bucket", "left")
+        .select("bucket", F.coalesce(ratio, F.lit(0).cast("float")).alias("ratio"))
+        .groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(in_order("bucket", "ratio").alias("part"))
+        .agg(F.flatten(in_order("block", "part")).alias("ratios"))
+    )
 
-    Common grams meet their ratios without a shuffle, so no task gets all rows of one.
-    """
-    grams = gram_rows(docs, "key")
-    common = F.broadcast(model.where("common").select("gram", "ratio"))
-    rare = grams.join(common, "gram", "left_anti").join(model.where("not common").select("gram", "ratio").hint("shuffle_hash"), "gram", "left")
-    ratios = grams.join(common, "gram").select("key", "ratio").union(rare.select("key", F.coalesce("ratio", F.lit(0.0)).alias("ratio")))
-    return ratios.groupBy("key").agg(F.avg("ratio").alias("likeness"))
+
+def mean_ratio(buckets: Column, ratios: Column) -> Column:
+    """The mean of the ratios of a text's grams; without any, zero."""
+    total = F.aggregate(buckets, F.lit(0.0), lambda a, b: a + F.get(ratios, b))
+    return F.coalesce(F.try_divide(total, F.size(buckets)), F.lit(0.0))
 
 
 def repeated_words(words: Column) -> Column:
@@ -77,7 +87,7 @@ def repeated_words(words: Column) -> Column:
 
     ``words`` are hashes.  In a text with repeated windows each becomes one
     long: as much of its hash as leaves room for its place.  Once sorted,
-    repeated windows stand next to each other.  A repeated window covers three
+    repeated windows stand next to each other, where whole hashes are compared.  A repeated window covers three
     words less what the one before it covers.
     """
 
@@ -100,14 +110,14 @@ def covered_words(windows: Column) -> Column:
 
     def repeated(s: Column, b: Column) -> Column:
         mask = shifted("shiftleft", F.lit(1).cast("long"), b) - 1
-        equal = F.transform(
-            s,
-            lambda x, k: F.when(
-                (shifted("shiftright", x.bitwiseXOR(F.get(s, k + 1)), b) == 0)
-                | (shifted("shiftright", x.bitwiseXOR(F.get(s, k - 1)), b) == 0),
-                x.bitwiseAND(mask),
-            ),
-        )
+
+        def same(x: Column, y: Column) -> Column:
+            def window(z: Column) -> Column:
+                return F.get(windows, z.bitwiseAND(mask).cast("int"))
+
+            return (shifted("shiftright", x.bitwiseXOR(y), b) == 0) & (window(x) == window(y))
+
+        equal = F.transform(s, lambda x, k: F.when(same(x, F.get(s, k + 1)) | same(x, F.get(s, k - 1)), x.bitwiseAND(mask)))
         return F.sort_array(F.array_compact(equal))
 
     def union(places: Column) -> Column:
@@ -133,29 +143,27 @@ def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\u000b\f\r")) != "")
-    # Rows with one key have one text, and so one likeness.
-    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    likenesses = likeness(docs, likeness_model(docs, trusted))
+    buckets = bucket_number(docs)
+    ratios = likeness_model(docs, trusted, buckets).scalar()
     by_words = worked_out(
         word_hashes(F.col("text")),
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             repeated_words(w).alias("n_repeat_words"),
+            mean_ratio(gram_buckets(w, buckets), F.col("ratios")).alias("likeness"),
         ),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        docs.select(
-            "key",
+        docs.select("doc_id", "text", ratios.alias("ratios"))
+        .select(
             "doc_id",
             by_words.alias("by_words"),
             (F.length(text) - F.regexp_count(text, F.lit("[ \t-\r]"))).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             worked_out(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         )
-        .select("key", "doc_id", "by_words.*", "word_chars", "n_symbols", "n_dup_lines")
-        .join(likenesses, "key", "left")
-        .withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
+        .select("doc_id", "by_words.*", "word_chars", "n_symbols", "n_dup_lines")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= LEAST_LIKENESS))
         .select(
