@@ -111,34 +111,64 @@ def _anchor_lists(buckets: int):
     return lists
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document the anchors of the partition that another one has too, and which of them are common.
+def _shared_anchors(blocks: int):
+    """The anchors of a bucket that several documents have, packed for every block of documents.
 
     A common anchor has more than ``COMMON`` stretches.  It is given as half of
     its bits and its bucket, which is what was counted, so all documents agree.
     """
+
+    def shared_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for batch in batches for r in batch.to_pylist()]
+        for bucket in sorted({r["bucket"] for r in rows}):
+            own = [r for r in rows if r["bucket"] == bucket]
+            join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in own), kind)
+            anchors, counts, keys = join("anchors", "<u4"), join("counts", "<u4"), join("keys", "<i8")
+            doc = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
+            order = np.argsort(anchors, kind="stable")
+            first = np.flatnonzero(np.diff(anchors[order].astype(np.int64), prepend=-1))
+            many = np.minimum.reduceat(doc[order], first) != np.maximum.reduceat(doc[order], first) if len(first) else first > 0
+            times = np.diff(first, append=len(order))
+            shared = np.zeros(len(anchors), bool)
+            shared[order] = np.repeat(many, times)
+            common = anchors[order][first[many & (times > COMMON)]]
+            doc, anchors = doc[shared], anchors[shared]
+            block = (keys.view(np.uint64) % np.uint64(blocks)).astype(np.int64)[doc]
+            order = np.argsort(block, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
+                present, counts = np.unique(doc[part], return_counts=True)
+                held = np.isin(anchors[part], common)
+                packed = keys[present], counts.astype("<u4"), anchors[part], keys[doc[part[held]]], _code(anchors[part[held]], bucket)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(block[part[0]])]), *(pa.array([x.tobytes()]) for x in packed)],
+                    ["block", "keys", "counts", "anchors", "common_keys", "common"],
+                )
+
+    return shared_in
+
+
+def _code(halves: np.ndarray, bucket: int) -> np.ndarray:
+    """Half of an anchor's bits and the bucket that it was counted in."""
+    return (halves.astype("<u8") << np.uint64(32)) + np.uint64(bucket)
+
+
+def _anchors_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row a document, with its shared anchors of all buckets and which of them are common."""
     rows = [r for batch in batches for r in batch.to_pylist()]
-    for bucket in sorted({r["bucket"] for r in rows}):
-        own = [r for r in rows if r["bucket"] == bucket]
+    for block in sorted({r["block"] for r in rows}):
+        own = [r for r in rows if r["block"] == block]
         join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in own), kind)
-        anchors, counts, keys = join("anchors", "<u4"), join("counts", "<u4"), join("keys", "<i8")
-        doc = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
-        order = np.argsort(anchors, kind="stable")
-        first = np.flatnonzero(np.diff(anchors[order].astype(np.int64), prepend=-1))
-        many = np.minimum.reduceat(doc[order], first) != np.maximum.reduceat(doc[order], first) if len(first) else first > 0
-        shared = np.zeros(len(anchors), bool)
-        shared[order] = np.repeat(many, np.diff(first, append=len(order)))
-        times = np.diff(first, append=len(order))
-        common = (anchors[order][first[many & (times > COMMON)]].astype("<u8") << np.uint64(32)) + np.uint64(bucket)
-        present, counts = np.unique(doc[shared], return_counts=True)
-        data, cuts = anchors[shared].tobytes(), 4 * np.concatenate([[0], np.cumsum(counts)])
-        held = [b""] * len(present)
-        if len(common):
-            halves = (common >> np.uint64(32)).astype("<u4")
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                held[k] = common[np.isin(halves, np.frombuffer(data[a:b], "<u4"))].tobytes()
+        keys = np.repeat(join("keys", "<i8"), join("counts", "<u4"))
+        present = np.unique(keys)
+
+        def by_document(owners: np.ndarray, values: np.ndarray) -> pa.Array:
+            order = np.argsort(owners, kind="stable")
+            cuts = values.itemsize * np.searchsorted(owners[order], present)
+            data = values[order].tobytes()
+            return pa.array([data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])], pa.binary())
+
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[present]), pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array(held, pa.binary())],
+            [pa.array(present), by_document(keys, join("anchors", "<u4")), by_document(join("common_keys", "<i8"), join("common", "<u8"))],
             ["key", "shared", "common"],
         )
 
@@ -152,7 +182,7 @@ def _shared_stretches(buckets: int, lists: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, keys = batch["doc"].to_numpy(), batch["key"].to_numpy()
-            shared = [np.frombuffer(b"".join(x), "<u4") for x in batch["shared"].to_pylist()]
+            shared = [np.frombuffer(x, "<u4") for x in batch["shared"].to_pylist()]
             found, texts = [], []
             for rows, offsets, parts in segments(batch["data"]):
                 anchor, part, start, count, data = stretches(parts)
@@ -170,7 +200,7 @@ def _shared_stretches(buckets: int, lists: int):
                 found.append(own)
                 texts.append(text)
             if found:
-                common = np.unique(np.frombuffer(b"".join(c for x in batch["common"].to_pylist() for c in x), "<u8"))
+                common = np.unique(np.frombuffer(b"".join(batch["common"].to_pylist()), "<u8"))
                 found, texts, _ = _copies(np.concatenate(found), np.concatenate(texts))
                 yield from _packed(*_dealt_on(found, texts, common, lists), buckets)
 
@@ -335,9 +365,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows with one id leave each other alone.  Null texts are empty.  Repeated
     rows each get a row.
     """
-    dealt = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     lists = size // TEXT_TOGETHER + 1
+    dealt = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * lists)
     texts = docs.select(
         F.xxhash64("doc_id", "text").alias("key"),
         "doc_id",
@@ -348,8 +378,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         texts.select("key", "data")
         .mapInArrow(_anchor_lists(lists), "bucket long, anchors binary, counts binary, keys binary")
         .repartition(lists, "bucket")
-        .mapInArrow(_shared_anchors, "key long, shared binary, common binary")
-        .groupBy("key").agg(F.collect_list("shared").alias("shared"), F.collect_list("common").alias("common"))
+        .mapInArrow(_shared_anchors(lists), "block long, keys binary, counts binary, anchors binary, common_keys binary, common binary")
+        .repartition(lists, "block")
+        .mapInArrow(_anchors_by_document, "key long, shared binary, common binary")
     )
     removed = (
         texts.join(shared, "key")

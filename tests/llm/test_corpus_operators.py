@@ -6,6 +6,7 @@ All texts, numbers and addresses here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -91,12 +92,13 @@ def test_a_passage_of_very_many_documents_is_dealt_out():
     keys = np.arange(len(texts))
     batches = [pa.RecordBatch.from_arrays([pa.array(k), pa.array(k), pa.array([texts[i] for i in k])], ["key", "doc", "data"]) for k in np.array_split(keys, 6)]
     shared = {}
-    for batch in repeated_passages._shared_anchors(repeated_passages._anchor_lists(1)(iter(batches))):
+    lists = repeated_passages._anchor_lists(1)(iter(batches))
+    for batch in repeated_passages._anchors_by_document(repeated_passages._shared_anchors(3)(lists)):
         for r in batch.to_pylist():
             shared[r["key"]] = r
     joined = batches
     for name in ("shared", "common"):
-        joined = [b.append_column(name, pa.array([[shared[k][name]] for k in b["key"].to_pylist()])) for b in joined]
+        joined = [b.append_column(name, pa.array([shared[k][name] for k in b["key"].to_pylist()])) for b in joined]
     packed = pa.Table.from_batches(repeated_passages._shared_stretches(16, 1)(iter(joined)))
     unpack = zstandard.ZstdDecompressor().decompress
     rows = Counter()
@@ -320,3 +322,15 @@ def test_neighbours_against_brute_force(spark):
         assert len(by_query[query]) == 20
     assert set(by_query) == set(range(0, 600, 20)) and hits / 600 >= 0.9
     assert len(graph_index.build(vectors[:1]).search(vectors[:3], 1)[0]) == 3
+
+
+def test_likeness_is_the_mean_log_ratio_of_counts(spark):
+    texts = ["a b a", "a c", "b b b b", None, ""]
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, trusted boolean")
+    grams = [[*(t or "").split(), *zip((t or "").split(), [*(t or "").split()[1:], None])] for t in texts]
+    every, target = Counter(g for x in grams for g in x), Counter(g for x in grams[:2] for g in x)
+    scale = target.total() / every.total()
+    expected = [sum(math.log((target[g] + 1) / ((every[g] - 1) * scale + 1)) for g in x) / (len(x) or 1) for x in grams]
+    judged = quality_rules.judged(docs, docs.where("doc_id < 2").select("doc_id"))
+    found = [r.likeness for r in judged.orderBy("doc_id").collect()]
+    assert found == pytest.approx(expected, abs=1e-6)
