@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import staged, words_of
 
 BLOCK = 1 << 10
-BYTES_A_BUCKET = 16
-MOST_BUCKETS = 1 << 20
+BYTES_A_BUCKET = 4
+MOST_BUCKETS = 1 << 21
 LEAST_LIKENESS = -0.25
 
 
@@ -32,16 +32,22 @@ def word_hashes(text: Column) -> Column:
 
 
 def gram_buckets(words: Column, buckets: int) -> Column:
-    """The bucket of every word, and of every word with the one after it, from the hashes of the words."""
+    """The bucket of every word, and of every word with the one after it, from the hashes of the words.
+
+    Pairs have a half of the buckets to themselves.  Most are rare, and would
+    hide rare words that they share a bucket with.
+    """
+    half = buckets // 2
 
     def bucket(gram: Column) -> Column:
-        return gram.bitwiseAND(F.lit(buckets - 1)).cast("int")
+        return gram.bitwiseAND(F.lit(half - 1)).cast("int")
 
-    return F.concat(F.transform(words, bucket), F.transform(words, lambda w, i: bucket(F.xxhash64(w, F.get(words, i + 1)))))
+    pairs = F.transform(words, lambda w, i: bucket(F.xxhash64(w, F.get(words, i + 1))) + half)
+    return F.concat(F.transform(words, bucket), pairs)
 
 
 def bucket_number(docs: DataFrame) -> int:
-    """A power of two: a bucket for every ``BYTES_A_BUCKET`` bytes of text, ``MOST_BUCKETS`` at most (4 MB of ratios)."""
+    """A power of two: a bucket for every ``BYTES_A_BUCKET`` bytes of text, ``MOST_BUCKETS`` at most (8 MB of ratios)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return min(MOST_BUCKETS, max(BLOCK, 1 << (size // BYTES_A_BUCKET).bit_length()))
 
