@@ -18,6 +18,7 @@ from rivulet.llm.common import staged, words_of
 BLOCK = 1 << 10
 BYTES_A_BUCKET = 4
 MOST_BUCKETS = 1 << 21
+BROADCAST_IDS = 1 << 20
 LEAST_LIKENESS = -0.25
 
 
@@ -58,7 +59,10 @@ def likeness_model(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFra
     ``trusted`` holds ``doc_id``; all of them form the target.  The corpus counts cover all of ``docs``
     and are scaled to the size of the target, then both are smoothed by one.
     """
-    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("known", F.lit(1))
+    known = staged(trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("known", F.lit(1)), "trusted")
+    # Up to this many ids (about 20 MB) go to every executor; with more, the texts are shuffled to meet them.
+    if known.count() <= BROADCAST_IDS:
+        known = F.broadcast(known)
     grams = (
         docs.select("doc_id", "text")
         .join(known, "doc_id", "left")
