@@ -70,11 +70,17 @@ def running_totals_per_interval(
 
     The count is the word's occurrences over all lines up to the end of that
     interval: what an update-mode running count emits when each interval is
-    one micro-batch.  Counts are first reduced to one row per (interval, word);
-    the running sum per word is a segmented scan over days, so a word seen in
+    one micro-batch.
+    """
+    return totals_so_far(count_per_interval(lines, time_col, seconds, text_col))
+
+
+def totals_so_far(per_interval: DataFrame) -> DataFrame:
+    """Running totals of counts that restart in every interval, one row per (``batch_start``, ``word``).
+
+    The running sum per word is a segmented scan over days, so a word seen in
     every interval is summed by many tasks.
     """
-    per_interval = count_per_interval(lines, time_col, seconds, text_col)
     day = F.date_trunc("day", "batch_start")
     running = segmented_running(per_interval, ["word"], "batch_start", "count", "running", day, how="sum")
     return running.select("batch_start", "word", F.col("running").cast("bigint").alias("count"))

@@ -24,7 +24,7 @@ from rivulet.sources.streams import recorded_stream
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import Snapshot
-from rivulet.streaming.word_counts import interval_history_each_batch
+from rivulet.streaming.word_counts import IntervalHistory
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,17 +64,16 @@ def socket_word_count_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def socket_word_count_history(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Every changed running count stored as a history row under an id of (batch, word).
 
-    The lines are read as a stream, ``max_files`` files a micro-batch (all at
-    once by default); each appends the counts it changed to a keyed table on
-    ``id``.  The id depends only on the batch and the word, so replaying a
-    micro-batch rewrites its rows instead of adding any.
+    The lines are read as a stream, ``max_files`` files a micro-batch (the
+    stream's default if not given); each appends what it counted to a keyed
+    table.  Lines may come late or in any order, and replaying a micro-batch
+    rewrites its rows instead of adding any.
     """
     out = run_dir(spark, "word-count-history")
-    table = KeyedTable(spark, keys=["id"], path=f"{out}/table")
-    history = interval_history_each_batch(table, Snapshot(spark, f"{out}/totals"), "received", 1)
+    history = IntervalHistory(KeyedTable(spark, keys=IntervalHistory.KEYS, path=f"{out}/table"), "received", 1)
     stream = recorded_stream(spark, base_dir, "socket_lines", max_files_per_trigger=max_files)
-    run_available(stream, f"{out}/_checkpoint", foreach_batch=history)
-    return table.read().select("batch_start", "word", "count", "id")
+    run_available(stream, f"{out}/_checkpoint", foreach_batch=history.write)
+    return history.read()
 
 
 def socket_word_count_points(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -124,11 +124,6 @@ class Snapshot:
         """Keep the complete result of one micro-batch."""
         self.folders.write(complete, batch_id)
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The complete result of the newest micro-batch before ``batch_id``, if there is one."""
-        batches = [b for b in finished_folders(self.folders.spark, self.folders.root, _BATCH) if b < batch_id]
-        return self.folders.spark.read.parquet(_batch_path(self.folders.root, batches[-1])) if batches else None
-
     def read(self) -> DataFrame:
         """The complete result of the newest micro-batch."""
         batches = finished_folders(self.folders.spark, self.folders.root, _BATCH)

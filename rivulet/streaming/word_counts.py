@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.ids import row_id
-from rivulet.operators.words import running_totals_per_interval, word_count
+from rivulet.operators.words import count_per_interval, totals_so_far, word_count
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
-from rivulet.streaming.sinks import Snapshot
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -55,28 +54,31 @@ def history_each_batch(table: KeyedTable) -> BatchWriter:
     return run
 
 
-def interval_history_each_batch(table: KeyedTable, totals: Snapshot, time_col: str, seconds: int) -> BatchWriter:
-    """A ``foreachBatch`` function storing the running total of every word seen in an interval, under their id.
+class IntervalHistory:
+    """The running total of every word at the end of every interval that has it, whatever order lines come in.
 
-    ``totals`` keeps each word's total after every micro-batch, for the next
-    one to start from.  Lines must arrive in order of their interval; an
-    interval that goes on in the next micro-batch has its totals replaced.  A
-    batch that runs again starts from the same totals and rewrites its rows.
+    ``table`` is keyed on ``id``, which stands for an interval and a word, and
+    on ``part``, the micro-batch.  Each micro-batch stores only what it counted
+    itself, so none reads what others wrote, a late line adds to its own
+    interval and a batch that runs again replaces its rows.  Totals are worked
+    out on reading.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        changes, now = running_totals_per_interval(batch, time_col, seconds), word_count(batch)
-        before = totals.before(batch_id)
-        if before is not None:
-            earlier = before.withColumnRenamed("count", "earlier")
-            count = (F.col("count") + F.coalesce("earlier", F.lit(0))).alias("count")
-            changes = changes.join(earlier, "word", "left").select("batch_start", "word", count)
-            now = now.unionByName(before).groupBy("word").agg(F.sum("count").alias("count"))
-        rows = changes.select("batch_start", "word", "count", row_id(F.col("batch_start"), F.col("word")).alias("id"))
-        table.upsert(rows, batch_id)
-        totals.write(now, batch_id)
+    KEYS = ["id", "part"]
 
-    return run
+    def __init__(self, table: KeyedTable, time_col: str, seconds: int) -> None:
+        self.table, self.time_col, self.seconds = table, time_col, seconds
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the counts of one micro-batch."""
+        counts = count_per_interval(batch, self.time_col, self.seconds)
+        part = F.lit(batch_id).cast("bigint").alias("part")
+        self.table.upsert(counts.select(row_id(F.col("batch_start"), F.col("word")).alias("id"), part, *counts.columns), batch_id)
+
+    def read(self) -> DataFrame:
+        """``batch_start, word, count, id``: the history as of the last micro-batch."""
+        counts = self.table.read().groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
+        return totals_so_far(counts).select("batch_start", "word", "count", row_id(F.col("batch_start"), F.col("word")).alias("id"))
 
 
 def points_each_batch(store: PointStore, measurement: str = "wordcount", field: str = "count") -> BatchWriter:

@@ -51,12 +51,11 @@ def test_history_is_the_same_in_one_batch_and_in_several(spark):
     from datetime import datetime, timedelta, timezone
 
     from rivulet.sources.tables import SOCKET_LINES
-    from rivulet.streaming.sinks import Snapshot
-    from rivulet.streaming.word_counts import interval_history_each_batch
+    from rivulet.streaming.word_counts import IntervalHistory
 
-    # Lines made up for the test; the second second is cut by a file's end.
+    # Lines made up for the test; the second second is cut by a file's end, and the last file comes late.
     base, start = tempfile.mkdtemp(prefix="lines-"), datetime(2024, 1, 1, tzinfo=timezone.utc)
-    lines = [[(0, "red blue"), (1.0, "red")], [(1.5, "red green"), (2, "blue")], [(4.5, "red  red")]]
+    lines = [[(0, "red blue"), (1.0, "red")], [(1.5, "red green"), (2, "blue")], [(4.5, "red  red")], [(0.5, "red blue"), (3, "blue")]]
     files = [[(start + timedelta(seconds=after), text) for after, text in own] for own in lines]
     for rows in files:
         spark.createDataFrame(rows, SOCKET_LINES).coalesce(1).write.mode("append").parquet(f"{base}/socket_lines.parquet")
@@ -67,11 +66,13 @@ def test_history_is_the_same_in_one_batch_and_in_several(spark):
         assert sorted(tuple(r)[:3] for r in history.collect()) == expected
 
     root = tempfile.mkdtemp(prefix="replay-")
-    table = KeyedTable(spark, keys=["id"], path=f"{root}/table")
-    write = interval_history_each_batch(table, Snapshot(spark, f"{root}/totals"), "received", 1)
-    for batch_id in (0, 1, 1, 2, 2):
-        write(spark.createDataFrame(files[batch_id], SOCKET_LINES), batch_id)
-    assert sorted((r.batch_start, r.word, r["count"]) for r in table.read().collect()) == expected
+    for order in ((0, 1, 1, 2, 2, 3), (3, 2, 1, 0, 0)):
+        table = KeyedTable(spark, keys=IntervalHistory.KEYS, path=f"{root}/{order[0]}")
+        history = IntervalHistory(table, "received", 1)
+        for batch_id, at in enumerate(dict.fromkeys(order)):
+            for _ in range(order.count(at)):
+                history.write(spark.createDataFrame(files[at], SOCKET_LINES), batch_id)
+        assert sorted(tuple(r)[:3] for r in history.read().collect()) == expected
 
 
 def test_history_ids_are_unique_and_stable(spark, sf_small):
