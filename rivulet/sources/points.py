@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import lineproto
 from rivulet.sources.files import finished_folders
-from rivulet.sources.point_reader import PointsDataSource
+from rivulet.sources.point_reader import PUSHDOWN_KEY, PointsDataSource
 from rivulet.sources.tables import pin_settings
 
 POINT_COLUMNS = ["measurement", "field", "word", "value", "time"]
@@ -222,17 +222,16 @@ class PointStore:
 
         Over HTTP, ``start`` and ``stop`` are ISO instants and the window is
         read in ``slices`` parallel time slices (``point_reader``); the store
-        has already resolved overwrites.
+        has already resolved overwrites.  Filters on the result reach the
+        store too, so ``where`` can give the window instead.
         """
         pin_settings(self.spark)
         if self.path is None:
             self.spark.dataSource.register(PointsDataSource)
-            if start is None or stop is None:
-                raise ValueError("reading over HTTP needs start and stop")
-            options = {"url": self.url, "org": self.org, "token": self.token, "bucket": self.bucket,
-                       "start": str(start), "stop": str(stop), "slices": str(slices)}
-            if measurement is not None:
-                options["measurement"] = measurement
+            self.spark.conf.set(PUSHDOWN_KEY, "true")
+            options = {"url": self.url, "org": self.org, "token": self.token, "bucket": self.bucket, "slices": str(slices)}
+            given = {"start": start, "stop": stop, "measurement": measurement}
+            options |= {name: str(value) for name, value in given.items() if value is not None}
             return self.spark.read.format("points").options(**options).load()
         raw = self._resolvable()
         if measurement is not None:

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
+
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from rivulet.sources.point_reader import (
     PointsDataSource,
@@ -24,7 +29,7 @@ def test_slices_cover_the_window_without_overlap():
 
 
 def test_flux_query_filters_measurement():
-    q = flux_query("b", "2024-03-14T00:00:00Z", "2024-03-15T00:00:00Z", "sine-wave")
+    q = flux_query("b", "2024-03-14T00:00:00Z", "2024-03-15T00:00:00Z", [("measurement", ["sine-wave"])])
     assert q == ('from(bucket: "b") |> range(start: 2024-03-14T00:00:00Z, stop: 2024-03-15T00:00:00Z)'
                  ' |> filter(fn: (r) => r._measurement == "sine-wave")')
 
@@ -44,7 +49,7 @@ def test_answer_parsing_spans_tables():
         ",result,table,_start,_stop,_time,_value,_field,_measurement,word\n"
         ",_result,1,2024-03-14T00:00:00Z,2024-03-15T00:00:00Z,2024-03-14T00:00:02Z,3,count,wordcount,to\n"
     )
-    rows = list(parse_points_csv(answer))
+    rows = list(parse_points_csv(answer.splitlines()))
     assert rows == [
         ("sine-wave", "value", None, 4.99, dt.datetime(2024, 3, 14, 0, 0, 1, 500000, UTC)),
         ("wordcount", "count", "to", 3.0, dt.datetime(2024, 3, 14, 0, 0, 2, 0, UTC)),
@@ -59,6 +64,34 @@ def test_source_plans_one_partition_per_slice(spark):
     assert df is not None
 
 
+def _echo(options, query):
+    """A stand-in for the store: one made-up point a query, with the query as its word."""
+    quoted = query.replace('"', '""')
+    return ["_time,_value,_field,_measurement,word", f'2024-03-14T00:00:00Z,1,value,m,"{quoted}"']
+
+
+def test_filters_reach_the_store(spark):
+    class Echo(PointsDataSource):
+        ask = staticmethod(_echo)
+
+        @classmethod
+        def name(cls):
+            return "points_echo"
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(Echo)
+    points = spark.read.format("points_echo").options(bucket="b", slices="2").load()
+    day = points.where("time >= timestamp'2024-03-14 00:00:00' and time <= timestamp'2024-03-14 00:00:01.999999'")
+    found = day.where(F.col("measurement") == "a${b}").where("field in ('é', 'value') and value > 0").select("word", "value").collect()
+    tags = r' |> filter(fn: (r) => r._measurement == "a\${b}") |> filter(fn: (r) => r._field == "é" or r._field == "value")'
+    edges = [f"2024-03-14T00:00:0{i}.000000Z" for i in range(3)]
+    assert {r.word for r in found} == {f'from(bucket: "b") |> range(start: {a}, stop: {b}){tags}' for a, b in zip(edges, edges[1:])}
+    assert day.where("value > 1").count() == 0
+    assert day.where("time < timestamp'2024-03-13 00:00:00'").count() == 0
+    with pytest.raises(Exception, match="give start and stop"):
+        points.where("measurement = 'a'").collect()
+
+
 def test_store_settings_from_an_ini_file(spark):
     import os
     import tempfile
@@ -78,8 +111,6 @@ def test_point_store_compaction_keeps_stored_points(spark):
     import datetime as dt
     import tempfile
 
-    from pyspark.sql import functions as F
-
     from rivulet.sources.points import PointStore, as_points
 
     store = PointStore(spark, path=tempfile.mkdtemp(prefix="points-") + "/store")
