@@ -59,6 +59,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number is at most 255, however many zeros lead it."""
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or 0) < 256
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses, leftmost first: each ``@`` with a domain takes all it can before it.
 
@@ -83,7 +89,7 @@ def candidates(text: str) -> list[tuple[int, int, int, bool]]:
         found += [(m.start(), 0, m.end(), False) for m in _SPELLED.finditer(text)] if "dot" in text.lower() else []
     if _DIGITS.search(text):
         for m in _IP.finditer(text):
-            found.append((m.start(), 1, m.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))))
+            found.append((m.start(), 1, m.end(), all(_is_byte(p) for p in m[0].split("."))))
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12:
                 digits = _NOT_DIGITS.sub("", m[0])
@@ -246,6 +252,11 @@ def written(spans: Column) -> Column:
     )
 
 
+def _count_of(spans: Column, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def redactor(model: SpanModel) -> "callable":
     """A column function that puts the kind in the place of every span; overlapping spans become one."""
 
@@ -275,10 +286,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     found = staged(docs.select("doc_id", span_finder()("text").alias("spans")), "spans")
     base = F.filter("spans", lambda s: s["base"])
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS)
-    ]
+    counts = [_count_of(base, kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", accepted(fit(found))("spans").alias("spans")).select(
         "doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )

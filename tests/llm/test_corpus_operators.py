@@ -209,6 +209,19 @@ def test_base_spans_follow_the_patterns():
         assert {(pii.KINDS[k], a, b) for a, k, b, base in pii.candidates(text) if base} == plain(text), text
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    texts = [
+        "+1 (555) 010-9999 then ann@example.org, bob@example.org and 10.0.0.1",
+        "4111 1111 1111 1111",
+        f"1.2.3.{'0' * 5000}4",
+        None,
+    ]
+    found = pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(2, 1, 0, 1), (0, 0, 1, 0), (0, 1, 0, 0), (0, 0, 0, 0)]
+    spans = ["phone:0:17,email:23:38,email:40:55,ip:60:68", "card:0:19", "ip:0:5007", ""]
+    assert [r.base_sha256 for r in found] == [hashlib.sha256(s.encode()).hexdigest() for s in spans]
+
+
 def test_redaction_leaves_nothing_to_find(spark, docs):
     texts = spark.createDataFrame([(1, "write to ann@example.org or +1 (555) 010-9999"), (2, None), (3, "clean")], "doc_id long, text string")
     assert [r.text for r in pii.redacted(texts).orderBy("doc_id").collect()] == ["write to <EMAIL> or <PHONE>", None, "clean"]
