@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, and word features of texts in numpy."""
+"""Labelled documents, and word features of texts in numpy."""
 
 from __future__ import annotations
 
@@ -16,21 +16,23 @@ def remainder(doc_id: Column, by: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % by, F.lit(0))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int) -> DataFrame:
-    """At most ``most`` labelled documents as ``(doc_id, text, lang, label)``.
-
-    Ids are taken in order of a hash, so a rerun takes the same.  Ids with a
-    null or with contrary labels are left out.
-    """
-    known = (
+def known_labels(labels: DataFrame, label: str, usable: Column) -> DataFrame:
+    """``(doc_id, label)`` of every usable id; ids with a null or with contrary labels are left out."""
+    return (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & usable)
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("other"))
         .where("label = other")
         .select("doc_id", "label")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
     )
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int) -> DataFrame:
+    """At most ``most`` labelled documents as ``(doc_id, text, lang, label)``.
+
+    Ids are taken in order of a hash, so a rerun takes the same.
+    """
+    known = known_labels(labels, label, usable).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return docs.select("doc_id", "text", "lang").join(F.broadcast(known), "doc_id")
 
 

@@ -242,6 +242,23 @@ def test_classifiers_learn_what_they_are_shown():
     assert (model.score([t.encode() for t in good[250:]]) < 0.5).mean() > 0.9
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    """With shards of 100, more than one of them; a threshold counts every document of its language."""
+    monkeypatch.setattr(toxicity, "SHARD_DOCUMENTS", 100)
+    rng = random.Random(8)
+    rows = [(i, f"{invented(rng, 9)} {'you grumblefish' if i % 2 else 'my friend'} {invented(rng, 9)}", "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as toxic")
+    learned = toxicity.training_rows(docs, labels, F.lit(True))
+    assert (learned.count(), learned.select("shard").distinct().count()) == (600, 6)
+    assert toxicity.scored_toxicity(docs, labels).where("held_out and predicted != doc_id % 2").count() == 0
+    # 9,000 clean documents at 0.6 and 9,001 toxic ones at 0.7, then three the other way round.
+    scored = spark.range(18_004).selectExpr(
+        "'en' as lang", "int(id >= 9000 and id < 18001) as label", "case when id < 9000 then 0.6D when id < 18001 then 0.7D else 0.9D end as score"
+    )
+    assert [tuple(r) for r in toxicity.language_thresholds(scored).collect()] == [("en", 0.601)]
+
+
 def test_scores_cover_every_row(docs, labels):
     for scored in (quality_classifier.scored_quality(docs, labels), toxicity.scored_toxicity(docs, labels)):
         assert scored.where("score between 0 and 1 and predicted = int(score >= 0.5)").count() == docs.count()
