socket_word_count_history: hash each history row once for its id

Symptom: Storing the word count history took 15543 task seconds a GB of input, most of them while writing the counts.
Evidence: The id column was merged into the output of the count aggregate, which shares no subexpressions, so every row was hashed some twenty times; that one stage took 129 of about 155 task seconds.
Fix: The digest is a column of its own that Spark keeps apart from the id text made of it, and the text is put together from fewer pieces. Ids are unchanged.
Effect: at 1 GB of input CPU 2376 -> 595 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 153 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10473 -> 2462 s, shuffle 12.48 -> 12.48 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 304 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2130 -> 656 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 150 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Namespace of the ids made here (uuid5 of the URL namespace and this package name).
@@ -22,29 +22,49 @@ def name_of(*parts: Column) -> Column:
     pieces = []
     for part in parts:
         text = part.cast("string")
-        prefixed = F.concat(F.length(text).cast("string"), F.lit(":"), text)
-        pieces.append(F.when(text.isNull(), F.lit("~")).otherwise(prefixed))
+        pieces.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~")))
     return F.concat_ws("|", *pieces)
 
 
-def uuid5(name: Column, namespace: uuid.UUID = ROW_ID_NAMESPACE) -> Column:
-    """Version-5 UUID text (lower-case, 8-4-4-4-12) of ``name`` in ``namespace``."""
-    digest = F.sha1(F.concat(F.lit(namespace.bytes), F.encode(name, "UTF-8")))
-    # Set the version nibble to 5 and the two variant bits to binary 10.
-    variant = F.lower(F.hex(F.conv(F.substring(digest, 17, 1), 16, 10).cast("int").bitwiseAND(3).bitwiseOR(8)))
-    hex32 = F.concat(
-        F.substring(digest, 1, 12), F.lit("5"), F.substring(digest, 14, 3), variant, F.substring(digest, 18, 15)
-    )
-    return F.concat_ws(
-        "-",
-        F.substring(hex32, 1, 8),
-        F.substring(hex32, 9, 4),
-        F.substring(hex32, 13, 4),
-        F.substring(hex32, 17, 4),
-        F.substring(hex32, 21, 12),
+def name_digest(name: Column, namespace: uuid.UUID = ROW_ID_NAMESPACE) -> Column:
+    """SHA-1, in hexadecimal digits, that the version-5 UUID of ``name`` in ``namespace`` is made of."""
+    return F.sha1(F.concat(F.lit(namespace.bytes), F.encode(name, "UTF-8")))
+
+
+def uuid_text(digest: Column) -> Column:
+    """Version-5 UUID text (lower-case, 8-4-4-4-12) of a ``name_digest``."""
+    # The version digit becomes 5, the two upper bits of the variant digit binary 10.
+    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab" * 4)
+    return F.concat(
+        F.substring(digest, 1, 8),
+        F.lit("-"),
+        F.substring(digest, 9, 4),
+        F.lit("-5"),
+        F.substring(digest, 14, 3),
+        F.lit("-"),
+        variant,
+        F.substring(digest, 18, 3),
+        F.lit("-"),
+        F.substring(digest, 21, 12),
     )
 
 
+def uuid5(name: Column, namespace: uuid.UUID = ROW_ID_NAMESPACE) -> Column:
+    """Version-5 UUID text of ``name`` in ``namespace``."""
+    return uuid_text(name_digest(name, namespace))
+
+
 def row_id(*key: Column) -> Column:
     """Stable UUID of a row identified by ``key`` columns."""
     return uuid5(name_of(*key))
+
+
+def with_row_id(rows: DataFrame, *key: str) -> DataFrame:
+    """Adds ``id``, the ``row_id`` of the columns ``key``; for rows that come out of an aggregate.
+
+    An aggregate works out its output without sharing subexpressions, so
+    ``row_id`` there hashes every row several times.  The digest is a column of
+    its own here, which Spark does not merge into the text that uses it often.
+    """
+    digested = rows.withColumn("_digest", name_digest(name_of(*map(F.col, key))))
+    return digested.withColumn("id", uuid_text(F.col("_digest"))).drop("_digest")

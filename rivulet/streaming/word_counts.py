@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.ids import row_id
+from rivulet.functions.ids import row_id, with_row_id
 from rivulet.operators.words import count_per_interval, totals_so_far, word_count
 from rivulet.sources.keyed import KeyedTable
 from rivulet.sources.points import PointStore, as_points
@@ -73,7 +73,7 @@ class IntervalHistory:
         """Store the counts of one micro-batch."""
         counts = count_per_interval(batch, self.time_col, self.seconds)
         part = F.lit(batch_id).cast("bigint").alias("part")
-        self.table.upsert(counts.select(row_id(F.col("batch_start"), F.col("word")).alias("id"), part, *counts.columns), batch_id)
+        self.table.upsert(with_row_id(counts, "batch_start", "word").select("id", part, *counts.columns), batch_id)
 
     def read(self) -> DataFrame:
         """``batch_start, word, count, id``: the history as of the last micro-batch."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+import uuid
 
 import pytest
 from oracle import assert_same, duck
@@ -75,6 +76,23 @@ def test_history_is_the_same_in_one_batch_and_in_several(spark):
         assert sorted(tuple(r)[:3] for r in history.read().collect()) == expected
 
 
+def test_ids_after_an_aggregate_hash_each_row_once(spark):
+    from rivulet.functions.ids import ROW_ID_NAMESPACE, row_id, with_row_id
+
+    # Made-up keys: null, empty, repeated, and every possible variant digit among many.
+    keys = [(None, None), (None, "~"), ("", ""), ("a|1:b", "ä 😀"), ("a|1:b", "ä 😀"), *((str(n), "x") for n in range(100))]
+    counts = spark.createDataFrame(keys, "a string, b string").groupBy("a", "b").count()
+    rows = with_row_id(counts, "a", "b")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("sha1(") == 1
+
+    def expected(*parts):
+        return str(uuid.uuid5(ROW_ID_NAMESPACE, "|".join("~" if p is None else f"{len(p)}:{p}" for p in parts)))
+
+    assert rows.columns == ["a", "b", "count", "id"]
+    assert sorted(r.id for r in rows.collect()) == sorted(expected(*key) for key in set(keys))
+    assert all(r.id == expected(r.a, r.b) for r in rows.withColumn("id", row_id(F.col("a"), F.col("b"))).collect())
+
+
 def test_history_ids_are_unique_and_stable(spark, sf_small):
     first = jobs.socket_word_count_history(spark, sf_small)
     second = jobs.socket_word_count_history(spark, sf_small)
