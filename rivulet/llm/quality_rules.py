@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import staged, words_of
 
 BLOCK = 1 << 10
+ROW = 16  # Divides BLOCK; a power of two.
 BYTES_A_BUCKET = 4
 MOST_BUCKETS = 1 << 21
 BROADCAST_IDS = 1 << 20
@@ -68,21 +69,42 @@ def likeness_model(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFra
         .join(known, "doc_id", "left")
         .select("known", F.explode(worked_out(word_hashes(F.col("text")), lambda w: gram_buckets(w, buckets))).alias("bucket"))
     )
-    counts = staged(grams.groupBy("bucket").agg(F.count("*").alias("every"), F.count("known").alias("target")), "gram-counts")
-    n, m = counts.agg(F.sum("every"), F.sum("target")).first()
-    # The occurrence that is judged is no evidence itself: a gram found once in the corpus says nothing.
-    expected = (F.col("every") - 1) * F.lit((m or 0) / (n or 1))
-    ratio = (F.log(F.col("target") + 1) - F.log(expected + 1)).cast("float")
-    every_bucket = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    counts = staged(bucket_counts(grams), "gram-counts")
+
+    def total(column: str) -> Column:
+        return F.sum(sum(F.get(column, F.lit(i)) for i in range(ROW)))
+
+    n, m = counts.agg(total("every"), total("target")).first()
+
+    def ratio(every: Column, target: Column) -> Column:
+        # The occurrence that is judged is no evidence itself: a gram found once in the corpus says nothing.
+        expected = (every - 1) * F.lit((m or 0) / (n or 1))
+        return F.when(every > 0, F.log(target + 1) - F.log(expected + 1)).otherwise(0).cast("float")
+
+    ratios = F.array(*(ratio(F.get("every", F.lit(i)), F.get("target", F.lit(i))) for i in range(ROW)))
+    every_row = docs.sparkSession.range(buckets // ROW).select(F.col("id").cast("int").alias("row"))
 
     def in_order(key: str, value: str) -> Column:
-        return F.transform(F.sort_array(F.collect_list(F.struct(key, value))), lambda x: x[value])
+        return F.flatten(F.transform(F.sort_array(F.collect_list(F.struct(key, value))), lambda x: x[value]))
 
     return (
-        every_bucket.join(counts, "bucket", "left")
-        .select("bucket", F.coalesce(ratio, F.lit(0).cast("float")).alias("ratio"))
-        .groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(in_order("bucket", "ratio").alias("part"))
-        .agg(F.flatten(in_order("block", "part")).alias("ratios"))
+        every_row.join(counts.select("row", ratios.alias("ratios")), "row", "left")
+        .select("row", F.coalesce("ratios", F.array_repeat(F.lit(0).cast("float"), ROW)).alias("ratios"))
+        .groupBy(F.floor(F.col("row") / (BLOCK // ROW)).alias("block")).agg(in_order("row", "ratios").alias("part"))
+        .agg(in_order("block", "part").alias("ratios"))
+    )
+
+
+def bucket_counts(grams: DataFrame) -> DataFrame:
+    """``row, every, target``: how often each of ``ROW`` neighbouring buckets occurs, in all and where ``known`` is set.
+
+    Every task meets most of the buckets and sends counts for them.  With a row for
+    each bucket, keys and row headers would be most of what is shuffled.
+    """
+    place = F.col("bucket").bitwiseAND(ROW - 1)
+    return grams.groupBy(F.floor(F.col("bucket") / ROW).cast("int").alias("row")).agg(
+        F.array(*(F.count(F.when(place == i, 1)) for i in range(ROW))).alias("every"),
+        F.array(*(F.count(F.when(place == i, F.col("known"))) for i in range(ROW))).alias("target"),
     )
 
 

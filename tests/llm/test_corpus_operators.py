@@ -364,3 +364,14 @@ def test_likeness_is_the_mean_log_ratio_of_counts(spark):
     judged = quality_rules.judged(docs, docs.where("doc_id < 2").select("doc_id"))
     found = [r.likeness for r in judged.orderBy("doc_id").collect()]
     assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_counts_of_neighbouring_buckets_share_a_row(spark):
+    rng = random.Random(8)
+    grams = [(rng.choice([None, 1]), rng.choice([0, 15, 16, 17, 1023, rng.randrange(1024)])) for _ in range(2000)]
+    every, target = Counter(b for _, b in grams), Counter(b for known, b in grams if known)
+    rows = quality_rules.bucket_counts(spark.createDataFrame(grams, "known int, bucket int")).collect()
+    assert sorted(r.row for r in rows) == sorted({b // quality_rules.ROW for b in every})
+    for r in rows:
+        buckets = range(r.row * quality_rules.ROW, (r.row + 1) * quality_rules.ROW)
+        assert (r.every, r.target) == ([every[b] for b in buckets], [target[b] for b in buckets])
