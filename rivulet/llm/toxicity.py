@@ -72,7 +72,7 @@ class ToxicityModel:
             some = np.flatnonzero(upto - start >= width)
             if len(some):
                 count = ids.shape[1] - width + 1
-                moved = sum(table[own_ids[k : count + k]] for k, table in enumerate(tables) for own_ids in ids)
+                moved = sum(table.take(own_ids[k : count + k], 0) for k, table in enumerate(tables) for own_ids in ids)
                 # Odd runs of the reduction hold the windows that reach into the next text.
                 bounds = np.stack([start[some], upto[some] - width + 1], 1).ravel()
                 own[some] = np.maximum.reduceat(np.concatenate([moved, moved[-1:]]), bounds)[::2]
@@ -124,7 +124,9 @@ def learn(network: np.ndarray, bags: list[np.ndarray], labels: np.ndarray, order
         places, tops = [], []
         for width in WIDTHS:
             count = ids.shape[1] - width + 1
-            answer = sum(next(answers)[:, k : count + k] for k in range(width))
+            answer = next(answers)[:, :count]
+            for k in range(1, width):
+                answer = answer + next(answers)[:, k : count + k]
             places.append(answer.argmax(1))
             tops.append(answer.max(1))
         raw = np.concatenate(tops) + shift
@@ -139,10 +141,11 @@ def learn(network: np.ndarray, bags: list[np.ndarray], labels: np.ndarray, order
         touched, amounts = [], []
         for w, (width, f) in enumerate(zip(WIDTHS, filters)):
             own = back[w * FILTERS : (w + 1) * FILTERS]
-            for k in range(width):
-                touched += list(ids[:, places[w] + k])
-                amounts += [own[:, None] * f[k].T] * 2
-            move(w + 1, slice(None), np.stack([vectors[places[w] + k].T * own for k in range(width)]))
+            # Words by filters, for the window that won each filter.
+            window = places[w] + np.arange(width)[:, None]
+            touched.append(ids.take(window, 1).swapaxes(0, 1).ravel())
+            amounts.append(np.repeat(own[:, None] * f.transpose(0, 2, 1), 2, 0).reshape(-1, DIMENSIONS))
+            move(w + 1, slice(None), vectors.take(window, 0).transpose(0, 2, 1) * own)
         rows, which = np.unique(np.concatenate(touched), return_inverse=True)
         change = np.zeros((len(rows), DIMENSIONS), np.float32)
         np.add.at(change, which, np.concatenate(amounts))

@@ -242,6 +242,47 @@ def test_classifiers_learn_what_they_are_shown():
     assert (model.score([t.encode() for t in good[250:]]) < 0.5).mean() > 0.9
 
 
+def test_toxicity_steps_and_scores_match_plain_loops():
+    """One step for each text, short, empty and repetitive ones too, written out filter by filter."""
+    texts, labels = [b"red blue red blue red green", b"", b"red blue", b"one two three one two three four", b"red red red red"], [1, 0, 1, 0, 0]
+    network = toxicity.untrained(np.random.default_rng(3))
+    expected = network.astype(np.float64)
+    bags = toxicity.bags_of(texts)
+
+    def answers(ids, embeddings, filters):
+        for f in filters:
+            for c in range(toxicity.FILTERS):
+                places = range(ids.shape[1] - len(f) + 1)
+                best = max(((sum(embeddings[ids[:, p + k]].sum(0) @ f[k][:, c] for k in range(len(f))), -p) for p in places), default=(0, 0))
+                yield best[0], -best[1], f, c
+
+    def chance(ids):
+        embeddings, *filters, shift, output, bias = toxicity.parts_of(expected[0])
+        raw = np.array([top for top, *_ in answers(ids, embeddings, filters)]) + shift
+        return 1 / (1 + np.exp(-(np.maximum(raw, 0) @ output + bias[0]))), raw
+
+    for ids, label in zip(bags, labels):
+        if ids.shape[1] < 3:
+            continue
+        error, change = chance(ids)[0] - label, np.zeros_like(expected[0])
+        embeddings, *filters, shift, output, bias = toxicity.parts_of(expected[0])
+        by_embedding, *by_filters, by_shift, by_output, by_bias = toxicity.parts_of(change)
+        raw = chance(ids)[1]
+        by_output[:], by_bias[0], by_shift[:] = error * np.maximum(raw, 0), error, np.where(raw > 0, error * output, 0)
+        for j, (_, place, f, c) in enumerate(answers(ids, embeddings, filters)):
+            for k in range(len(f)):
+                by_filters[len(f) - 1][k][:, c] += by_shift[j] * embeddings[ids[:, place + k]].sum(0)
+                for bucket in ids[:, place + k]:
+                    by_embedding[bucket] += by_shift[j] * f[k][:, c]
+        expected[1] += change**2
+        expected[0] -= 0.05 * change / np.sqrt(expected[1])
+    toxicity.learn(network, bags, np.array(labels), np.arange(len(texts)))
+    assert np.allclose(network, expected, atol=1e-5)
+    long_enough = [k for k, ids in enumerate(bags) if ids.shape[1] >= 3]
+    scores = toxicity.model_of(network).score(texts)
+    assert scores[long_enough] == pytest.approx([chance(bags[k])[0] for k in long_enough], abs=1e-5)
+
+
 def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     """With shards of 100, more than one of them; a threshold counts every document of its language."""
     monkeypatch.setattr(toxicity, "SHARD_DOCUMENTS", 100)
